@@ -45,10 +45,12 @@ def _wall_clock_sql(c: str) -> str:
     """Date and time of a validated timestamp text as written, microseconds kept."""
     fraction = f"rpad(substring(regexp_extract({c}, r'^.{{19}}\\.([0-9]+)', 1), 1, 6), 6, '0')"
     seconds = f"cast(concat(substring({c}, 18, 2), '.', {fraction}) as decimal(8,6))"
+    # Seconds above 59 are not a real time (make_timestamp would roll them over).
     return (
+        f"CASE WHEN substring({c}, 18, 2) <= '59' THEN "
         f"try_make_timestamp_ntz(cast(substring({c}, 1, 4) as int), cast(substring({c}, 6, 2) as int), "
         f"cast(substring({c}, 9, 2) as int), cast(substring({c}, 12, 2) as int), "
-        f"cast(substring({c}, 15, 2) as int), {seconds})"
+        f"cast(substring({c}, 15, 2) as int), {seconds}) END"
     )
 
 
