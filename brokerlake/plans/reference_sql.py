@@ -356,3 +356,53 @@ FROM (SELECT user_id, min(transaction_created) AS first_deposit FROM clean_depos
 LEFT JOIN clean_trades t ON t.user_id = f.user_id AND t.position_created >= f.first_deposit
 GROUP BY f.user_id, f.first_deposit"""
 )
+
+CHECK_CONSTRAINTS_SQL = _with(
+    """SELECT 'users' AS table_name, 'primary_key' AS constraint_name, CAST(user_id AS VARCHAR) AS key_value,
+       count(*) AS row_count FROM clean_users WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1
+UNION ALL SELECT 'deposits', 'primary_key', CAST(transaction_id AS VARCHAR), count(*) FROM clean_deposits
+  WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1
+UNION ALL SELECT 'trades', 'primary_key', CAST(position_id AS VARCHAR), count(*) FROM clean_trades
+  WHERE position_id IS NOT NULL GROUP BY position_id HAVING count(*) > 1
+UNION ALL SELECT 'users', 'unique_email', lower(email), count(*) FROM clean_users
+  WHERE email IS NOT NULL GROUP BY lower(email) HAVING count(DISTINCT user_id) > 1
+UNION ALL SELECT * FROM (
+  SELECT 'users', 'not_null', 'user_id', count(*) FILTER (WHERE user_id IS NULL) AS n FROM clean_users
+  UNION ALL SELECT 'deposits', 'not_null', 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM clean_deposits
+  UNION ALL SELECT 'deposits', 'not_null', 'transaction_id', count(*) FILTER (WHERE transaction_id IS NULL) FROM clean_deposits
+  UNION ALL SELECT 'trades', 'not_null', 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM clean_trades
+  UNION ALL SELECT 'trades', 'not_null', 'position_id', count(*) FILTER (WHERE position_id IS NULL) FROM clean_trades
+) WHERE n > 0"""
+)
+
+
+def _duplicates(table: str, key: str) -> str:
+    return f"""SELECT '{table}' AS table_name, sum(r)::BIGINT AS row_count, sum(v)::BIGINT AS distinct_rows,
+       count(*) AS distinct_keys, count(*) FILTER (WHERE v > 1) AS keys_with_variants
+FROM (SELECT CAST({key} AS VARCHAR) AS k, sum(n) AS r, count(*) AS v
+      FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL) GROUP BY 1)"""
+
+
+EXPORT_DUPLICATES_SQL = "\nUNION ALL\n".join(
+    [
+        _duplicates("user_export", "id"),
+        _duplicates("cash_export", "transaction_id"),
+        _duplicates("trade_export", "position_id"),
+    ]
+)
+
+ORPHAN_FACTS_SQL = _with(
+    """SELECT 'deposits' AS table_name, user_id, count(*) AS row_count, min(transaction_created) AS first_seen
+FROM clean_deposits WHERE user_id NOT IN (SELECT user_id FROM latest_users) OR user_id IS NULL GROUP BY user_id
+UNION ALL
+SELECT 'trades', user_id, count(*), min(position_created) FROM clean_trades
+WHERE user_id NOT IN (SELECT user_id FROM latest_users) OR user_id IS NULL GROUP BY user_id"""
+)
+
+USER_VERSION_HISTORY_SQL = _with(
+    """SELECT user_id, exported_at AS valid_from,
+       lead(exported_at) OVER (PARTITION BY user_id ORDER BY exported_at) AS valid_to,
+       lead(exported_at) OVER (PARTITION BY user_id ORDER BY exported_at) IS NULL AS is_current,
+       email, balance, training_balance, deposits_count
+FROM (SELECT DISTINCT * FROM clean_users)"""
+)

@@ -4,14 +4,24 @@ from __future__ import annotations
 
 import pytest
 
-from brokerlake.plans import jobs
+from brokerlake.plans import affiliate_jobs, jobs, quality_jobs
 from brokerlake.plans import reference_sql as ref
 from tests.helpers import duckdb_over, sorted_rows
 
+JOB_MODULES = (jobs, quality_jobs, affiliate_jobs)
+
+
+def _job(name):
+    for module in JOB_MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    return None
+
+
 REPORTS = sorted(
     name[: -len("_SQL")].lower()
     for name in dir(ref)
-    if name.endswith("_SQL") and name.isupper() and hasattr(jobs, name[: -len("_SQL")].lower())
+    if name.endswith("_SQL") and name.isupper() and _job(name[: -len("_SQL")].lower()) is not None
 )
 
 
@@ -22,7 +32,7 @@ def duck(sf001):
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_reference_sql(spark, sf001, duck, name):
-    result = getattr(jobs, name)(spark, sf001)
+    result = _job(name)(spark, sf001)
     expected = duck.sql(getattr(ref, name.upper() + "_SQL"))
     assert result.columns == expected.columns
     assert sorted_rows(result.collect()) == sorted_rows(expected.fetchall())
