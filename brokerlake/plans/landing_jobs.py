@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlake.operators import landing
-from brokerlake.sinks.storage import SnapshotTable, new_run_id, storage_root
+from brokerlake.sinks.storage import TableStore, new_run_id, storage_root
 from brokerlake.sources.exports import read_table
 
 
@@ -64,16 +64,18 @@ def landed_files_ingest(
     the kept row count per report, counted from the written tables. Failed,
     empty and header-only files simply contribute no rows.
     """
-    root = output_dir or os.path.join(storage_root(spark), "landed_ingest", new_run_id())
+    store = TableStore(spark, output_dir or os.path.join(storage_root(spark), "landed_ingest", new_run_id()))
+    run_id = new_run_id()
     files = _files(spark, data_dir)
+    entries = []
     for report in landing.REPORT_COLUMNS:
-        SnapshotTable(spark, root, f"raw_{report}").replace(landing.landed_rows(files, report))
+        folder = store.stage(f"raw_{report}", landing.landed_rows(files, report), run_id)
+        entries.append((f"raw_{report}", "replace", folder))
     typed = landing.ingest_counts(files, start, end, users_start)
     names = {"deposits": "deposits", "trading": "trades", "users": "users"}
-    counts = []
     for report, df in typed.items():
-        table = SnapshotTable(spark, root, names[report])
-        table.replace(df)
-        counts.append(table.read().select(F.lit(report).alias("report")))
+        entries.append((names[report], "replace", store.stage(names[report], df, run_id)))
+    store.commit(run_id, entries)
+    counts = [store.read(names[report]).select(F.lit(report).alias("report")) for report in typed]
     union = counts[0].unionByName(counts[1]).unionByName(counts[2])
     return union.groupBy("report").agg(F.count(F.lit(1)).alias("row_count"))

@@ -18,9 +18,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
 
@@ -59,47 +62,88 @@ def write_single_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-class SnapshotTable:
-    """A table stored as committed snapshots under ``root/name``."""
+COMMIT_SCHEMA = "run_id string, seq int, table string, kind string, path string, committed_at timestamp_ntz"
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
+
+class TableStore:
+    """Tables kept as committed Parquet folders under one root.
+
+    A load first *stages* each table's new rows in a fresh folder, invisible
+    to readers, then *commits* every staged folder of the run with one small
+    commit file. A table reads as its latest ``replace`` folder plus every
+    ``append`` folder committed after it. A run that stops before its commit
+    leaves nothing visible, so rerunning it neither loses nor repeats rows;
+    several tables (and the record of loaded files) change together or not
+    at all.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.name = name
-        self.path = os.path.join(root, name)
-
-    def _commit_path(self) -> str:
-        return os.path.join(self.root, COMMITS)
 
-    def replace(self, df: DataFrame, partition_by: list[str] | None = None, run_id: str | None = None) -> str:
-        """Write ``df`` as a new snapshot and make it current; returns the snapshot folder."""
-        version = run_id or new_run_id()
-        folder = os.path.join(self.path, f"v={version}")
+    def stage(self, name: str, df: DataFrame, run_id: str, partition_by: list[str] | None = None) -> str:
+        folder = os.path.join(self.root, name, f"run={run_id}")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
-        self.spark.createDataFrame(
-            [(self.name, version, folder, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "table string, version string, path string, committed_at timestamp_ntz",
-        ).coalesce(1).write.mode("append").json(self._commit_path())
         return folder
 
-    def current_path(self) -> str | None:
-        """Folder of the latest committed snapshot, or None when nothing is committed."""
+    def commit(self, run_id: str, entries: list[tuple[str, str, str]]) -> None:
+        """Make staged folders visible: entries are (table, 'replace' or 'append', folder)."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(run_id, i, table, kind, path, now) for i, (table, kind, path) in enumerate(entries)]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
+            os.path.join(self.root, COMMITS)
+        )
+
+    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        run_id = new_run_id()
+        folder = self.stage(name, df, run_id, partition_by)
+        self.commit(run_id, [(name, "replace", folder)])
+        return folder
+
+    def _commits(self) -> DataFrame | None:
         try:
-            commits = self.spark.read.schema(
-                "table string, version string, path string, committed_at timestamp_ntz"
-            ).json(self._commit_path())
+            return self.spark.read.schema(COMMIT_SCHEMA).json(os.path.join(self.root, COMMITS))
         except Exception:
             return None
-        row = (
-            commits.where(F.col("table") == self.name)
-            .agg(F.max_by("path", F.struct("committed_at", "version")).alias("path"))
-            .first()
-        )
-        return row["path"] if row is not None else None
 
-    def read(self) -> DataFrame | None:
-        path = self.current_path()
-        return self.spark.read.parquet(path) if path else None
+    def folders(self, name: str) -> list[str]:
+        """Committed folders that make up the table now (one small row per commit entry)."""
+        commits = self._commits()
+        if commits is None:
+            return []
+        entries = (
+            commits.where(F.col("table") == name)
+            .select("run_id", "seq", "kind", "path")
+            .orderBy("run_id", "seq")
+            .collect()
+        )
+        current: list[str] = []
+        for entry in entries:
+            if entry["kind"] == "replace":
+                current = [entry["path"]]
+            else:
+                current.append(entry["path"])
+        return current
+
+    def exists(self, name: str) -> bool:
+        return bool(self.folders(name))
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
+        """The table as committed now; each folder is read on its own (partition columns included).
+
+        A committed folder without rows (an append of nothing) holds no data
+        file and is skipped; a table with no rows at all comes back empty with
+        ``schema``, or as None when no schema is given.
+        """
+        parts = []
+        for folder in self.folders(name):
+            try:
+                parts.append(self.spark.read.parquet(folder))
+            except AnalysisException:
+                continue
+        if not parts:
+            return self.spark.createDataFrame([], schema) if schema is not None else None
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

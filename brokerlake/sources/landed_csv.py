@@ -64,17 +64,19 @@ def file_layouts(files: DataFrame) -> DataFrame:
     )
 
 
-def landed_records(files: DataFrame, columns: list[str]) -> DataFrame:
+def landed_records(files: DataFrame, columns: list[str], keep_layout: bool = False) -> DataFrame:
     """One row per kept record of every file: file columns, record_no and the wanted columns as text.
 
     ``record_no`` 1 is the first record after the header, counted before any
     record is dropped. A wanted column that a file lacks is null; columns
-    that are not wanted are ignored.
+    that are not wanted are ignored. ``keep_layout`` adds the file's header
+    names, which tell a missing column from an empty value.
     """
     with_layout = file_layouts(files)
     positions = F.array(*[F.array_position(F.col("layout"), F.lit(c)).cast("int") for c in columns])
+    carried = [c for c in files.columns if c != "body"] + (["layout"] if keep_layout else [])
     exploded = with_layout.select(
-        *[c for c in files.columns if c != "body"],
+        *carried,
         F.size("layout").alias("_width"),
         positions.alias("_pos"),
         F.posexplode(F.slice(F.col("_records"), 2, F.greatest(F.size("_records") - 1, F.lit(1)))).alias(
@@ -82,7 +84,7 @@ def landed_records(files: DataFrame, columns: list[str]) -> DataFrame:
         ),
     ).where(F.size(F.col("_records")) > 1)
     fields = exploded.select(
-        *[c for c in files.columns if c != "body"],
+        *carried,
         (F.col("_i") + 1).cast("bigint").alias("record_no"),
         "_width",
         "_pos",
@@ -96,4 +98,4 @@ def landed_records(files: DataFrame, columns: list[str]) -> DataFrame:
         pos = F.col("_pos")[i]
         raw = F.when(pos > 0, F.try_element_at(F.col("_f"), pos))
         values.append(F.when(~F.array_contains(tokens, raw), raw).alias(name))
-    return fields.select(*[c for c in files.columns if c != "body"], "record_no", *values)
+    return fields.select(*carried, "record_no", *values)
