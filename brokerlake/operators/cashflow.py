@@ -242,3 +242,51 @@ def user_balance_reconciliation(users: DataFrame, deposits: DataFrame) -> DataFr
         F.coalesce("computed_deposit_count", F.lit(0)).cast("bigint").alias("computed_deposit_count"),
         (F.col("deposits") - computed_deposits).alias("deposit_gap"),
     )
+
+
+def cohort_deposit_retention(users: DataFrame, deposits: DataFrame) -> DataFrame:
+    """Per registration-month cohort (UTC) and month offset: cohort size and depositing accounts.
+
+    Offsets run from 0 (the cohort month) to the last month holding any
+    deposit row, zero-depositor months included. Deposits made before the
+    account registered do not count. Deposit rows are reduced to distinct
+    (account, month) pairs before joining the one-row-per-account users.
+    """
+    cohorts = users.where(F.col("registered").isNotNull()).select(
+        "user_id", "registered", F.trunc(F.col("registered"), "month").alias("cohort_start")
+    )
+    deposit_rows = deposits.where(is_type("deposit") & F.col("transaction_created").isNotNull())
+    last = deposit_rows.agg(F.max("transaction_created").alias("m")).first()["m"]
+    sizes = cohorts.groupBy("cohort_start").agg(F.count(F.lit(1)).alias("cohort_size"))
+    if last is None:
+        grid = sizes.select("cohort_start", F.lit(0).alias("month_offset"), "cohort_size").where(F.lit(False))
+        return grid.select(F.date_format("cohort_start", "yyyy-MM").alias("cohort"), "month_offset", "cohort_size",
+                           F.lit(0).cast("bigint").alias("depositors"))
+    last_month = F.trunc(F.lit(last).cast("timestamp_ntz"), "month")
+    span = F.months_between(last_month, F.col("cohort_start")).cast("int")
+    grid = sizes.select(
+        "cohort_start",
+        "cohort_size",
+        F.explode(F.when(span >= 0, F.sequence(F.lit(0), span)).otherwise(F.array().cast("array<int>"))).alias(
+            "month_offset"
+        ),
+    )
+    active = (
+        deposit_rows.select("user_id", "transaction_created")
+        .join(cohorts, "user_id")
+        .where(F.col("transaction_created") >= F.col("registered"))
+        .select(
+            "user_id",
+            "cohort_start",
+            F.months_between(F.trunc("transaction_created", "month"), F.col("cohort_start")).cast("int").alias("month_offset"),
+        )
+        .distinct()
+        .groupBy("cohort_start", "month_offset")
+        .agg(F.count(F.lit(1)).alias("depositors"))
+    )
+    return grid.join(active, ["cohort_start", "month_offset"], "left").select(
+        F.date_format("cohort_start", "yyyy-MM").alias("cohort"),
+        F.col("month_offset").cast("int"),
+        F.col("cohort_size").cast("bigint"),
+        F.coalesce("depositors", F.lit(0)).cast("bigint").alias("depositors"),
+    )

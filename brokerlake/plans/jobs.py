@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlake.operators import cashflow, reports, segments, trading
+from brokerlake.operators import cashflow, filters, reports, segments, trading
 from brokerlake.operators.cashflow import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START
 from brokerlake.plans.tables import CoreTables
 
@@ -238,3 +238,31 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .orderBy("o")
         .drop("o")
     )
+
+
+# Filterable reports and cohorts --------------------------------------------------
+
+DEFAULT_REPORT_DAYS = ("2025-03-26", "2025-05-26")
+
+
+def filter_deposits_report(
+    spark: SparkSession, data_dir: str, date_ranges=None, values=None
+) -> DataFrame:
+    """The deposits report; by default, transactions created 2025-03-26 through 2025-05-26."""
+    ranges = {"transaction_created": DEFAULT_REPORT_DAYS} if date_ranges is None else date_ranges
+    return filters.filter_report(
+        CoreTables(spark, data_dir).deposits, filters.DEPOSIT_DATE_FILTERS, filters.DEPOSIT_VALUE_FILTERS, ranges, values
+    )
+
+
+def filter_trades_report(spark: SparkSession, data_dir: str, date_ranges=None, values=None) -> DataFrame:
+    """The trading report; by default, positions opened 2025-03-26 through 2025-05-26."""
+    ranges = {"position_created": DEFAULT_REPORT_DAYS} if date_ranges is None else date_ranges
+    return filters.filter_report(
+        CoreTables(spark, data_dir).trades, filters.TRADE_DATE_FILTERS, filters.TRADE_VALUE_FILTERS, ranges, values
+    )
+
+
+def cohort_deposit_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CoreTables(spark, data_dir)
+    return cashflow.cohort_deposit_retention(t.latest_users, t.deposits)

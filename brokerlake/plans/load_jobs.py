@@ -9,6 +9,7 @@ repeats nothing.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,12 @@ MONTH_COLUMN = "created_month"
 CREATED = {"deposits": "transaction_created", "trades": "position_created"}
 
 
-def _store(spark: SparkSession, output_dir: str | None, job: str) -> TableStore:
-    return TableStore(spark, output_dir or os.path.join(storage_root(spark), job))
+def _store(spark: SparkSession, output_dir: str | None, job: str, data_dir: str) -> TableStore:
+    """The job's store: ``output_dir``, or one folder per job and source data folder."""
+    if output_dir:
+        return TableStore(spark, output_dir)
+    source = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return TableStore(spark, os.path.join(storage_root(spark), job, source))
 
 
 def read_stored(store: TableStore, name: str) -> DataFrame | None:
@@ -67,7 +72,7 @@ def core_tables_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
     partitioned by UTC month of creation) and the quarantined lines, all in
     one commit. Returns the row count of each stored table.
     """
-    store = _store(spark, output_dir, "core_tables")
+    store = _store(spark, output_dir, "core_tables", data_dir)
     run_id = new_run_id()
     raw = {
         "raw_users": read_table(spark, data_dir, "user_export"),
@@ -107,7 +112,7 @@ def upsert_users(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     The merged table is written as a new snapshot and then made current.
     """
-    store = _store(spark, output_dir, "users_merge")
+    store = _store(spark, output_dir, "users_merge", data_dir)
     stored = read_stored(store, "users")
     if stored is None:
         stored = cleaning.latest_users(cleaning.clean_users(read_table(spark, data_dir, "user_export")))
@@ -125,7 +130,7 @@ def incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None
     loaded file ids recorded, all in one commit. A rerun finds the files
     recorded and appends nothing.
     """
-    store = _store(spark, output_dir, "incremental")
+    store = _store(spark, output_dir, "incremental", data_dir)
     if not store.exists("users"):
         core_tables_refresh(spark, data_dir, store.root)
     files = read_table(spark, data_dir, "landed_files")

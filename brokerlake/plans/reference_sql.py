@@ -406,3 +406,25 @@ USER_VERSION_HISTORY_SQL = _with(
        email, balance, training_balance, deposits_count
 FROM (SELECT DISTINCT * FROM clean_users)"""
 )
+
+_REPORT_DAYS = "{c} >= TIMESTAMP '2025-03-26 00:00:00' AND {c} < TIMESTAMP '2025-05-27 00:00:00'"
+FILTER_DEPOSITS_REPORT_SQL = _with(f"SELECT * FROM clean_deposits WHERE {_REPORT_DAYS.format(c='transaction_created')}")
+FILTER_TRADES_REPORT_SQL = _with(f"SELECT * FROM clean_trades WHERE {_REPORT_DAYS.format(c='position_created')}")
+
+COHORT_DEPOSIT_RETENTION_SQL = _with(
+    f""", cohorts AS (SELECT user_id, registered, date_trunc('month', registered) AS cs
+                  FROM latest_users WHERE registered IS NOT NULL),
+sizes AS (SELECT cs, count(*) AS cohort_size FROM cohorts GROUP BY cs),
+lastm AS (SELECT date_trunc('month', max(transaction_created)) AS lm FROM clean_deposits
+          WHERE {_DEP} AND transaction_created IS NOT NULL),
+grid AS (SELECT cs, cohort_size, unnest(range(0, datediff('month', cs, lm) + 1)) AS month_offset FROM sizes, lastm),
+active AS (SELECT c.cs, datediff('month', c.cs, date_trunc('month', d.transaction_created)) AS month_offset,
+                  count(DISTINCT d.user_id) AS depositors
+           FROM clean_deposits d JOIN cohorts c ON d.user_id = c.user_id
+           WHERE {_DEP.replace('transaction_type', 'd.transaction_type')} AND d.transaction_created IS NOT NULL
+             AND d.transaction_created >= c.registered
+           GROUP BY 1, 2)
+SELECT strftime(g.cs, '%Y-%m') AS cohort, CAST(g.month_offset AS INTEGER) AS month_offset, g.cohort_size,
+       coalesce(a.depositors, 0) AS depositors
+FROM grid g LEFT JOIN active a ON g.cs = a.cs AND g.month_offset = a.month_offset"""
+).replace("\n, cohorts AS", ",\ncohorts AS")
