@@ -41,16 +41,32 @@ def sql_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _wall_clock_sql(c: str) -> str:
-    """Date and time of a validated timestamp text as written, microseconds kept."""
-    fraction = f"rpad(substring(regexp_extract({c}, r'^.{{19}}\\.([0-9]+)', 1), 1, 6), 6, '0')"
-    seconds = f"cast(concat(substring({c}, 18, 2), '.', {fraction}) as decimal(8,6))"
+def _zone_length_sql(c: str) -> str:
+    """Length of the zone suffix of a validated text: 1 for 'Z', 6 for +-HH:MM, else 0."""
+    return (
+        f"(CASE WHEN substring({c}, -1, 1) = 'Z' THEN 1 "
+        f"WHEN length({c}) >= 25 AND substring({c}, -6, 1) IN ('+', '-') THEN 6 ELSE 0 END)"
+    )
+
+
+def _wall_clock_sql(c: str, zone_length: str = "0") -> str:
+    """Date and time of a validated timestamp text as written, microseconds kept.
+
+    The shape was checked by a regular expression, so every part sits at a
+    fixed position: seconds end at character 19, an optional '.fraction'
+    follows, then the zone suffix of ``zone_length`` characters.
+    """
+    fraction = (
+        f"CASE WHEN substring({c}, 20, 1) = '.' "
+        f"THEN substring({c}, 21, least(length({c}) - 20 - {zone_length}, 6)) ELSE '' END"
+    )
+    seconds = f"try_cast(concat(substring({c}, 18, 2), '.', rpad({fraction}, 6, '0')) as decimal(8,6))"
     # Seconds above 59 are not a real time (make_timestamp would roll them over).
     return (
         f"CASE WHEN substring({c}, 18, 2) <= '59' THEN "
-        f"try_make_timestamp_ntz(cast(substring({c}, 1, 4) as int), cast(substring({c}, 6, 2) as int), "
-        f"cast(substring({c}, 9, 2) as int), cast(substring({c}, 12, 2) as int), "
-        f"cast(substring({c}, 15, 2) as int), {seconds}) END"
+        f"try_make_timestamp_ntz(try_cast(substring({c}, 1, 4) as int), try_cast(substring({c}, 6, 2) as int), "
+        f"try_cast(substring({c}, 9, 2) as int), try_cast(substring({c}, 12, 2) as int), "
+        f"try_cast(substring({c}, 15, 2) as int), {seconds}) END"
     )
 
 
@@ -77,15 +93,15 @@ def integer_id_sql(c: str) -> str:
 
 
 def utc_timestamp_sql(c: str) -> str:
-    zone = f"regexp_extract({c}, r'([+-])([0-9]{{2}}):([0-9]{{2}})$', 0)"
+    zone_length = _zone_length_sql(c)
     minutes = (
-        f"(CASE WHEN substring({zone}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
-        f"(cast(substring({zone}, 2, 2) as int) * 60 + cast(substring({zone}, 5, 2) as int))"
+        f"(CASE WHEN substring({c}, -6, 1) = '-' THEN -1 ELSE 1 END) * "
+        f"(try_cast(substring({c}, -5, 2) as int) * 60 + try_cast(substring({c}, -2, 2) as int))"
     )
-    local = _wall_clock_sql(c)
+    local = _wall_clock_sql(c, zone_length)
     return (
         f"CASE WHEN {c} RLIKE {_sql_string(UTC_TIMESTAMP_TEXT)} THEN "
-        f"(CASE WHEN {zone} = '' THEN {local} ELSE {local} - make_dt_interval(0, 0, {minutes}) END) END"
+        f"(CASE WHEN {zone_length} = 6 THEN {local} - make_dt_interval(0, 0, {minutes}) ELSE {local} END) END"
     )
 
 

@@ -110,22 +110,41 @@ def dedup_rows(raw: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Keep one of each set of rows that are equal in every column.
 
     ``key`` names columns whose equality already implies equal rows (the
-    exports promise this for ``unique_id``); hashing the key instead of every
-    column gives the same result with a cheaper shuffle.
+    exports promise this for ``unique_id``). Deduplicating on the key gives
+    the same rows and lets Spark prune the scan to the columns a report
+    reads; without a key every column is compared (``distinct``, a hash
+    aggregation with map-side combining).
     """
-    return raw.dropDuplicates(key) if key else raw.dropDuplicates()
+    return raw.dropDuplicates(key) if key else raw.distinct()
 
 
-def type_fact_rows(raw: DataFrame, rules: ColumnRules) -> DataFrame:
-    """Typed fact rows in declared order; ``unique_id`` and unknown columns are dropped."""
+def type_fact_rows(raw: DataFrame, rules: ColumnRules, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed fact rows in declared order; ``unique_id`` and unknown columns are dropped.
+
+    ``carry`` names raw columns to keep, unchanged, in front of the typed ones.
+    """
     names = [name for name, _ in rules.columns]
-    text = _without_tokens(raw, names)
+    text = _without_tokens_with(raw, names, carry) if carry else _without_tokens(raw, names)
     present = set(text.columns)
     return text.select(
-        *[_parsed(name, rules, present).cast(kind).alias(name) for name, kind in rules.columns]
+        *[F.col(f"_carry_{c}").alias(c) for c in carry],
+        *[_parsed(name, rules, present).cast(kind).alias(name) for name, kind in rules.columns],
     )
 
 
+def _without_tokens_with(raw: DataFrame, names, carry) -> DataFrame:
+    present = set(raw.columns)
+    return raw.select(
+        *[F.col(sql_name(c)).alias(f"_carry_{c}") for c in carry],
+        *[null_tokens(c).cast("string").alias(c) for c in names if c in present],
+    )
+
+
+def _clean_facts(raw: DataFrame, rules: ColumnRules, dedup_key: list[str] | None) -> DataFrame:
+    """Deduplicate whole lines (see ``dedup_rows``), then type them after the shuffle."""
+    return type_fact_rows(dedup_rows(raw, dedup_key), rules)
+
+
 def fact_quarantine(raw: DataFrame, rules: ColumnRules) -> DataFrame:
     """Raw rows with a non-null, non-token text that does not parse, and which columns failed."""
     checked = [c for c in rules.checked if c in raw.columns]
@@ -157,7 +176,7 @@ def clean_deposits(raw: DataFrame, dedup_key: list[str] | None = None) -> DataFr
     Whole-row repeats are kept once, then ``unique_id`` is dropped, so lines
     that differed only in ``unique_id`` stay as repeated rows.
     """
-    return type_fact_rows(dedup_rows(raw, dedup_key), DEPOSIT_RULES)
+    return _clean_facts(raw, DEPOSIT_RULES, dedup_key)
 
 
 def deposit_quarantine(raw: DataFrame, dedup_key: list[str] | None = None) -> DataFrame:
@@ -166,7 +185,7 @@ def deposit_quarantine(raw: DataFrame, dedup_key: list[str] | None = None) -> Da
 
 def clean_trades(raw: DataFrame, dedup_key: list[str] | None = None) -> DataFrame:
     """Typed, deduplicated trading positions from the raw trade export."""
-    return type_fact_rows(dedup_rows(raw, dedup_key), TRADE_RULES)
+    return _clean_facts(raw, TRADE_RULES, dedup_key)
 
 
 def trade_quarantine(raw: DataFrame, dedup_key: list[str] | None = None) -> DataFrame:
