@@ -186,53 +186,64 @@ def segment_history(
     def clip(day: Column) -> Column:
         return F.greatest(day, lo)
 
-    dep_events = (
-        deposits.where(is_type("deposit") & F.col("transaction_created").isNotNull())
-        .select("user_id", clip(_effective_day(F.col("transaction_created"))).alias("day"))
-        .where(F.col("day") <= hi)
-        .groupBy("user_id", "day")
-        .agg(F.count(F.lit(1)).alias("dep"))
+    # One row per fact with its effective day, plus one baseline row per account
+    # (carrying its registration and practice balance); a single aggregation
+    # per (account, day) then holds every state change.
+    null_ts = F.lit(None).cast("timestamp_ntz")
+    null_money = F.lit(None).cast(MONEY_DECIMAL)
+    dep_rows = deposits.where(is_type("deposit") & F.col("transaction_created").isNotNull()).select(
+        "user_id",
+        clip(_effective_day(F.col("transaction_created"))).alias("day"),
+        F.lit(1).alias("dep"), F.lit(0).alias("trades"), null_ts.alias("last"), null_money.alias("pnl"),
+        F.lit(0).alias("pnl_n"), F.lit(False).alias("known"), null_ts.alias("registered"),
+        F.lit(None).cast("double").alias("training_balance"),
     )
-    trade_events = (
-        trades.where(F.col("position_created").isNotNull())
-        .select(
-            "user_id",
-            clip(_effective_day(F.col("position_created"))).alias("day"),
-            "position_created",
-            "net_pnl_real",
-        )
-        .where(F.col("day") <= hi)
+    trade_rows = trades.where(F.col("position_created").isNotNull()).select(
+        "user_id",
+        clip(_effective_day(F.col("position_created"))).alias("day"),
+        F.lit(0).alias("dep"), F.lit(1).alias("trades"), F.col("position_created").alias("last"),
+        F.col("net_pnl_real").try_cast(MONEY_DECIMAL).alias("pnl"),
+        F.col("net_pnl_real").isNotNull().cast("int").alias("pnl_n"), F.lit(False).alias("known"),
+        null_ts.alias("registered"), F.lit(None).cast("double").alias("training_balance"),
+    )
+    baseline = users.select(
+        "user_id", lo.alias("day"), F.lit(0).alias("dep"), F.lit(0).alias("trades"), null_ts.alias("last"),
+        null_money.alias("pnl"), F.lit(0).alias("pnl_n"), F.lit(True).alias("known"),
+        "registered", F.col("training_balance").cast("double").alias("training_balance"),
+    )
+    events = (
+        baseline.unionByName(dep_rows.where(F.col("day") <= hi))
+        .unionByName(trade_rows.where(F.col("day") <= hi))
         .groupBy("user_id", "day")
         .agg(
-            F.count(F.lit(1)).alias("trades"),
-            F.max("position_created").alias("last"),
-            F.sum(F.col("net_pnl_real").try_cast(MONEY_DECIMAL)).alias("pnl"),
-            F.count("net_pnl_real").alias("pnl_n"),
+            F.sum("dep").alias("dep"),
+            F.max("last").alias("last"),
+            F.sum("pnl").alias("pnl"),
+            F.sum("pnl_n").alias("pnl_n"),
+            F.bool_or("known").alias("known"),
+            F.max("registered").alias("registered"),
+            F.max("training_balance").alias("training_balance"),
         )
     )
-    people = users.select("user_id", "registered", "training_balance")
-    baseline = people.select("user_id", lo.alias("day"))
-    events = (
-        baseline.unionByName(dep_events.select("user_id", "day"))
-        .unionByName(trade_events.select("user_id", "day"))
-        .distinct()
-        .join(dep_events, ["user_id", "day"], "left")
-        .join(trade_events, ["user_id", "day"], "left")
-        .join(people, "user_id")
-    )
     per_user = Window.partitionBy("user_id").orderBy("day")
     running = per_user.rowsBetween(Window.unboundedPreceding, 0)
-    state = events.select(
-        "user_id",
-        "registered",
-        "training_balance",
-        F.col("day").alias("a"),
-        F.date_sub(F.lead("day", 1, None).over(per_user), 1).alias("b"),
-        F.coalesce(F.sum("dep").over(running), F.lit(0)).alias("deposit_count"),
-        F.max("last").over(running).alias("last_trade"),
-        F.sum("pnl").over(running).alias("pnl_sum"),
-        F.sum("pnl_n").over(running).alias("pnl_n"),
-    ).withColumn("b", F.coalesce("b", hi))
+    whole = Window.partitionBy("user_id")
+    state = (
+        events.select(
+            "user_id",
+            F.bool_or("known").over(whole).alias("known"),
+            F.max("registered").over(whole).alias("registered"),
+            F.max("training_balance").over(whole).alias("training_balance"),
+            F.col("day").alias("a"),
+            F.date_sub(F.lead("day", 1, None).over(per_user), 1).alias("b"),
+            F.coalesce(F.sum("dep").over(running), F.lit(0)).alias("deposit_count"),
+            F.max("last").over(running).alias("last_trade"),
+            F.sum("pnl").over(running).alias("pnl_sum"),
+            F.sum("pnl_n").over(running).alias("pnl_n"),
+        )
+        .where(F.col("known"))
+        .withColumn("b", F.coalesce("b", hi))
+    )
 
     reg = F.col("registered")
     candidate_from = F.when(reg.isNull(), lo).otherwise(_effective_day(reg))
