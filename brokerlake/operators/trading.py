@@ -112,9 +112,19 @@ def open_positions(trades: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     per_position = trades.groupBy("position_id").agg(
         F.bool_or(F.col("position_created") <= cutoff).alias("_opened"),
         F.bool_or(F.col("position_closed") <= cutoff).alias("_closed"),
+        # Ties on the opening time are broken by the other columns, so the
+        # choice is the same in every run and task retry.
         F.max_by(
             F.struct("user_id", "asset", "position_created", "total_investment"),
-            F.col("position_created"),
+            F.when(
+                F.col("position_created").isNotNull(),
+                F.struct(
+                    "position_created",
+                    F.coalesce("user_id", F.lit(-1)),
+                    F.coalesce("asset", F.lit("")),
+                    F.coalesce("total_investment", F.lit(float("-inf"))),
+                ),
+            ),
         ).alias("r"),
     )
     return per_position.where(F.col("_opened") & ~F.coalesce(F.col("_closed"), F.lit(False))).select(

@@ -344,7 +344,10 @@ OPEN_POSITIONS_SQL = _with(
        r.total_investment AS total_investment FROM (
   SELECT position_id, bool_or(position_created <= {AS_OF}) AS o, bool_or(position_closed <= {AS_OF}) AS c,
          arg_max({{'user_id': user_id, 'asset': asset, 'position_created': position_created,
-                   'total_investment': total_investment}}, position_created) AS r
+                   'total_investment': total_investment}},
+                 CASE WHEN position_created IS NOT NULL
+                      THEN (position_created, coalesce(user_id, -1), coalesce(asset, ''),
+                            coalesce(total_investment, '-inf'::DOUBLE)) END) AS r
   FROM clean_trades GROUP BY position_id)
 WHERE o AND NOT coalesce(c, false)"""
 )

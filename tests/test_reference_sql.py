@@ -49,10 +49,14 @@ def _key_columns(name):
     return ["table_name"] if name == "table_row_counts" else ["user_id"]
 
 
-def test_reports_run_on_odd_rows(spark, odd_dir, data_root):
+@pytest.fixture(scope="module")
+def duck_odd(odd_dir):
+    return duckdb_over(odd_dir)
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
     """The small copy with nulls, repeats and repeated keys gives the same answers in both engines."""
-    duck = duckdb_over(odd_dir)
-    for name in ("top_depositors", "segment_tables", "user_features", "clean_deposits", "clean_trades"):
-        result = getattr(jobs, name)(spark, odd_dir)
-        expected = duck.sql(getattr(ref, name.upper() + "_SQL"))
-        assert sorted_rows(result.collect()) == sorted_rows(expected.fetchall()), name
+    result = _job(name)(spark, odd_dir)
+    expected = duck_odd.sql(getattr(ref, name.upper() + "_SQL"))
+    assert sorted_rows(result.collect()) == sorted_rows(expected.fetchall())
