@@ -187,7 +187,12 @@ def country_cashflow(deposits: DataFrame) -> DataFrame:
 
 def first_deposits(deposits: DataFrame) -> DataFrame:
     """Per account: its first timed deposit row (earliest time, then smallest transaction_id)."""
-    order = F.struct(F.col("transaction_created"), F.col("transaction_id"))
+    # Rows tied on time and id are ordered by amount, so the pick never varies between runs.
+    order = F.struct(
+        F.col("transaction_created"),
+        F.col("transaction_id"),
+        F.coalesce(F.col("transaction_amount"), F.lit(float("inf"))),
+    )
     return (
         deposits.where(is_type("deposit") & F.col("transaction_created").isNotNull())
         .groupBy("user_id")

@@ -274,7 +274,7 @@ FIRST_DEPOSITS_BY_MONTH_SQL = _with(
     f"""SELECT strftime(first_deposit + INTERVAL 3 HOUR, '%Y-%m') AS month, count(*) AS ftd_users,
        coalesce({_money('first_amount')}, 0.0) AS ftd_amount
 FROM (SELECT user_id, min(transaction_created) AS first_deposit,
-             arg_min_null(transaction_amount, (transaction_created, transaction_id)) AS first_amount
+             arg_min_null(transaction_amount, (transaction_created, transaction_id, coalesce(transaction_amount, 'inf'::DOUBLE))) AS first_amount
       FROM clean_deposits WHERE {_DEP} AND transaction_created IS NOT NULL GROUP BY user_id)
 GROUP BY 1"""
 )
