@@ -57,7 +57,7 @@ def roi_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def affiliate_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CoreTables(spark, data_dir)
-    return affiliates.affiliate_month_rollup(t.latest_users, t.deposits, t.trades)
+    return affiliates.affiliate_month_rollup(t.latest("aff", "registered"), t.deposits, t.trades)
 
 
 def affiliate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def top_depositors(
 ) -> DataFrame:
     """Depositor report for a period: identity, cash counts and totals, house PnL."""
     t = CoreTables(spark, data_dir)
-    return reports.top_depositors(t.latest_users, t.deposits, t.trades, start, end, descending, n)
+    return reports.top_depositors(t.latest("aff", "registered", "email"), t.deposits, t.trades, start, end, descending, n)
 
 
 def house_pnl_by_user(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -82,7 +82,7 @@ def deposit_count_by_user(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 
 def users_without_deposits(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = CoreTables(spark, data_dir)
-    return reports.users_without_deposits(t.latest_users, t.deposits, as_of)
+    return reports.users_without_deposits(t.latest("registered"), t.deposits, as_of)
 
 
 def users_registered_between(spark: SparkSession, data_dir: str, start="2024-08-01", end="2025-05-31") -> DataFrame:
@@ -91,7 +91,7 @@ def users_registered_between(spark: SparkSession, data_dir: str, start="2024-08-
 
 def known_user_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CoreTables(spark, data_dir)
-    return trading.known_user_trades(t.trades, t.latest_users)
+    return trading.known_user_trades(t.trades, t.user_ids())
 
 
 # Cash analytics -----------------------------------------------------------------
@@ -119,12 +119,12 @@ def first_deposits_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_deposit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CoreTables(spark, data_dir)
-    return reports.net_deposit_ranking(t.latest_users, t.deposits)
+    return reports.net_deposit_ranking(t.user_ids(), t.deposits)
 
 
 def user_balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CoreTables(spark, data_dir)
-    return cashflow.user_balance_reconciliation(t.latest_users, t.deposits)
+    return cashflow.user_balance_reconciliation(t.latest("deposits", "withdrawals", "deposits_count"), t.deposits)
 
 
 # Trading analytics --------------------------------------------------------------
@@ -158,7 +158,7 @@ def first_trade_after_deposit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_features(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = CoreTables(spark, data_dir)
-    return segments.user_features(t.latest_users, t.deposits, t.trades, as_of)
+    return segments.user_features(t.latest("registered", "training_balance"), t.deposits, t.trades, as_of)
 
 
 def segment_members(spark: SparkSession, data_dir: str, name: str, as_of=DEFAULT_AS_OF, hours=48) -> DataFrame:
@@ -211,14 +211,15 @@ def segment_transitions(
     spark: SparkSession, data_dir: str, as_of_a="2025-05-01 00:00:00", as_of_b="2025-06-01 00:00:00"
 ) -> DataFrame:
     t = CoreTables(spark, data_dir)
-    before = segments.segment_memberships(segments.user_features(t.latest_users, t.deposits, t.trades, as_of_a), as_of_a)
-    after = segments.segment_memberships(segments.user_features(t.latest_users, t.deposits, t.trades, as_of_b), as_of_b)
+    users = t.latest("registered", "training_balance")
+    before = segments.segment_memberships(segments.user_features(users, t.deposits, t.trades, as_of_a), as_of_a)
+    after = segments.segment_memberships(segments.user_features(users, t.deposits, t.trades, as_of_b), as_of_b)
     return segments.segment_transitions(before, after)
 
 
 def segment_history(spark: SparkSession, data_dir: str, start="2025-05-01", end="2025-06-01") -> DataFrame:
     t = CoreTables(spark, data_dir)
-    return segments.segment_history(spark, t.latest_users, t.deposits, t.trades, start, end)
+    return segments.segment_history(spark, t.latest("registered", "training_balance"), t.deposits, t.trades, start, end)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,4 +266,4 @@ def filter_trades_report(spark: SparkSession, data_dir: str, date_ranges=None, v
 
 def cohort_deposit_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CoreTables(spark, data_dir)
-    return cashflow.cohort_deposit_retention(t.latest_users, t.deposits)
+    return cashflow.cohort_deposit_retention(t.latest("registered"), t.deposits)

@@ -32,6 +32,20 @@ class CoreTables:
     def latest_users(self) -> DataFrame:
         return cleaning.latest_users(self.users)
 
+    def latest(self, *columns: str) -> DataFrame:
+        """The latest record of every account, with only ``columns`` besides ``user_id``.
+
+        Reports that read a few user columns ask for them here, so the users
+        scan reads just those columns.
+        """
+        return cleaning.latest_users(self.users.select("user_id", "exported_at", *columns)).select(
+            "user_id", *columns
+        )
+
+    def user_ids(self) -> DataFrame:
+        """The distinct account ids of the users table."""
+        return self.users.select("user_id").distinct()
+
     @cached_property
     def deposits(self) -> DataFrame:
         return cleaning.clean_deposits(self.raw("cash_export"), EXPORT_ROW_KEYS["cash_export"])
