@@ -227,13 +227,14 @@ def segment_history(
     )
     per_user = Window.partitionBy("user_id").orderBy("day")
     running = per_user.rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("user_id")
+    # An account's baseline row is on the first day, so running values already
+    # hold its registration and balance on every row: one window, one sort.
     state = (
         events.select(
             "user_id",
-            F.bool_or("known").over(whole).alias("known"),
-            F.max("registered").over(whole).alias("registered"),
-            F.max("training_balance").over(whole).alias("training_balance"),
+            F.bool_or("known").over(running).alias("known"),
+            F.max("registered").over(running).alias("registered"),
+            F.max("training_balance").over(running).alias("training_balance"),
             F.col("day").alias("a"),
             F.date_sub(F.lead("day", 1, None).over(per_user), 1).alias("b"),
             F.coalesce(F.sum("dep").over(running), F.lit(0)).alias("deposit_count"),
