@@ -19,6 +19,17 @@ def affiliate_roi_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return affiliates.roi_report(read_table(spark, data_dir, "roi_pages"))
 
 
+def export_roi_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write the ROI report as CSV with a header row (money as plain numbers) and return it.
+
+    The report grows with affiliates and months, so it is written by every
+    partition in parallel into ``output_dir``.
+    """
+    report = affiliate_roi_job(spark, data_dir)
+    report.write.mode("errorifexists").option("header", True).option("escape", '"').csv(output_dir)
+    return spark.read.option("header", True).schema(report.schema).csv(output_dir)
+
+
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept record of the ROI and directory pages, with its kind and affiliate id."""
     roi = unwrap_pages(read_table(spark, data_dir, "roi_pages"), "roi")

@@ -113,3 +113,24 @@ def test_roi_summaries_match_plain_python(spark, sf001):
         assert got[month]["affiliate"] == len(affs)
         assert got[month]["deposit_count"] == count
         assert abs(got[month]["deposit_sum"] - round(total, 2)) < 0.006
+
+
+def test_roi_csv_round_trip(spark, sf001, scratch_dir):
+    import os
+
+    back = affiliate_jobs.export_roi_report(spark, sf001, os.path.join(scratch_dir, "roi_csv"))
+    original = affiliate_jobs.affiliate_roi_job(spark, sf001)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, original.collect()), key=str)
+
+
+def test_directory_csv_is_one_file_with_header(spark, sf001, scratch_dir):
+    import os
+
+    target = os.path.join(scratch_dir, "directory")
+    rows = affiliate_jobs.affiliate_directory_job(spark, sf001, target)
+    parts = [f for f in os.listdir(target) if f.endswith(".csv")]
+    assert len(parts) == 1
+    with open(os.path.join(target, parts[0]), encoding="utf-8") as handle:
+        assert handle.readline().strip().split(",")[:3] == ["aff_segment", "country_code", "created_at"]
+    back = spark.read.option("header", True).schema(rows.schema).csv(target)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
