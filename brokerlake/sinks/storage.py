@@ -147,3 +147,21 @@ class TableStore:
         if not parts:
             return self.spark.createDataFrame([], schema) if schema is not None else None
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` before it is read many times (as by an iterative fit).
+
+    With a checkpoint folder configured for the session (the cluster's shared
+    ``spark.checkpoint.dir``), the rows are checkpointed there, which survives
+    the loss of executors; otherwise they are persisted to memory and disk and
+    recomputed from their lineage if blocks are lost.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            context.setCheckpointDir(configured)
+    if context.getCheckpointDir() is not None:
+        return df.checkpoint(eager=True)
+    return df.persist()
