@@ -139,25 +139,37 @@ def open_positions(trades: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 def first_trade_after_deposit(deposits: DataFrame, trades: DataFrame) -> DataFrame:
     """Per depositing account: first deposit, first trade at or after it, and the hours between.
 
-    Trades are joined to a one-row-per-account table; adaptive execution
-    splits the partitions of a hot account on the trade side.
+    The first trade at or after the first deposit is either on the deposit's
+    own day (at or after its time) or the earliest trade of a later day. So
+    trades are reduced to one minimum per (account, day) for the later days,
+    and only the trades of the deposit's own day are joined row by row, on
+    (account, day). No join ever sees all trades of a busy account.
     """
     firsts = (
         deposits.where(is_type("deposit") & F.col("transaction_created").isNotNull())
         .groupBy("user_id")
         .agg(F.min("transaction_created").alias("first_deposit"))
+        .withColumn("_day", F.to_date("first_deposit"))
     )
-    later_trades = (
-        trades.select("user_id", "position_created")
-        .where(F.col("position_created").isNotNull())
-        .join(firsts, "user_id")
+    timed = trades.select("user_id", "position_created").where(F.col("position_created").isNotNull())
+    timed = timed.withColumn("_day", F.to_date("position_created"))
+    daily = timed.groupBy("user_id", "_day").agg(F.min("position_created").alias("_day_first"))
+    later = (
+        daily.join(firsts.select("user_id", F.col("_day").alias("_deposit_day")), "user_id")
+        .where(F.col("_day") > F.col("_deposit_day"))
+        .groupBy("user_id")
+        .agg(F.min("_day_first").alias("_later"))
+    )
+    same_day = (
+        timed.join(firsts.select("user_id", "_day", "first_deposit"), ["user_id", "_day"])
         .where(F.col("position_created") >= F.col("first_deposit"))
         .groupBy("user_id")
-        .agg(F.min("position_created").alias("first_trade"))
+        .agg(F.min("position_created").alias("_same_day"))
     )
-    joined = firsts.join(later_trades, "user_id", "left")
-    hours = F.timestamp_diff("MICROSECOND", F.col("first_deposit"), F.col("first_trade")) / F.lit(3_600_000_000.0)
-    return joined.select("user_id", "first_deposit", "first_trade", hours.alias("hours_to_trade"))
+    joined = firsts.join(same_day, "user_id", "left").join(later, "user_id", "left")
+    first_trade = F.coalesce(F.col("_same_day"), F.col("_later"))
+    hours = F.timestamp_diff("MICROSECOND", F.col("first_deposit"), first_trade) / F.lit(3_600_000_000.0)
+    return joined.select("user_id", "first_deposit", first_trade.alias("first_trade"), hours.alias("hours_to_trade"))
 
 
 def known_user_trades(trades: DataFrame, users: DataFrame) -> DataFrame:
