@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brokerlake.sinks.storage import cut_lineage
+
 DEFAULT_BUCKETS = 64
 
 
@@ -26,6 +28,8 @@ def descending_rank(df: DataFrame, value: str, buckets: int = DEFAULT_BUCKETS) -
 
     Null values are ranked after every number and count as equal to each other.
     """
+    # The rows are read three times (bounds, counts, final join): materialise them once.
+    df = cut_lineage(df)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     # Bucket bounds: approximate quantiles of the distinct non-null values.
     probes = [i / buckets for i in range(1, buckets)]

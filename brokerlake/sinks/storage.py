@@ -154,8 +154,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     With a checkpoint folder configured for the session (the cluster's shared
     ``spark.checkpoint.dir``), the rows are checkpointed there, which survives
-    the loss of executors; otherwise they are persisted to memory and disk and
-    recomputed from their lineage if blocks are lost.
+    the loss of executors and cuts the lineage. Without one the frame is
+    returned as it is and recomputed on each read: nothing is cached that a
+    long-lived session would have to release.
     """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
@@ -164,4 +165,4 @@ def cut_lineage(df: DataFrame) -> DataFrame:
             context.setCheckpointDir(configured)
     if context.getCheckpointDir() is not None:
         return df.checkpoint(eager=True)
-    return df.persist()
+    return df
