@@ -1,0 +1,40 @@
+"""Connected components of a graph given as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from brokerlake.llm.common import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges`` (two columns of node ids) with the smallest id it can reach.
+
+    Returns ``node`` and ``component`` for the nodes that have an edge to
+    another one. Nodes are repeatedly linked to the smallest neighbour, first
+    the larger neighbours of each node, then the smaller ones, until every
+    component is a star around its smallest node. Rounds grow with the
+    logarithm of the longest path. Null ids and self-loops are ignored.
+    """
+    a, b = (F.col(c) for c in edges.columns)
+    links = edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).distinct()
+    before = None
+    while True:
+        links = materialize(links, "components")
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links.select("node", F.col("low").alias("component")).union(
+                links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+            )
+        before = state
+        # Every larger neighbour of a node links to the node's smallest neighbour.
+        both = links.union(links.select("low", "node")).toDF("node", "other")
+        least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
+        links = both.join(least, "node").where("other > node").select(F.col("other").alias("node"), F.col("least").alias("low"))
+        # Then every smaller neighbour, and the node itself, link to the smallest.
+        least = links.groupBy("node").agg(F.min("low").alias("least"))
+        links = (
+            links.join(least, "node").select(F.col("low").alias("node"), F.col("least").alias("low"))
+            .union(least).where("node != low").distinct()
+        )
