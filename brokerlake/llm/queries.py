@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlake.llm import bpe, packing, secret_scan, simhash, token_files
+from brokerlake.llm import bpe, packing, secret_scan, simhash, substring_dedup, token_files
 from brokerlake.llm.common import materialize, new_folder
 from brokerlake.sources.exports import read_table
 
@@ -36,6 +36,12 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the passages of 35 words or more that occur elsewhere: word counts and a checksum."""
+    cleaned = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), window_words=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts of the plain ones by kind, and the places of all."""
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
