@@ -46,13 +46,18 @@ class Words:
 
     @functools.cached_property
     def hashes(self) -> np.ndarray:
-        """One hash for each word, computed block by block so that memory follows the block size."""
+        """One hash for each word."""
+        return self.prefix_hashes(1 << 62)
+
+    def prefix_hashes(self, size: int) -> np.ndarray:
+        """A hash of the first ``size`` bytes of each word, computed block by block so that memory stays bounded."""
         out, first = np.empty(len(self.starts), np.uint64), 0
+        ends = self.ends if size > 1 << 40 else np.minimum(self.ends, self.starts + size)
         while first < len(out):
             low = self.starts[first]
             last = max(first + 1, int(np.searchsorted(self.ends, low + BLOCK_BYTES)))
             values = self.data[low : self.ends[last - 1]].astype(np.uint64) + np.uint64(1)
-            out[first:last] = hash_runs(values, self.starts[first:last] - low, self.ends[first:last] - low)
+            out[first:last] = hash_runs(values, self.starts[first:last] - low, ends[first:last] - low)
             first = last
         return out
 
@@ -63,12 +68,13 @@ class Words:
         return np.arange(len(row)) - (np.cumsum(counts) - counts)[row] + self.rows[row], row
 
 
-def find_words(texts: pa.Array) -> Words:
-    """The words of a string column; a null text has none."""
+def find_words(texts: pa.Array, normal: np.ndarray | None = None) -> Words:
+    """The words of a string column; a null text has none. ``normal`` maps each byte to the one it counts as."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     buffer = texts.buffers()[2]
     data = np.frombuffer(buffer, np.uint8)[offsets[0] : offsets[-1]] if buffer else np.empty(0, np.uint8)
+    data = data if normal is None else normal[data]
     offsets = offsets - offsets[0]
     inside = np.zeros(len(data) + 2, bool)
     np.logical_not(IS_SPACE[data], out=inside[1:-1])

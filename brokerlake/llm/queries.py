@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlake.llm import bpe, packing, secret_scan, simhash, substring_dedup, token_files
+from brokerlake.llm import bpe, embedding_dedup, language, packing, quality, secret_scan, simhash, substring_dedup, token_files, toxicity
 from brokerlake.llm.common import materialize, new_folder
 from brokerlake.sources.exports import read_table
 
@@ -20,9 +20,44 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents as pieces of training sequences of 1,024 tokens: where each piece lies, and a checksum of its ids."""
+def learnable(key: str = "doc_id"):
+    """Whether a document may be learned from; every fifth, by the checksum of its key, is held out."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 5 != 0
+
+
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors that link at a cosine of 0.9 or more: number of links, component, and whether the vector stays."""
+    found = embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled documents that are not held out."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    scored = toxicity.score_toxicity(docs, toxicity.train_on(docs, labels.where(learnable())))
+    return scored.select("doc_id", (~learnable()).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures and verdict of every document; documents labelled as good are the trusted ones."""
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1")
+    return quality.quality_verdicts(read_table(spark, data_dir, "documents"), trusted)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from those that are not held out."""
     docs = read_table(spark, data_dir, "documents")
+    model = language.train_on(docs.where(learnable()))
+    return language.identify(docs.select("doc_id", "text"), model).select("doc_id", (~learnable()).alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents packed into training sequences of 1,024 tokens."""
+    return pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = packing.token_pieces(docs, tokenizer_path(BYTE_VOCABULARY), end_id=2, tokens=1024)
     checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack_sequences(materialize(checked, "pieces"), packing.Capacity(tokens=1024))

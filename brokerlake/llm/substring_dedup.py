@@ -54,7 +54,8 @@ def _windows(batch: pa.RecordBatch, window_words: int) -> Places:
     near = np.zeros(len(words.starts) + 1, np.int32)
     for row, places in enumerate(batch.column("places")):
         at = np.concatenate([np.frombuffer(p.as_buffer(), "<u4") for p in places.values]).astype(np.int64)
-        start = words.rows[row]
+        start, count = words.rows[row], words.rows[row + 1] - words.rows[row]
+        at = at[at < count]
         np.add.at(near, start + np.maximum(at - period + 1, 0), 1)
         np.add.at(near, start + at + 1, -1)
     first, row = words.windows(window_words)
@@ -132,9 +133,10 @@ def remove_repeats(docs: DataFrame, window_words: int = 35, key: str = "doc_id",
     Windows are judged on the texts as given, so all copies of a passage go.
     Returns ``docs`` with ``n_words``, ``n_removed`` and ``kept_text``, the
     remaining words joined by single spaces (null text: empty). ``key`` is
-    unique. Texts shorter than a window keep all their words.
+    unique; rows without a key are neither searched nor cut. Texts shorter
+    than a window keep all their words.
     """
-    texts = docs.select(F.col(key), F.col(text).alias("text"))
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key), F.col(text).alias("text"))
     anchors = materialize(_repeated_places(texts, _anchors, window_words, key), "anchors")
     near = texts.join(anchors, key)
     windows = materialize(_repeated_places(near, _windows, window_words, key), "windows")
@@ -145,6 +147,7 @@ def remove_repeats(docs: DataFrame, window_words: int = 35, key: str = "doc_id",
         for row, places in enumerate(batch.column("places")):
             if places.is_valid:
                 at = np.concatenate([np.frombuffer(p.as_buffer(), "<u4") for p in places.values]) + words.rows[row]
+                at = at[at + window_words <= words.rows[row + 1]]
                 np.add.at(covered, at, 1)
                 np.add.at(covered, at + window_words, -1)
         keep = np.cumsum(covered[:-1]) == 0
