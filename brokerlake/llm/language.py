@@ -111,14 +111,14 @@ def train(texts: list[str], languages: list[str], epochs: int = 5, seed: int = 7
 
 
 def train_on(
-    labelled: DataFrame, text: str = "text", language: str = "lang", sample_rows: int = 2_000, sample_characters: int = 2_000
+    labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", sample_rows: int = 2_000,
+    sample_characters: int = 2_000,
 ) -> LanguageModel:
-    """Train on at most ``sample_rows`` rows of ``labelled`` picked by hash, ``sample_characters`` of each."""
-    rows = (
-        labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-        .select(F.substring(text, 1, sample_characters).alias("text"), F.col(language).alias("lang"))
-        .orderBy(F.xxhash64("text"), "lang").limit(sample_rows).collect()
-    )
+    """Train on at most ``sample_rows`` rows of ``labelled`` picked by the hash of their key, ``sample_characters`` of each."""
+    usable = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
+    chosen = usable.select(key).orderBy(F.xxhash64(key), key).limit(sample_rows)
+    part = F.substring(text, 1, sample_characters).alias("text")
+    rows = usable.join(F.broadcast(chosen), key, "left_semi").orderBy(key).select(part, F.col(language).alias("lang")).collect()
     rows = [r for r in rows if LETTER.search(r.text)]
     return train([r.text for r in rows], [r.lang for r in rows])
 

@@ -15,6 +15,7 @@ more than one entry for each batch.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -53,7 +54,7 @@ def _windows(batch: pa.RecordBatch, window_words: int) -> Places:
     words, (period, _) = find_words(batch.column("text")), cover(window_words)
     near = np.zeros(len(words.starts) + 1, np.int32)
     for row, places in enumerate(batch.column("places")):
-        at = np.concatenate([np.frombuffer(p.as_buffer(), "<u4") for p in places.values]).astype(np.int64)
+        at = np.frombuffer(places.as_buffer(), "<u4").astype(np.int64)
         start, count = words.rows[row], words.rows[row + 1] - words.rows[row]
         at = at[at < count]
         np.add.at(near, start + np.maximum(at - period + 1, 0), 1)
@@ -64,7 +65,7 @@ def _windows(batch: pa.RecordBatch, window_words: int) -> Places:
     return hash_runs(words.hashes, first, first + window_words), row, first - words.rows[row]
 
 
-def _list_places(keys: pa.Array, places: np.ndarray, key: str) -> pa.RecordBatch:
+def _list_places(keys: pa.Array, places: np.ndarray, key: str) -> pa.Table:
     """One row for each distinct key, with its places packed as unsigned 32-bit integers."""
     keys = keys.dictionary_encode()
     codes = keys.indices.to_numpy()
@@ -73,14 +74,22 @@ def _list_places(keys: pa.Array, places: np.ndarray, key: str) -> pa.RecordBatch
     packed = pa.Array.from_buffers(
         pa.binary(), len(edges) - 1, [None, pa.py_buffer(4 * edges), pa.py_buffer(places[order].astype("<u4"))]
     )
-    return pa.RecordBatch.from_arrays([keys.dictionary.take(pa.array(codes[order][edges[:-1]])), packed], names=[key, "places"])
+    return pa.table({key: keys.dictionary.take(pa.array(codes[order][edges[:-1]])), "places": packed})
+
+
+def _flat(table: pa.Table, name: str) -> pa.Array:
+    """All elements of a list column."""
+    return pa.concat_arrays([chunk.flatten() for chunk in table[name].chunks])
 
 
 def _repeated_places(
-    texts: DataFrame, find: Callable[[pa.RecordBatch, int], Places], window_words: int, key: str
+    texts: DataFrame, find: Callable[[pa.RecordBatch, int], Places], window_words: int, key: str, hash_bytes: int = 8
 ) -> DataFrame:
-    """``key`` and ``places`` (list of packed word positions) where a hash that ``find`` gives occurs elsewhere too."""
-    buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """``key`` and ``places`` (packed word positions) where a hash that ``find`` gives occurs elsewhere too.
+
+    With fewer ``hash_bytes`` less is exchanged, but different words may rarely count as equal.
+    """
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = texts.schema[key].dataType.simpleString()
 
     def send(batch: pa.RecordBatch) -> pa.RecordBatch | None:
@@ -93,6 +102,7 @@ def _repeated_places(
         bucket = (hashes[first] % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket * len(hashes) + first)
         edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
+        short = (hashes >> np.uint64(64 - 8 * hash_bytes)).astype(f"<u{hash_bytes}")  # the bucket tells the low bits
         parts = [first[order[a:b]] for a, b in zip(edges, edges[1:])] + [certain]
         numbers = [int(bucket[order[a]]) for a in edges[:-1]] + [int(hashes[0] % np.uint64(buckets))]
         offsets = np.append(0, np.cumsum([len(p) for p in parts])).astype(np.int32)
@@ -100,7 +110,7 @@ def _repeated_places(
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(numbers, pa.int32()),
-                pa.array([hashes[p].tobytes() for p in parts[:-1]] + [b""], pa.binary()),
+                pa.array([short[p].tobytes() for p in parts[:-1]] + [b""], pa.binary()),
                 pa.array([place[p].astype("<u4").tobytes() for p in parts], pa.binary()),
                 pa.ListArray.from_arrays(offsets, keys),
             ],
@@ -110,7 +120,7 @@ def _repeated_places(
     def compare(bucket: pa.Table) -> pa.Table:
         asked = [bool(h) for h in bucket["hashes"].to_pylist()]
         repeated = [np.ones(0, bool)]
-        hashes = np.frombuffer(b"".join(bucket["hashes"].to_pylist()), np.uint64)
+        hashes = np.frombuffer(b"".join(bucket["hashes"].to_pylist()), f"<u{hash_bytes}")
         _, which, count = np.unique(hashes, return_inverse=True, return_counts=True)
         again, at = count[which] > 1, 0
         sizes = [len(p) // 4 for p in bucket["places"].to_pylist()]
@@ -119,12 +129,23 @@ def _repeated_places(
             at += size * question
         chosen = np.flatnonzero(np.concatenate(repeated))
         places = np.frombuffer(b"".join(bucket["places"].to_pylist()), "<u4")[chosen]
-        keys = pa.concat_arrays([chunk.flatten() for chunk in bucket["keys"].chunks]).take(pa.array(chosen))
-        return pa.Table.from_batches([_list_places(keys, places, key)])
+        keys = _flat(bucket, "keys").take(pa.array(chosen))
+        # Answers travel packed too: one row for each group of keys, not for each text.
+        found = _list_places(keys, places, key)
+        group = np.array([zlib.crc32(str(k).encode()) % buckets for k in found[key].to_pylist()], np.int64)
+        order = np.argsort(group, kind="stable")
+        edges = np.flatnonzero(np.append(np.diff(group[order], prepend=-1) != 0, True)).astype(np.int32)
+        found, edges = found.take(pa.array(order)).combine_chunks(), pa.array(edges)
+        lists = [pa.ListArray.from_arrays(edges, pa.concat_arrays(found[name].chunks) if len(found) else pa.array([], found[name].type)) for name in (key, "places")]
+        return pa.table([pa.array(group[order][edges.to_numpy()[:-1]]), *lists], names=["group", "keys", "places"])
+
+    def collect(group: pa.Table) -> pa.Table:
+        keys, places = _flat(group, "keys"), _flat(group, "places").to_pylist()
+        return _list_places(keys.take(pa.array(np.repeat(np.arange(len(keys)), [len(p) // 4 for p in places]))), np.frombuffer(b"".join(places), "<u4"), key)
 
     sent = map_batches(texts, send, f"bucket int, hashes binary, places binary, keys array<{kind}>")
-    found = sent.groupBy("bucket").applyInArrow(compare, f"`{key}` {kind}, places binary")
-    return found.groupBy(key).agg(F.collect_list("places").alias("places"))
+    answers = sent.groupBy("bucket").applyInArrow(compare, f"group long, keys array<{kind}>, places array<binary>")
+    return answers.groupBy("group").applyInArrow(collect, f"`{key}` {kind}, places binary")
 
 
 def remove_repeats(docs: DataFrame, window_words: int = 35, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -137,7 +158,7 @@ def remove_repeats(docs: DataFrame, window_words: int = 35, key: str = "doc_id",
     than a window keep all their words.
     """
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key), F.col(text).alias("text"))
-    anchors = materialize(_repeated_places(texts, _anchors, window_words, key), "anchors")
+    anchors = materialize(_repeated_places(texts, _anchors, window_words, key, hash_bytes=4), "anchors")
     near = texts.join(anchors, key)
     windows = materialize(_repeated_places(near, _windows, window_words, key), "windows")
 
@@ -146,7 +167,7 @@ def remove_repeats(docs: DataFrame, window_words: int = 35, key: str = "doc_id",
         covered = np.zeros(len(words.starts) + 1, np.int32)
         for row, places in enumerate(batch.column("places")):
             if places.is_valid:
-                at = np.concatenate([np.frombuffer(p.as_buffer(), "<u4") for p in places.values]) + words.rows[row]
+                at = np.frombuffer(places.as_buffer(), "<u4") + words.rows[row]
                 at = at[at + window_words <= words.rows[row + 1]]
                 np.add.at(covered, at, 1)
                 np.add.at(covered, at + window_words, -1)

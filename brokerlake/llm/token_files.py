@@ -61,10 +61,8 @@ def write_token_files(
     """
     kind = "<u2" if max(load_tokenizer(tokenizer).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    sample = (
-        rows.select(F.xxhash64("key").alias("order"), F.substring("text", 1, sample_characters).alias("text"))
-        .orderBy("order").limit(sample_documents).collect()
-    )
+    chosen = rows.select("key").orderBy(F.xxhash64("key"), "key").limit(sample_documents)
+    sample = rows.join(F.broadcast(chosen), "key", "left_semi").select(F.substring("text", 1, sample_characters).alias("text")).collect()
     dictionary = train_dictionary([_serialize(r.text, tokenizer, end_id, kind) for r in sample])
     filesystem, path = pa.fs.FileSystem.from_uri(folder)
     filesystem.create_dir(path, recursive=True)
