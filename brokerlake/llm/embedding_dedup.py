@@ -138,7 +138,8 @@ def near_duplicate_vectors(
     classes = materialize(units.groupBy("unit").agg(F.min("id").alias("class"), F.count("*").alias("copies")), "vector-classes")
     total = classes.count()
     sample = classes.orderBy(F.xxhash64("class")).limit(sample_rows).select("unit").toPandas()["unit"]
-    forest = fit_forest(np.array([np.frombuffer(u) for u in sample]).reshape(len(sample), -1), total, min_cosine, trees, leaf_size)
+    fitted_on = np.stack([np.frombuffer(u) for u in sample]) if len(sample) else np.empty((0, 1))
+    forest = fit_forest(fitted_on, total, min_cosine, trees, leaf_size)
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
 
     def route(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -61,7 +61,8 @@ def text_measures(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         .withColumn("n_repeat_words", F.expr(COVERED))
     )
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return measured.select(key, *(F.col(n).cast("long").alias(n) for n in names))
+    # Written, because a filter on the counts would otherwise repeat their nested expressions many times over.
+    return materialize(measured.select(key, *(F.col(n).cast("long").alias(n) for n in names)), "text-measures")
 
 
 def _ngram_buckets(docs: DataFrame, text: str, buckets: int, *columns: str) -> DataFrame:
@@ -87,8 +88,10 @@ def importance(
     )
     counts = materialize(counts, "ngram-counts")
     totals = counts.agg(F.sum("all"), F.sum("target")).first()
-    everything, target = (float(t or 0) + buckets for t in totals)
-    ratio = F.log((F.col("target") + 1) / target) - F.log((F.col("all") + 1) / everything)
+    everything, target = (float(t or 1) for t in totals)
+    # A tenth of the target's mass follows the corpus, so n-grams that no trusted text has keep a small share.
+    expected = F.col("all") * (target / everything)
+    ratio = F.log((F.col("target") + 0.1 * expected) / (1.1 * expected))
     weights = F.broadcast(counts.select("bucket", ratio.alias("weight")))  # one row for each bucket
     return _ngram_buckets(docs, text, buckets, key).join(weights, "bucket").groupBy(key).agg(F.avg("weight").alias("importance"))
 

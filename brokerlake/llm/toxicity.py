@@ -129,7 +129,7 @@ def train(texts: list[str], toxic: list[int], languages: list[str | None], epoch
     model = ToxicityModel(parameters)
     adam = Adam({k: v for k, v in parameters.items() if k != "words"}, rate=0.02)
     weight = np.where(labels == 1, len(labels) / 2 / positive, len(labels) / 2 / negative)
-    for _ in range(epochs):
+    for _ in range(epochs if texts else 0):
         for batch in np.array_split(random.permutation(len(texts)), max(1, len(texts) // 128)):
             words = np.concatenate([np.arange(rows[i], rows[i + 1]) for i in batch])
             part = (buckets[words], np.append(0, np.cumsum(np.diff(rows)[batch])))
