@@ -1,9 +1,10 @@
 """Money arithmetic that does not depend on partitioning.
 
 Summing doubles gives results that change in the last bits with the order of
-the rows, which in Spark depends on partitioning. Amounts are summed as
-``decimal(24,6)`` instead: exact, so every run and every cluster size gives
-the same double at the end.
+the rows, which in Spark depends on partitioning. Amounts that ``decimal(24,6)``
+holds exactly are summed as such, so every run and every cluster size gives the
+same double at the end. Others, from 10^18 on or with more than six decimals,
+are summed as doubles beside them, so no readable amount is left out.
 """
 
 from __future__ import annotations
@@ -17,7 +18,11 @@ MONEY_DECIMAL = "decimal(24,6)"
 def exact_sum(c: Column | str) -> Column:
     """Sum of a money column, nulls skipped, null when nothing remains."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.try_cast(MONEY_DECIMAL)).cast("double")
+    c = c.cast("double")
+    exact = c.try_cast(MONEY_DECIMAL)
+    fits = F.coalesce(exact.cast("double") == c, F.lit(False))
+    total, rest = F.sum(F.when(fits, exact)).cast("double"), F.sum(F.when(~fits, c))
+    return F.coalesce(total + rest, total, rest)
 
 
 def negate(c: Column) -> Column:

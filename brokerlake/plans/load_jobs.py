@@ -96,6 +96,10 @@ def core_tables_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
         "quarantine_trades": cleaning.fact_quarantine(staged["raw_trades"], cleaning.TRADE_RULES),
     }
     entries += [(name, "replace", store.stage(name, df, run_id)) for name, df in quarantine.items()]
+    # The new tables hold no landed rows, so the next incremental load has to read every landed file again.
+    landed = read_table(spark, data_dir, "landed_files").select("file_id", "landed_at")
+    none_loaded = spark.createDataFrame([], landed.schema)
+    entries.append(("loaded_files", "replace", store.stage("loaded_files", none_loaded, run_id)))
     store.commit(run_id, entries)
     return _counts(store, {"users": "users", "deposits": "deposits", "trades": "trades"})
 
@@ -113,9 +117,7 @@ def upsert_users(spark: SparkSession, data_dir: str, output_dir: str | None = No
     The merged table is written as a new snapshot and then made current.
     """
     store = _store(spark, output_dir, "users_merge", data_dir)
-    stored = read_stored(store, "users")
-    if stored is None:
-        stored = cleaning.latest_users(cleaning.clean_users(read_table(spark, data_dir, "user_export")))
+    stored = cleaning.latest_users(cleaning.clean_users(read_table(spark, data_dir, "user_export")))
     merged = loading.upsert_users(stored, _incoming_users(read_table(spark, data_dir, "landed_files")))
     store.replace("users", merged)
     return read_stored(store, "users")

@@ -106,7 +106,9 @@ class TableStore:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(os.path.join(self.root, COMMITS))
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # anything else must not pass for an empty store
+                raise
             return None
 
     def folders(self, name: str) -> list[str]:

@@ -30,8 +30,8 @@ from brokerlake.functions.parsing import NULL_TOKENS
 
 # One CSV record with its line ending: quoted fields may hold anything, '""' included.
 RECORD_PATTERN = r'(?:"(?:[^"]|"")*+"|[^"\r\n]++)*+(?:\r\n|\n|\r|$)'
-# One field of a record (group 1), preceded by the start of the record or a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*+"|[^,]*+)'
+# One field of a record (group 1), preceded by a comma; the first field gets one too, so no match is empty.
+FIELD_PATTERN = r',("(?:[^"]|"")*+"|[^,]*+)'
 
 
 def _unquote(field: Column) -> Column:
@@ -42,7 +42,7 @@ def _unquote(field: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The unquoted fields of one record (line ending removed)."""
-    text = F.regexp_replace(record, r"(\r\n|\n|\r)$", "")
+    text = F.concat(F.lit(","), F.regexp_replace(record, r"(\r\n|\n|\r)$", ""))
     return F.transform(F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1), _unquote)
 
 

@@ -128,7 +128,9 @@ def stream_hourly_house_pnl(spark: SparkSession, data_dir: str, output_dir: str
     store = _root(spark, output_dir, "stream_hourly_pnl")
     lines = read_stream(spark, data_dir, "trade_export").dropDuplicates(["unique_id"])
     typed = cleaning.type_fact_rows(lines, cleaning.TRADE_RULES).where(F.col("position_created").isNotNull())
-    hourly = typed.groupBy(F.date_trunc("hour", F.col("position_created")).alias("hour_start")).agg(
+    # Times carry no zone, so the hour is cut without one; date_trunc would go through the session's zone.
+    past_hour = F.make_dt_interval(F.lit(0), F.lit(0), F.minute("position_created"), F.expr("extract(SECOND FROM position_created)"))
+    hourly = typed.groupBy((F.col("position_created") - past_hour).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("positions"),
         F.sum(F.col("gross_pnl").try_cast(MONEY_DECIMAL)).alias("gross"),
     )
