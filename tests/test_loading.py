@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from brokerlake.sources.exports import read_table
 from brokerlake.operators import loading
 from brokerlake.plans import load_jobs
 from brokerlake.schemas import USER_COLUMNS, struct_type
@@ -33,7 +34,10 @@ def test_incremental_load_is_exactly_once(spark, sf001, scratch_dir):
     appended = [spark.read.parquet(f) for f in store.folders("trades")[1:2]]
     users = store.read("users")
     assert appended and appended[0].join(users.select("user_id"), "user_id", "left_anti").count() == 0
-    assert len(store.folders("loaded_files")) == 2
+    # The record of the refresh, which is empty, and one of each load; together they name every file once.
+    assert len(store.folders("loaded_files")) == 3
+    recorded = sorted(r.file_id for r in store.read("loaded_files").select("file_id").collect())
+    assert recorded == sorted(r.file_id for r in read_table(spark, sf001, "landed_files").select("file_id").collect())
 
 
 def _user(user_id, **values):
