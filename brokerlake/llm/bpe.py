@@ -32,6 +32,8 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 SEGMENT_CHARS = 1 << 20
 SHORT_WORD = 64
+ID_BITS = 32
+ID_MASK = (1 << ID_BITS) - 1
 CACHED_WORDS = 400_000
 CACHED_PAIRS = 2_000_000
 
@@ -100,11 +102,13 @@ class ByteLevelBPE:
         self.tokens = [b""] * (max([*vocabulary.values(), *self.special.values()]) + 1)
         for token, i in [*vocabulary.items(), *((t.encode(), i) for t, i in self.special.items())]:
             self.tokens[i] = token
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        self.merges: dict[tuple[int, int], int] = {}  # rank in the high bits, merged id in the low ones
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = (bytes(byte_of[c] for c in part) for part in (merge if isinstance(merge, list) else merge.split(" ")))
-            self.merges[vocabulary[left], vocabulary[right]] = (rank, vocabulary[left + right])
-        self.longest = max(map(len, vocabulary))
+            self.merges[vocabulary[left], vocabulary[right]] = rank << ID_BITS | vocabulary[left + right]
+        self.longest: dict[bytes, int] = {}  # by the first three bytes
+        for token in vocabulary:
+            self.longest[token[:3]] = max(len(token), self.longest.get(token[:3], 0))
         self.byte_ids = [vocabulary[bytes([b])] for b in range(256)]
         self._pairs: dict[int, bool] = {}
         self._words: dict[str, bytes] = {}
@@ -114,43 +118,44 @@ class ByteLevelBPE:
         ids: list[int] = [self.byte_ids[b] for b in word]
         if len(ids) > SHORT_WORD:
             return self._merge_long(ids)
-        find, none = self.merges.get, (len(self.merges), 0)
-        while len(ids) > 1:
-            ranks = [find(pair, none) for pair in zip(ids, ids[1:])]
-            best = min(ranks)
-            if best is none:
-                break
+        find, none = self.merges.get, len(self.merges) << ID_BITS
+        ranks = [find(pair, none) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) < none:
             at = ranks.index(best)
-            ids[at : at + 2] = [best[1]]
+            merged = ids[at] = best & ID_MASK
+            del ids[at + 1], ranks[at]
+            if at:
+                ranks[at - 1] = find((ids[at - 1], merged), none)
+            if at < len(ranks):
+                ranks[at] = find((merged, ids[at + 1]), none)
         return ids
 
     def _merge_long(self, ids: list[int]) -> list[int]:
         """The same with a heap of mergeable pairs, for words of any length."""
         before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
         merges = self.merges
-        queue = [(*found, i) for i, pair in enumerate(zip(ids, ids[1:])) if (found := merges.get(pair))]
-        queue = [(rank, i, merged) for rank, merged, i in queue]
+        queue = [(found, i) for i, pair in enumerate(zip(ids, ids[1:])) if (found := merges.get(pair)) is not None]
         heapq.heapify(queue)
         while queue:
-            rank, i, merged = heapq.heappop(queue)
-            j = after[i]
-            if ids[i] < 0 or j >= len(ids) or merges.get((ids[i], ids[j])) != (rank, merged):
+            best, i = heapq.heappop(queue)
+            j, merged = after[i], best & ID_MASK
+            if ids[i] < 0 or j >= len(ids) or merges.get((ids[i], ids[j])) != best:
                 continue
             ids[i], ids[j] = merged, -1
             after[i] = after[j]
             if after[i] < len(ids):
                 before[after[i]] = i
-                if found := merges.get((merged, ids[after[i]])):
-                    heapq.heappush(queue, (found[0], i, found[1]))
-            if before[i] >= 0 and (found := merges.get((ids[before[i]], merged))):
-                heapq.heappush(queue, (found[0], before[i], found[1]))
+                if (found := merges.get((merged, ids[after[i]]))) is not None:
+                    heapq.heappush(queue, (found, i))
+            if before[i] >= 0 and (found := merges.get((ids[before[i]], merged))) is not None:
+                heapq.heappush(queue, (found, before[i]))
         return [i for i in ids if i >= 0]
 
     def propose(self, word: bytes) -> list[int]:
         """Greedy longest match from the left."""
-        out, start, size, ids = [], 0, len(word), self.ids
+        out, start, size, ids, longest = [], 0, len(word), self.ids, self.longest
         while start < size:
-            end = min(size, start + self.longest)
+            end = min(size, start + longest.get(word[start : start + 3], 2))
             while (token := ids.get(word[start:end])) is None:
                 end -= 1
             out.append(token)
