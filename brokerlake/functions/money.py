@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 MONEY_DECIMAL = "decimal(24,6)"
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Sum of a money column, nulls skipped, null when nothing remains."""
+def exact_parts(c: Column | str) -> tuple[Column, Column]:
+    """A money column as a decimal where that holds it exactly, and as a double where not; the other one is null."""
     c = F.col(c) if isinstance(c, str) else c
     c = c.cast("double")
     exact = c.try_cast(MONEY_DECIMAL)
     fits = F.coalesce(exact.cast("double") == c, F.lit(False))
-    total, rest = F.sum(F.when(fits, exact)).cast("double"), F.sum(F.when(~fits, c))
+    return F.when(fits, exact), F.when(~fits, c)
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Sum of a money column, nulls skipped, null when nothing remains."""
+    exact, other = exact_parts(c)
+    total, rest = F.sum(exact).cast("double"), F.sum(other)
     return F.coalesce(total + rest, total, rest)
 
 

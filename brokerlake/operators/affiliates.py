@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerlake.functions.calendar import offset_month
-from brokerlake.functions.money import MONEY_DECIMAL, exact_sum
+from brokerlake.functions.money import exact_sum, negate
 from brokerlake.functions.parsing import GROUPED_NUMBER
-from brokerlake.operators.cashflow import is_type
+from brokerlake.operators.cashflow import is_type, net_cash
 from brokerlake.schemas import DIRECTORY_COLUMNS, ROI_COLUMNS
 from brokerlake.sources.json_pages import page_records
 
@@ -113,10 +113,9 @@ def roi_preview(roi: DataFrame, n: int = 10) -> DataFrame:
 
 
 def roi_per_affiliate_month(roi: DataFrame) -> DataFrame:
-    """ROI rows with exact repeats removed, then summed per (month, affiliate)."""
+    """ROI rows with exact repeats removed, then summed per (month, affiliate); rows without an affiliate stay."""
     return (
         roi.dropDuplicates()
-        .where(F.col("month").isNotNull() & F.col("affiliate").isNotNull())
         .groupBy("month", "affiliate")
         .agg(
             F.sum("ftd").alias("ftd"),
@@ -161,14 +160,13 @@ def affiliate_month_rollup(
     the users table (for each account's affiliate) sees at most one row per
     account and month, whatever the activity of a single account.
     """
-    zero = F.lit(0).cast(MONEY_DECIMAL)
     cash = (
         deposits.where(F.col("transaction_created").isNotNull())
         .groupBy("user_id", offset_month("transaction_created", offset_hours).alias("month"))
         .agg(
             F.count_if(is_type("deposit")).alias("deposit_count"),
-            F.sum(F.when(is_type("deposit"), F.col("transaction_amount").try_cast(MONEY_DECIMAL))).alias("deposit_sum"),
-            F.sum(F.when(is_type("withdrawal"), F.col("transaction_amount").try_cast(MONEY_DECIMAL))).alias("withdrawal_sum"),
+            exact_sum(F.when(is_type("deposit"), F.col("transaction_amount"))).alias("deposit_sum"),
+            net_cash().alias("in_out"),
         )
     )
     firsts = (
@@ -180,7 +178,7 @@ def affiliate_month_rollup(
     pnl = (
         trades.where(F.col("position_created").isNotNull())
         .groupBy("user_id", offset_month("position_created", offset_hours).alias("month"))
-        .agg(F.sum(F.col("gross_pnl").try_cast(MONEY_DECIMAL)).alias("gross"))
+        .agg(exact_sum("gross_pnl").alias("gross"))
     )
     registered = users.where(F.col("registered").isNotNull()).select(
         "user_id", offset_month("registered", offset_hours).alias("month"), F.lit(1).alias("registrations")
@@ -191,29 +189,20 @@ def affiliate_month_rollup(
         .unionByName(pnl, allowMissingColumns=True)
     )
     affiliates = users.where(F.col("aff").isNotNull()).select("user_id", F.col("aff").alias("affiliate"))
-    rolled = facts.join(affiliates, "user_id").groupBy("month", "affiliate").agg(
+    return facts.join(affiliates, "user_id").groupBy("month", "affiliate").agg(
         F.coalesce(F.sum("registrations"), F.lit(0)).cast("bigint").alias("registrations"),
         F.coalesce(F.sum("ftd"), F.lit(0)).cast("bigint").alias("ftd"),
         F.coalesce(F.sum("deposit_count"), F.lit(0)).cast("bigint").alias("deposit_count"),
-        F.coalesce(F.sum("deposit_sum"), zero).alias("_dep"),
-        F.coalesce(F.sum("withdrawal_sum"), zero).alias("_wd"),
-        F.coalesce(F.sum("gross"), zero).alias("_gross"),
-    )
-    return rolled.select(
-        "month",
-        "affiliate",
-        "registrations",
-        "ftd",
-        "deposit_count",
-        F.col("_dep").cast("double").alias("deposit_sum"),
-        (F.col("_dep") - F.col("_wd")).cast("double").alias("in_out"),
-        (F.lit(0.0) - F.col("_gross").cast("double")).alias("pnl"),
+        F.coalesce(exact_sum("deposit_sum"), F.lit(0.0)).alias("deposit_sum"),
+        F.coalesce(exact_sum("in_out"), F.lit(0.0)).alias("in_out"),
+        negate(F.coalesce(exact_sum("gross"), F.lit(0.0))).alias("pnl"),
     )
 
 
 def affiliate_reconciliation(roi: DataFrame, rollup: DataFrame) -> DataFrame:
     """Upstream ROI figures beside our own per (month, affiliate), with the gaps."""
-    reported = roi_per_affiliate_month(roi).select(
+    named = roi.where(F.col("month").isNotNull() & F.col("affiliate").isNotNull())
+    reported = roi_per_affiliate_month(named).select(
         "month",
         "affiliate",
         F.col("ftd").alias("reported_ftd"),

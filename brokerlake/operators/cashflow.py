@@ -57,6 +57,12 @@ def cash_measures() -> list[Column]:
     ]
 
 
+def net_cash() -> Column:
+    """Deposits minus withdrawals of a group of cash rows (0 when none), subtracted before rounding to a double."""
+    amount = F.col("transaction_amount")
+    return F.coalesce(exact_sum(F.when(is_type("deposit"), amount).when(is_type("withdrawal"), -amount)), F.lit(0.0))
+
+
 def cashflow_by_user(deposits: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Per account with a cash row in the period: deposit and withdrawal counts and totals."""
     return (
@@ -124,20 +130,19 @@ def monthly_cashflow(
         .groupBy(offset_month("transaction_created", offset_hours).alias("month"))
         .agg(
             *cash_measures(),
+            net_cash().alias("net"),
             F.count_distinct(F.when(is_type("deposit"), F.col("user_id"))).alias("depositors"),
         )
     )
     months = month_labels(spark, start, end)
     joined = months.join(per_month, "month", "left")
-    deposit_total = F.coalesce("deposit_total", F.lit(0.0))
-    withdrawal_total = F.coalesce("withdrawal_total", F.lit(0.0))
     return joined.select(
         "month",
         F.coalesce("deposit_count", F.lit(0)).cast("bigint").alias("deposit_count"),
-        deposit_total.alias("deposit_total"),
+        F.coalesce("deposit_total", F.lit(0.0)).alias("deposit_total"),
         F.coalesce("withdrawal_count", F.lit(0)).cast("bigint").alias("withdrawal_count"),
-        withdrawal_total.alias("withdrawal_total"),
-        (deposit_total - withdrawal_total).alias("net"),
+        F.coalesce("withdrawal_total", F.lit(0.0)).alias("withdrawal_total"),
+        F.coalesce("net", F.lit(0.0)).alias("net"),
         F.coalesce("depositors", F.lit(0)).cast("bigint").alias("depositors"),
     )
 
@@ -167,22 +172,16 @@ def country_cashflow(deposits: DataFrame) -> DataFrame:
     withdrawal_total = F.coalesce(
         exact_sum(F.when(is_type("withdrawal"), F.col("transaction_amount"))), F.lit(0.0)
     )
-    per_country = (
+    return (
         deposits.where(kind.isin("deposit", "withdrawal"))
         .groupBy("country_name")
         .agg(
             deposit_total.alias("deposit_total"),
             withdrawal_total.alias("withdrawal_total"),
+            net_cash().alias("net"),
             F.count_distinct(F.when(is_type("deposit"), F.col("user_id"))).alias("depositors"),
         )
     )
-    return per_country.select(
-        "country_name",
-        "deposit_total",
-        "withdrawal_total",
-        (F.col("deposit_total") - F.col("withdrawal_total")).alias("net"),
-        "depositors",
-    )
 
 
 def first_deposits(deposits: DataFrame) -> DataFrame:
@@ -217,9 +216,7 @@ def first_deposits_by_month(deposits: DataFrame, offset_hours: int = 3) -> DataF
 
 def net_deposits(deposits: DataFrame) -> DataFrame:
     """Per account with cash rows: lifetime deposits minus withdrawals (0 when none)."""
-    dep = F.coalesce(exact_sum(F.when(is_type("deposit"), F.col("transaction_amount"))), F.lit(0.0))
-    wd = F.coalesce(exact_sum(F.when(is_type("withdrawal"), F.col("transaction_amount"))), F.lit(0.0))
-    return deposits.groupBy("user_id").agg((dep - wd).alias("net_deposit"))
+    return deposits.groupBy("user_id").agg(net_cash().alias("net_deposit"))
 
 
 def user_balance_reconciliation(users: DataFrame, deposits: DataFrame) -> DataFrame:
@@ -254,8 +251,8 @@ def cohort_deposit_retention(users: DataFrame, deposits: DataFrame) -> DataFrame
 
     Offsets run from 0 (the cohort month) to the last month holding any
     deposit row, zero-depositor months included. Deposits made before the
-    account registered do not count. Deposit rows are reduced to distinct
-    (account, month) pairs before joining the one-row-per-account users.
+    account registered do not count. Deposit rows are reduced to the latest of
+    each account and month before joining the one-row-per-account users.
     """
     cohorts = users.where(F.col("registered").isNotNull()).select(
         "user_id", "registered", F.trunc(F.col("registered"), "month").alias("cohort_start")
@@ -277,7 +274,8 @@ def cohort_deposit_retention(users: DataFrame, deposits: DataFrame) -> DataFrame
         ),
     )
     active = (
-        deposit_rows.select("user_id", "transaction_created")
+        deposit_rows.groupBy("user_id", F.trunc("transaction_created", "month").alias("month"))
+        .agg(F.max("transaction_created").alias("transaction_created"))
         .join(cohorts, "user_id")
         .where(F.col("transaction_created") >= F.col("registered"))
         .select(

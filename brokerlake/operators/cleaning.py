@@ -140,9 +140,18 @@ def _without_tokens_with(raw: DataFrame, names, carry) -> DataFrame:
     )
 
 
-def _clean_facts(raw: DataFrame, rules: ColumnRules, dedup_key: list[str] | None) -> DataFrame:
-    """Deduplicate whole lines (see ``dedup_rows``), then type them after the shuffle."""
-    return type_fact_rows(dedup_rows(raw, dedup_key), rules)
+def _clean_facts(raw: DataFrame, rules: ColumnRules, dedup_key: list[str] | None, within: Column | None) -> DataFrame:
+    """Deduplicate whole lines (see ``dedup_rows``), then type them after the shuffle.
+
+    ``within`` keeps only the clean rows that meet it. With a key, lines are
+    typed and filtered before the shuffle, which then holds only those rows.
+    """
+    if within is None:
+        return type_fact_rows(dedup_rows(raw, dedup_key), rules)
+    if not dedup_key:
+        return type_fact_rows(dedup_rows(raw), rules).where(within)
+    kept = type_fact_rows(raw, rules, carry=tuple(dedup_key)).where(within)
+    return kept.dropDuplicates(dedup_key).drop(*dedup_key)
 
 
 def fact_quarantine(raw: DataFrame, rules: ColumnRules) -> DataFrame:
@@ -170,22 +179,22 @@ def _parse_one(name: str, rules: ColumnRules, text: str) -> Column:
     return parse_utc_timestamp(text)
 
 
-def clean_deposits(raw: DataFrame, dedup_key: list[str] | None = None) -> DataFrame:
+def clean_deposits(raw: DataFrame, dedup_key: list[str] | None = None, within: Column | None = None) -> DataFrame:
     """Typed, deduplicated cash transactions from the raw cash export.
 
     Whole-row repeats are kept once, then ``unique_id`` is dropped, so lines
     that differed only in ``unique_id`` stay as repeated rows.
     """
-    return _clean_facts(raw, DEPOSIT_RULES, dedup_key)
+    return _clean_facts(raw, DEPOSIT_RULES, dedup_key, within)
 
 
 def deposit_quarantine(raw: DataFrame, dedup_key: list[str] | None = None) -> DataFrame:
     return fact_quarantine(dedup_rows(raw, dedup_key), DEPOSIT_RULES)
 
 
-def clean_trades(raw: DataFrame, dedup_key: list[str] | None = None) -> DataFrame:
+def clean_trades(raw: DataFrame, dedup_key: list[str] | None = None, within: Column | None = None) -> DataFrame:
     """Typed, deduplicated trading positions from the raw trade export."""
-    return _clean_facts(raw, TRADE_RULES, dedup_key)
+    return _clean_facts(raw, TRADE_RULES, dedup_key, within)
 
 
 def trade_quarantine(raw: DataFrame, dedup_key: list[str] | None = None) -> DataFrame:

@@ -4,8 +4,8 @@ Every filter is optional: whole-UTC-day ranges on the date columns and lists
 of allowed values on the others. An unset filter adds no predicate; a null
 value fails any set filter on its column. Date ranges are written as
 ``column >= day 00:00 AND column < (end + 1 day) 00:00`` on the bare column,
-the form Spark pushes into Parquet scans and partition pruning of stored
-tables.
+the form Spark pushes into the scans of typed, stored tables. Over the text
+exports they run right after typing, before lines are deduplicated.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from brokerlake.functions.calendar import as_date, ts_literal
@@ -40,14 +40,13 @@ def whole_days(column: str, start, end) -> Column:
     return (F.col(column) >= ts_literal(lo)) & (F.col(column) < ts_literal(hi))
 
 
-def filter_report(
-    df: DataFrame,
+def report_condition(
     allowed_dates: tuple[str, ...],
     allowed_values: tuple[str, ...],
     date_ranges: dict[str, tuple] | None = None,
     values: dict[str, list] | None = None,
-) -> DataFrame:
-    """Rows passing every set filter; repeats stay."""
+) -> Column | None:
+    """The condition that every set filter holds; None if no filter is set."""
     predicates = []
     for column, (start, end) in (date_ranges or {}).items():
         if column not in allowed_dates:
@@ -57,6 +56,4 @@ def filter_report(
         if column not in allowed_values:
             raise ValueError(f"no value filter on {column}")
         predicates.append(F.col(column).isin(list(allowed)))
-    if not predicates:
-        return df
-    return df.where(reduce(lambda a, b: a & b, predicates))
+    return reduce(lambda a, b: a & b, predicates) if predicates else None

@@ -55,7 +55,7 @@ def users_without_deposits(users: DataFrame, deposits: DataFrame, as_of=DEFAULT_
     """Accounts with no deposit row up to ``as_of``; withdrawals and other types do not matter."""
     depositors = deposits.where(
         is_type("deposit") & (F.col("transaction_created") <= ts_literal(as_datetime(as_of)))
-    ).select("user_id")
+    ).select("user_id").distinct()
     return users.join(depositors, "user_id", "left_anti").select("user_id", "registered")
 
 

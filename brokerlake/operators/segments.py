@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brokerlake.functions.calendar import as_date, as_datetime, date_literal, ts_literal
-from brokerlake.functions.money import MONEY_DECIMAL
+from brokerlake.functions.money import MONEY_DECIMAL, exact_parts
 from brokerlake.operators.cashflow import DEFAULT_AS_OF, deposit_count_by_user, is_type
 from brokerlake.operators.trading import trade_activity_by_user
 
@@ -198,11 +198,12 @@ def segment_history(
         F.lit(0).alias("pnl_n"), F.lit(False).alias("known"), null_ts.alias("registered"),
         F.lit(None).cast("double").alias("training_balance"),
     )
+    exact_pnl, other_pnl = exact_parts("net_pnl_real")
     trade_rows = trades.where(F.col("position_created").isNotNull()).select(
         "user_id",
         clip(_effective_day(F.col("position_created"))).alias("day"),
         F.lit(0).alias("dep"), F.lit(1).alias("trades"), F.col("position_created").alias("last"),
-        F.col("net_pnl_real").try_cast(MONEY_DECIMAL).alias("pnl"),
+        exact_pnl.alias("pnl"), other_pnl.alias("other_pnl"),
         F.col("net_pnl_real").isNotNull().cast("int").alias("pnl_n"), F.lit(False).alias("known"),
         null_ts.alias("registered"), F.lit(None).cast("double").alias("training_balance"),
     )
@@ -213,12 +214,13 @@ def segment_history(
     )
     events = (
         baseline.unionByName(dep_rows.where(F.col("day") <= hi))
-        .unionByName(trade_rows.where(F.col("day") <= hi))
+        .unionByName(trade_rows.where(F.col("day") <= hi), allowMissingColumns=True)
         .groupBy("user_id", "day")
         .agg(
             F.sum("dep").alias("dep"),
             F.max("last").alias("last"),
             F.sum("pnl").alias("pnl"),
+            F.sum("other_pnl").alias("other_pnl"),
             F.sum("pnl_n").alias("pnl_n"),
             F.bool_or("known").alias("known"),
             F.max("registered").alias("registered"),
@@ -240,6 +242,7 @@ def segment_history(
             F.coalesce(F.sum("dep").over(running), F.lit(0)).alias("deposit_count"),
             F.max("last").over(running).alias("last_trade"),
             F.sum("pnl").over(running).alias("pnl_sum"),
+            F.sum("other_pnl").over(running).alias("other_sum"),
             F.sum("pnl_n").over(running).alias("pnl_n"),
         )
         .where(F.col("known"))
@@ -248,7 +251,7 @@ def segment_history(
 
     reg = F.col("registered")
     candidate_from = F.when(reg.isNull(), lo).otherwise(_effective_day(reg))
-    net = F.when(F.col("pnl_n") > 0, F.col("pnl_sum"))
+    net = F.when(F.col("pnl_n") > 0, F.coalesce(F.col("pnl_sum").cast("double"), F.lit(0.0)) + F.coalesce("other_sum", F.lit(0.0)))
 
     ranges = []
     for seg in SEGMENTS:

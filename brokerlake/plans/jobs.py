@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlake.operators import cashflow, filters, reports, segments, trading
-from brokerlake.operators.cashflow import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START
+from brokerlake.operators.cashflow import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START, in_period
 from brokerlake.plans.tables import CoreTables
 
 
@@ -61,15 +61,19 @@ def top_depositors(
 ) -> DataFrame:
     """Depositor report for a period: identity, cash counts and totals, house PnL."""
     t = CoreTables(spark, data_dir)
-    return reports.top_depositors(t.latest("aff", "registered", "email"), t.deposits, t.trades, start, end, descending, n)
+    deposits = t.deposits_within(in_period("transaction_created", start, end))
+    trades = t.trades_within(in_period("position_created", start, end))
+    return reports.top_depositors(t.latest("aff", "registered", "email"), deposits, trades, start, end, descending, n)
 
 
 def house_pnl_by_user(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return trading.house_pnl_by_user(CoreTables(spark, data_dir).trades, start, end)
+    trades = CoreTables(spark, data_dir).trades_within(in_period("position_created", start, end))
+    return trading.house_pnl_by_user(trades, start, end)
 
 
 def cashflow_by_user(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return cashflow.cashflow_by_user(CoreTables(spark, data_dir).deposits, start, end)
+    deposits = CoreTables(spark, data_dir).deposits_within(in_period("transaction_created", start, end))
+    return cashflow.cashflow_by_user(deposits, start, end)
 
 
 def trade_activity_by_user(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -98,7 +102,8 @@ def known_user_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deposit_windows(spark: SparkSession, data_dir: str, start="2024-08-01", end="2025-05-31", n=5) -> DataFrame:
-    return cashflow.deposit_windows(spark, CoreTables(spark, data_dir).deposits, start, end, n)
+    deposits = CoreTables(spark, data_dir).deposits_within(filters.whole_days("transaction_created", start, end))
+    return cashflow.deposit_windows(spark, deposits, start, end, n)
 
 
 def monthly_cashflow(spark: SparkSession, data_dir: str, start="2024-08-01", end="2025-05-31") -> DataFrame:
@@ -137,7 +142,8 @@ def asset_pnl_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_traders_by_volume(
     spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END, k=100
 ) -> DataFrame:
-    return trading.top_traders_by_volume(CoreTables(spark, data_dir).trades, start, end, k)
+    trades = CoreTables(spark, data_dir).trades_within(in_period("position_created", start, end))
+    return trading.top_traders_by_volume(trades, start, end, k)
 
 
 def position_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,17 +257,15 @@ def filter_deposits_report(
 ) -> DataFrame:
     """The deposits report; by default, transactions created 2025-03-26 through 2025-05-26."""
     ranges = {"transaction_created": DEFAULT_REPORT_DAYS} if date_ranges is None else date_ranges
-    return filters.filter_report(
-        CoreTables(spark, data_dir).deposits, filters.DEPOSIT_DATE_FILTERS, filters.DEPOSIT_VALUE_FILTERS, ranges, values
-    )
+    condition = filters.report_condition(filters.DEPOSIT_DATE_FILTERS, filters.DEPOSIT_VALUE_FILTERS, ranges, values)
+    return CoreTables(spark, data_dir).deposits_within(condition)
 
 
 def filter_trades_report(spark: SparkSession, data_dir: str, date_ranges=None, values=None) -> DataFrame:
     """The trading report; by default, positions opened 2025-03-26 through 2025-05-26."""
     ranges = {"position_created": DEFAULT_REPORT_DAYS} if date_ranges is None else date_ranges
-    return filters.filter_report(
-        CoreTables(spark, data_dir).trades, filters.TRADE_DATE_FILTERS, filters.TRADE_VALUE_FILTERS, ranges, values
-    )
+    condition = filters.report_condition(filters.TRADE_DATE_FILTERS, filters.TRADE_VALUE_FILTERS, ranges, values)
+    return CoreTables(spark, data_dir).trades_within(condition)
 
 
 def cohort_deposit_retention(spark: SparkSession, data_dir: str) -> DataFrame:

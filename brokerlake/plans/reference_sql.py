@@ -140,6 +140,7 @@ def _money(c: str) -> str:
 
 _DEP = "lower(transaction_type) = 'deposit'"
 _WD = "lower(transaction_type) = 'withdrawal'"
+_NET = f"coalesce({_money(f'CASE WHEN {_DEP} THEN transaction_amount WHEN {_WD} THEN -transaction_amount END')}, 0.0)"
 _CASH_MEASURES = (
     f"count(*) FILTER (WHERE {_DEP}) AS deposit_count, "
     f"{_money(f'CASE WHEN {_DEP} THEN transaction_amount ELSE 0 END')} AS deposit_total, "
@@ -249,10 +250,10 @@ USERS_REGISTERED_BETWEEN_SQL = _with(
     "ORDER BY registered DESC, user_id"
 )
 COUNTRY_CASHFLOW_SQL = _with(
-    f"""SELECT country_name, dt, wt, dt - wt AS net, depositors FROM (
+    f"""SELECT country_name, dt, wt, net, depositors FROM (
   SELECT country_name,
          coalesce({_money(f'CASE WHEN {_DEP} THEN transaction_amount END')}, 0.0) AS dt,
-         coalesce({_money(f'CASE WHEN {_WD} THEN transaction_amount END')}, 0.0) AS wt,
+         coalesce({_money(f'CASE WHEN {_WD} THEN transaction_amount END')}, 0.0) AS wt, {_NET} AS net,
          count(DISTINCT CASE WHEN {_DEP} THEN user_id END) AS depositors
   FROM clean_deposits WHERE lower(transaction_type) IN ('deposit', 'withdrawal') GROUP BY country_name)"""
 ).replace("SELECT country_name, dt, wt,", "SELECT country_name, dt AS deposit_total, wt AS withdrawal_total,")
@@ -281,10 +282,10 @@ GROUP BY 1"""
 MONTHLY_CASHFLOW_SQL = _with(
     f"""SELECT m.month, coalesce(deposit_count, 0) AS deposit_count, coalesce(deposit_total, 0.0) AS deposit_total,
        coalesce(withdrawal_count, 0) AS withdrawal_count, coalesce(withdrawal_total, 0.0) AS withdrawal_total,
-       coalesce(deposit_total, 0.0) - coalesce(withdrawal_total, 0.0) AS net, coalesce(depositors, 0) AS depositors
+       coalesce(net, 0.0) AS net, coalesce(depositors, 0) AS depositors
 FROM (SELECT strftime(d, '%Y-%m') AS month FROM range(DATE '2024-08-01', DATE '2025-06-01', INTERVAL 1 MONTH) t(d)) m
 LEFT JOIN (
-  SELECT strftime(transaction_created + INTERVAL 3 HOUR, '%Y-%m') AS month, {_CASH_MEASURES},
+  SELECT strftime(transaction_created + INTERVAL 3 HOUR, '%Y-%m') AS month, {_CASH_MEASURES}, {_NET} AS net,
          count(DISTINCT CASE WHEN {_DEP} THEN user_id END) AS depositors
   FROM clean_deposits
   WHERE transaction_created + INTERVAL 3 HOUR >= TIMESTAMP '2024-08-01'
@@ -313,9 +314,7 @@ ORDER BY volume DESC, user_id LIMIT 100"""
 NET_DEPOSIT_RANKING_SQL = _with(
     f"""SELECT user_id, net_deposit, rank() OVER (ORDER BY net_deposit DESC) AS rank,
        cume_dist() OVER (ORDER BY net_deposit) AS percentile
-FROM (SELECT u.user_id,
-             coalesce({_money(f'CASE WHEN {_DEP} THEN d.transaction_amount END')}, 0.0)
-             - coalesce({_money(f'CASE WHEN {_WD} THEN d.transaction_amount END')}, 0.0) AS net_deposit
+FROM (SELECT u.user_id, {_NET} AS net_deposit
       FROM latest_users u LEFT JOIN clean_deposits d ON u.user_id = d.user_id GROUP BY u.user_id)"""
 )
 USER_BALANCE_RECONCILIATION_SQL = _with(

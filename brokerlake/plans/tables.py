@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from brokerlake.operators import cleaning
 from brokerlake.sources.exports import EXPORT_ROW_KEYS, read_table
@@ -54,6 +54,14 @@ class CoreTables:
     def trades(self) -> DataFrame:
         return cleaning.clean_trades(self.raw("trade_export"), EXPORT_ROW_KEYS["trade_export"])
 
+    def deposits_within(self, condition: Column | None) -> DataFrame:
+        """The deposits that meet ``condition``, filtered before they are deduplicated."""
+        return cleaning.clean_deposits(self.raw("cash_export"), EXPORT_ROW_KEYS["cash_export"], condition)
+
+    def trades_within(self, condition: Column | None) -> DataFrame:
+        """The trades that meet ``condition``, filtered before they are deduplicated."""
+        return cleaning.clean_trades(self.raw("trade_export"), EXPORT_ROW_KEYS["trade_export"], condition)
+
     def deposit_quarantine(self) -> DataFrame:
         return cleaning.deposit_quarantine(self.raw("cash_export"), EXPORT_ROW_KEYS["cash_export"])
 

@@ -144,8 +144,9 @@ class TableStore:
         for folder in self.folders(name):
             try:
                 parts.append(self.spark.read.parquet(folder))
-            except AnalysisException:
-                continue
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a lost folder must not pass for an empty one
+                    raise
         if not parts:
             return self.spark.createDataFrame([], schema) if schema is not None else None
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
