@@ -18,17 +18,17 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ("", "NULL", "null", "None")
 
 # A plain decimal number: optional '-', digits, optional fraction.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A whole number, optionally written with a '.0' fraction (as '100007.0').
-INTEGER_TEXT = r"^(-?[0-9]+)(\.0)?$"
-DIGITS = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^(-?[0-9]+)(\.0)?\z"
+DIGITS = r"^-?[0-9]+\z"
 # A number with optional thousands commas, as the ROI report writes money.
-GROUPED_NUMBER = r"^-?[0-9]+(\.[0-9]*)?([eE][-+]?[0-9]+)?$"
+GROUPED_NUMBER = r"^-?[0-9]+(\.[0-9]*)?([eE][-+]?[0-9]+)?\z"
 
 # 'YYYY-MM-DD HH:MM:SS' with space or 'T', optional fraction, optional 'Z' or +-HH:MM.
-UTC_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+UTC_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 # The same without a zone: read as written.
-NAIVE_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+NAIVE_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def _sql_string(text: str) -> str:

@@ -15,7 +15,7 @@ from brokerlake.functions.calendar import offset_month
 from brokerlake.operators.cashflow import is_type
 
 # Relative standard deviation of the distinct-count sketch (about 1%).
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.004
 # Accuracy of the quantile sketch: rank error at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 

@@ -171,11 +171,18 @@ def overlapping(files: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return files.where((F.col("window_start") <= date_literal(end)) & (F.col("window_end") >= date_literal(start)))
 
 
-def typed_landed_facts(rows: DataFrame, report: str) -> DataFrame:
-    """Landed fact rows, deduplicated over their data columns, typed as the clean tables."""
-    data = REPORT_COLUMNS[report]
+def typed_landed_facts(rows: DataFrame, report: str, row_key: str | None = None) -> DataFrame:
+    """Landed fact rows, deduplicated over their data columns, typed as the clean tables.
+
+    ``row_key`` names a column to add: a hash of the data columns as text, by
+    which later loads tell rows that they hold already.
+    """
+    data, rules = REPORT_COLUMNS[report], DEPOSIT_RULES if report == "deposits" else TRADE_RULES
     deduped = rows.select(*data).dropDuplicates(data)
-    return type_fact_rows(deduped, DEPOSIT_RULES if report == "deposits" else TRADE_RULES)
+    if row_key is None:
+        return type_fact_rows(deduped, rules)
+    line = F.to_json(F.struct(*data), {"ignoreNullFields": "false"})
+    return type_fact_rows(deduped.withColumn(row_key, F.sha2(line, 256)), rules, carry=(row_key,))
 
 
 def typed_landed_users(rows: DataFrame) -> DataFrame:
@@ -185,7 +192,7 @@ def typed_landed_users(rows: DataFrame) -> DataFrame:
 
 
 def ingest_counts(
-    files: DataFrame, start="2024-08-01", end="2025-05-31", users_start="2024-08-01"
+    files: DataFrame, start="2024-08-01", end="2025-05-31", users_start="2024-08-01", row_key: str | None = None
 ) -> dict[str, DataFrame]:
     """Typed deposits, trades and users from the landed files of a date range.
 
@@ -198,10 +205,19 @@ def ingest_counts(
     out = {}
     for report, created in CREATED_COLUMN.items():
         rows = landed_rows(overlapping(report_files(files, report), start, end), report)
-        typed = typed_landed_facts(rows, report)
+        typed = typed_landed_facts(rows, report, row_key)
         day = F.to_date(F.col(created))
         out[report] = typed.where(day.between(date_literal(start), date_literal(end)))
     users = typed_landed_users(landed_rows(overlapping(report_files(files, "users"), users_start, end), "users"))
     day = F.to_date(F.col("registered"))
     out["users"] = users.where(day.between(date_literal(users_start), date_literal(end)))
     return out
+
+
+def rows_by_report(spark: SparkSession, tables: dict[str, DataFrame | None]) -> DataFrame:
+    """``report`` and ``row_count`` of each named table; an empty or absent table counts 0."""
+    counted = spark.createDataFrame([(report, 0) for report in tables], "report string, n long")
+    for report, table in tables.items():
+        if table is not None:
+            counted = counted.unionByName(table.select(F.lit(report).alias("report"), F.lit(1).cast("long").alias("n")))
+    return counted.groupBy("report").agg(F.sum("n").alias("row_count"))

@@ -76,8 +76,4 @@ def landed_files_ingest(
     for report, df in typed.items():
         entries.append((names[report], "replace", store.stage(names[report], df, run_id)))
     store.commit(run_id, entries)
-    counts = [store.read(names[report]).select(F.lit(report).alias("report")) for report in typed]
-    union = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    found = union.groupBy("report").agg(F.count(F.lit(1)).alias("row_count"))
-    reports = spark.createDataFrame([(report,) for report in typed], "report string")
-    return reports.join(found, "report", "left").select("report", F.coalesce("row_count", F.lit(0)).alias("row_count"))
+    return landing.rows_by_report(spark, {report: store.read(names[report]) for report in typed})

@@ -9,16 +9,13 @@ repeats nothing.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlake.functions.calendar import utc_month
 from brokerlake.operators import cleaning, landing, loading
 from brokerlake.schemas import DEPOSIT_COLUMNS, TRADE_COLUMNS, USER_COLUMNS, conform, struct_type
-from brokerlake.sinks.storage import TableStore, new_run_id, storage_root
+from brokerlake.sinks.storage import TableStore, new_run_id
 from brokerlake.sources.exports import EXPORT_ROW_KEYS, read_table
 from brokerlake.sources.landed_csv import landed_records
 
@@ -28,14 +25,6 @@ MONTH_COLUMN = "created_month"
 CREATED = {"deposits": "transaction_created", "trades": "position_created"}
 
 
-def _store(spark: SparkSession, output_dir: str | None, job: str, data_dir: str) -> TableStore:
-    """The job's store: ``output_dir``, or one folder per job and source data folder."""
-    if output_dir:
-        return TableStore(spark, output_dir)
-    source = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return TableStore(spark, os.path.join(storage_root(spark), job, source))
-
-
 def read_stored(store: TableStore, name: str) -> DataFrame | None:
     """A stored table with exactly its declared columns (the month partition column dropped)."""
     df = store.read(name, struct_type(STORED[name]) if name in STORED else None)
@@ -72,7 +61,7 @@ def core_tables_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
     partitioned by UTC month of creation) and the quarantined lines, all in
     one commit. Returns the row count of each stored table.
     """
-    store = _store(spark, output_dir, "core_tables", data_dir)
+    store = TableStore.of_job(spark, output_dir, "core_tables", data_dir)
     run_id = new_run_id()
     raw = {
         "raw_users": read_table(spark, data_dir, "user_export"),
@@ -116,7 +105,7 @@ def upsert_users(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     The merged table is written as a new snapshot and then made current.
     """
-    store = _store(spark, output_dir, "users_merge", data_dir)
+    store = TableStore.of_job(spark, output_dir, "users_merge", data_dir)
     stored = cleaning.latest_users(cleaning.clean_users(read_table(spark, data_dir, "user_export")))
     merged = loading.upsert_users(stored, _incoming_users(read_table(spark, data_dir, "landed_files")))
     store.replace("users", merged)
@@ -132,7 +121,7 @@ def incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None
     loaded file ids recorded, all in one commit. A rerun finds the files
     recorded and appends nothing.
     """
-    store = _store(spark, output_dir, "incremental", data_dir)
+    store = TableStore.of_job(spark, output_dir, "incremental", data_dir)
     if not store.exists("users"):
         core_tables_refresh(spark, data_dir, store.root)
     files = read_table(spark, data_dir, "landed_files")

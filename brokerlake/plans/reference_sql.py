@@ -32,7 +32,7 @@ def _tokens(c: str) -> str:
 
 
 def _decimal(c: str) -> str:
-    return f"CASE WHEN regexp_full_match({c}, {_lit(PLAIN_DECIMAL[1:-1])}) THEN TRY_CAST({c} AS DOUBLE) END"
+    return f"CASE WHEN regexp_full_match({c}, {_lit(PLAIN_DECIMAL[1:-2])}) THEN TRY_CAST({c} AS DOUBLE) END"
 
 
 def _dollar(c: str) -> str:
@@ -40,11 +40,11 @@ def _dollar(c: str) -> str:
 
 
 def _long(c: str) -> str:
-    return f"CASE WHEN regexp_full_match({c}, {_lit(DIGITS[1:-1])}) THEN TRY_CAST({c} AS BIGINT) END"
+    return f"CASE WHEN regexp_full_match({c}, {_lit(DIGITS[1:-2])}) THEN TRY_CAST({c} AS BIGINT) END"
 
 
 def _integer_id(c: str) -> str:
-    pattern = INTEGER_TEXT[1:-1]
+    pattern = INTEGER_TEXT[1:-2]
     return (
         f"CASE WHEN regexp_full_match({c}, {_lit(pattern)}) "
         f"THEN TRY_CAST(regexp_extract({c}, {_lit('^' + pattern + '$')}, 1) AS BIGINT) END"
@@ -66,13 +66,13 @@ def _utc(c: str) -> str:
         f"(CAST(substr({zone}, 2, 2) AS BIGINT) * 60 + CAST(substr({zone}, 5, 2) AS BIGINT)) END)"
     )
     return (
-        f"CASE WHEN regexp_full_match({c}, {_lit(UTC_TIMESTAMP_TEXT[1:-1])}) "
+        f"CASE WHEN regexp_full_match({c}, {_lit(UTC_TIMESTAMP_TEXT[1:-2])}) "
         f"THEN {_wall(c)} - to_minutes({minutes}) END"
     )
 
 
 def _naive(c: str) -> str:
-    return f"CASE WHEN regexp_full_match({c}, {_lit(NAIVE_TIMESTAMP_TEXT[1:-1])}) THEN {_wall(c)} END"
+    return f"CASE WHEN regexp_full_match({c}, {_lit(NAIVE_TIMESTAMP_TEXT[1:-2])}) THEN {_wall(c)} END"
 
 
 def _fact_select(columns, rules) -> str:

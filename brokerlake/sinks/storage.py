@@ -1,9 +1,8 @@
 """Where jobs write, and how stored tables are replaced safely.
 
 Jobs write under a root folder passed by the caller, or else under the shared
-folder the session names in ``spark.checkpoint.dir`` (or, failing that, the
-session's warehouse folder). Both are cluster-wide locations; nothing is
-written to a machine-local temporary folder.
+folder the session names (see ``shared_folder``); nothing is written to a
+machine-local temporary folder.
 
 Stored tables are versioned snapshots on plain Parquet: each load writes a
 complete new snapshot folder, then appends one small commit record naming
@@ -16,6 +15,7 @@ outside the jobs.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import uuid
 from functools import reduce
@@ -28,16 +28,25 @@ from pyspark.sql.types import StructType
 COMMITS = "_commits"
 
 
-def storage_root(spark: SparkSession, root: str | None = None) -> str:
-    """The folder jobs write under: ``root``, else the session's checkpoint or warehouse folder."""
-    if root:
-        return root
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share: ``spark.checkpoint.dir``, or the one given to ``setCheckpointDir``.
+
+    A local session without either uses its warehouse folder; on a cluster that is an error.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = spark.conf.get("spark.sql.warehouse.dir")
-    return os.path.join(configured.replace("file:", "", 1) if configured.startswith("file:/") else configured, "brokerlake")
+    if configured:
+        return configured
+    if own := spark.sparkContext.getCheckpointDir():
+        return os.path.dirname(own)  # its last part is new in every application
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir")
+
+
+def storage_root(spark: SparkSession) -> str:
+    """The folder that jobs write under when the caller names none."""
+    folder = shared_folder(spark)
+    return os.path.join(folder.replace("file:", "", 1) if folder.startswith("file:/") else folder, "brokerlake")
 
 
 def new_run_id() -> str:
@@ -81,6 +90,14 @@ class TableStore:
         self.spark = spark
         self.root = root
 
+    @classmethod
+    def of_job(cls, spark: SparkSession, output_dir: str | None, job: str, data_dir: str) -> TableStore:
+        """The store at ``output_dir``, or else the one that ``job`` always uses for the source ``data_dir``."""
+        if output_dir:
+            return cls(spark, output_dir)
+        address = data_dir if ":" in data_dir else os.path.abspath(data_dir)
+        return cls(spark, os.path.join(storage_root(spark), job, hashlib.sha1(address.encode()).hexdigest()[:12]))
+
     def stage(self, name: str, df: DataFrame, run_id: str, partition_by: list[str] | None = None) -> str:
         folder = os.path.join(self.root, name, f"run={run_id}")
         writer = df.write.mode("errorifexists")

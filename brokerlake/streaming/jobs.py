@@ -8,6 +8,8 @@ micro-batch's changed rows to a ``TableStore`` with ``foreachBatch``:
   committed is skipped, so a batch re-run after a failure writes nothing
   twice; Spark's checkpoint records which input files were consumed, so a
   restart neither loses nor repeats input;
+* without ``output_dir``, a job keeps one folder for each source, so the next
+  run goes on where the last one stopped;
 * the current result is the last committed version of every key, read back
   from the store.
 
@@ -25,10 +27,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlake.functions.money import MONEY_DECIMAL, negate
+from brokerlake.functions.money import exact_sum, negate
 from brokerlake.operators import cleaning, landing
-from brokerlake.operators.cashflow import is_type
-from brokerlake.sinks.storage import TableStore, new_run_id, storage_root
+from brokerlake.operators.cashflow import cash_measures
+from brokerlake.sinks.storage import TableStore
 from brokerlake.sources.exports import table_path
 
 
@@ -91,10 +93,6 @@ def _run(query_df: DataFrame, store: TableStore, table: str, mode: str) -> None:
     query.awaitTermination()
 
 
-def _root(spark: SparkSession, output_dir: str | None, job: str) -> TableStore:
-    return TableStore(spark, output_dir or os.path.join(storage_root(spark), job, new_run_id()))
-
-
 def stream_cashflow_by_user(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Running deposit and withdrawal counts and totals per account over the cash export stream.
 
@@ -102,44 +100,31 @@ def stream_cashflow_by_user(spark: SparkSession, data_dir: str, output_dir: str
     export promises equal ``unique_id`` means equal line), typed as the clean
     deposits table, and aggregated without a time range.
     """
-    store = _root(spark, output_dir, "stream_cashflow")
+    store = TableStore.of_job(spark, output_dir, "stream_cashflow", data_dir)
     lines = read_stream(spark, data_dir, "cash_export").dropDuplicates(["unique_id"])
     typed = cleaning.type_fact_rows(lines, cleaning.DEPOSIT_RULES)
-    amount = F.col("transaction_amount").try_cast(MONEY_DECIMAL)
-    running = typed.groupBy("user_id").agg(
-        F.count_if(is_type("deposit")).alias("deposit_count"),
-        F.sum(F.when(is_type("deposit"), amount).otherwise(F.lit(0).cast(MONEY_DECIMAL))).alias("deposit_total"),
-        F.count_if(is_type("withdrawal")).alias("withdrawal_count"),
-        F.sum(F.when(is_type("withdrawal"), amount).otherwise(F.lit(0).cast(MONEY_DECIMAL))).alias("withdrawal_total"),
-    )
+    running = typed.groupBy("user_id").agg(*cash_measures())
     _run(running, store, "cashflow", "update")
-    result = current_rows(store, "cashflow", ["user_id"])
-    return result.select(
-        "user_id",
-        F.col("deposit_count").cast("bigint"),
-        F.col("deposit_total").cast("double"),
-        F.col("withdrawal_count").cast("bigint"),
-        F.col("withdrawal_total").cast("double"),
-    )
+    return current_rows(store, "cashflow", ["user_id"])
 
 
 def stream_hourly_house_pnl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """House profit and positions per UTC hour of opening, over the trade export stream."""
-    store = _root(spark, output_dir, "stream_hourly_pnl")
+    store = TableStore.of_job(spark, output_dir, "stream_hourly_pnl", data_dir)
     lines = read_stream(spark, data_dir, "trade_export").dropDuplicates(["unique_id"])
     typed = cleaning.type_fact_rows(lines, cleaning.TRADE_RULES).where(F.col("position_created").isNotNull())
     # Times carry no zone, so the hour is cut without one; date_trunc would go through the session's zone.
     past_hour = F.make_dt_interval(F.lit(0), F.lit(0), F.minute("position_created"), F.expr("extract(SECOND FROM position_created)"))
     hourly = typed.groupBy((F.col("position_created") - past_hour).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("positions"),
-        F.sum(F.col("gross_pnl").try_cast(MONEY_DECIMAL)).alias("gross"),
+        exact_sum("gross_pnl").alias("gross"),
     )
     _run(hourly, store, "hourly", "update")
     result = current_rows(store, "hourly", ["hour_start"])
     return result.select(
         F.col("hour_start").cast("timestamp_ntz").alias("hour_start"),
         F.col("positions").cast("bigint"),
-        negate(F.coalesce(F.col("gross").cast("double"), F.lit(0.0))).alias("house_pnl"),
+        negate(F.coalesce("gross", F.lit(0.0))).alias("house_pnl"),
     )
 
 
@@ -149,7 +134,7 @@ def stream_latest_users(spark: SparkSession, data_dir: str, output_dir: str | No
     The state holds the newest record per account, so a late, older record
     never replaces a newer one whatever the arrival order.
     """
-    store = _root(spark, output_dir, "stream_latest_users")
+    store = TableStore.of_job(spark, output_dir, "stream_latest_users", data_dir)
     users = cleaning.clean_users(read_stream(spark, data_dir, "user_export"))
     values = [c for c in users.columns if c != "user_id"]
     latest = users.groupBy("user_id").agg(F.max_by(F.struct(*values), F.col("exported_at")).alias("r"))
@@ -168,7 +153,7 @@ def stream_landed_files(spark: SparkSession, data_dir: str, output_dir: str | No
     with their status and not retried. Typed rows and file records of a
     batch commit together under the batch id.
     """
-    store = _root(spark, output_dir, "stream_landed_files")
+    store = TableStore.of_job(spark, output_dir, "stream_landed_files", data_dir)
     names = {"deposits": "deposits", "trading": "trades"}
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -176,12 +161,10 @@ def stream_landed_files(spark: SparkSession, data_dir: str, output_dir: str | No
         if key in _committed_batches(store):
             return
         tag = f"{key}-{uuid.uuid4().hex[:8]}"
-        typed = landing.ingest_counts(batch)
+        typed = landing.ingest_counts(batch, row_key="_row_key")
         entries = []
         for report, table in names.items():
-            data = [c for c in typed[report].columns]
-            keyed = typed[report].withColumn("_row_key", F.sha2(F.to_json(F.struct(*data)), 256))
-            keyed = keyed.dropDuplicates(["_row_key"])
+            keyed = typed[report]
             seen = store.read(table)
             if seen is not None:
                 keyed = keyed.join(seen.select("_row_key"), "_row_key", "left_anti")
@@ -201,10 +184,4 @@ def stream_landed_files(spark: SparkSession, data_dir: str, output_dir: str | No
         .start()
     )
     query.awaitTermination()
-    counts = []
-    for report, table in (("deposits", "deposits"), ("trading", "trades"), ("users", "users")):
-        stored = store.read(table)
-        part = (stored if stored is not None else spark.range(0)).select(F.lit(report).alias("report"))
-        counts.append(part)
-    union = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    return union.groupBy("report").agg(F.count(F.lit(1)).alias("row_count"))
+    return landing.rows_by_report(spark, {r: store.read(table) for r, table in (*names.items(), ("users", "users"))})

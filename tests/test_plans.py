@@ -39,3 +39,9 @@ def test_period_reports_read_only_needed_columns(spark, sf001):
 def test_timestamp_filters_reach_parquet(spark, sf001):
     df = spark.read.parquet(f"{sf001}/user_export.parquet").where("exported_at >= timestamp_ntz'2025-01-01 00:00:00'")
     assert "PushedFilters: [IsNotNull(exported_at), GreaterThanOrEqual(exported_at" in _plan(df)
+
+
+def test_period_filters_run_before_the_first_shuffle(spark, sf001):
+    for job, column in ((jobs.house_pnl_by_user, "position_created"), (jobs.cashflow_by_user, "transaction_created")):
+        below = _plan(job(spark, sf001)).split("Exchange")[-1].splitlines()
+        assert any("Filter" in line and column in line and "2025-03-26" in line for line in below)
