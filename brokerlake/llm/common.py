@@ -13,18 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from brokerlake.sinks.storage import shared_folder
+
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BATCH_BYTES = 8 << 20
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the driver and all executors share, as the session names it."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return folder
-
-
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path under the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
