@@ -4,8 +4,9 @@ Plain secrets are assignments (``password = ...``), access keys and long hex
 strings. Further ones are found by a worklist: every URL-escaped, Unicode-
 escaped or base64 part of a text is decoded, compressed bytes are inflated,
 and each decoded layer is scanned and unwrapped in turn until nothing new
-appears. A layer seen before is not opened again, so cycles end. Positions are
-mapped back to the characters of the original text.
+appears. A layer is not opened again inside itself, so cycles end; equal parts
+in different places are all reported. Positions are mapped back to the
+characters of the original text.
 """
 
 from __future__ import annotations
@@ -114,18 +115,17 @@ def _base64_parts(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
 def hidden_spans(text: str) -> set[Span]:
     """Secrets inside encoded parts, placed at the characters of ``text`` that encode them."""
     found: set[Span] = set()
-    seen, work = {text}, [(text, None)]
+    work = [(text, None, frozenset([text]))]
     while work:
-        layer, origin = work.pop()
+        layer, origin, around = work.pop()
         for part in (_escaped_parts, _base64_parts):
             for decoded, places in part(layer):
-                if decoded in seen or not decoded:
+                if decoded in around or not decoded:
                     continue
-                seen.add(decoded)
                 if origin:
                     places = [(origin[a][0], origin[b - 1][1]) for a, b in places]
                 found.update((places[a][0], kind, places[b - 1][1]) for a, kind, b in plain_spans(decoded))
-                work.append((decoded, places))
+                work.append((decoded, places, around | {decoded}))
     return found
 
 

@@ -195,6 +195,13 @@ def test_secrets_in_nested_encodings():
     assert secret_scan.scan("password: secret: abcdefghijk") == []
 
 
+def test_repeated_encoded_secrets_are_all_found():
+    # The credential is made up for the test.
+    secret = b"password=hunter2hunter2"
+    encoded, escaped = base64.b64encode(secret).decode(), "".join(f"%{b:02x}" for b in secret)
+    assert secret_scan.redact(f"{encoded} and {encoded} or {escaped}, {escaped}") == "[assign] and [assign] or [assign], [assign]"
+
+
 def test_secret_columns(docs, texts):
     assert secret_scan.find_secrets(docs).count() == len(texts)
     assert {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()} == dict(enumerate(texts))
