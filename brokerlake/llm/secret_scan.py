@@ -1,10 +1,10 @@
 """Finding secrets in texts, also inside nested encodings.
 
 Plain secrets are assignments (``password = ...``), access keys and long hex
-strings. Further ones are found by a worklist: every URL-escaped, Unicode-
-escaped or base64 part of a text is decoded, compressed bytes are inflated,
-and each decoded layer is scanned and unwrapped in turn until nothing new
-appears. A layer is not opened again inside itself, so cycles end; equal parts
+strings. Further ones are found by a worklist: the escapes of a whole text are
+decoded at once, so a secret may be escaped in part; every base64 part is
+decoded and compressed bytes are inflated; and each decoded layer is scanned
+and unwrapped in turn until nothing new appears. A layer is not opened again inside itself, so cycles end; equal parts
 in different places are all reported. Positions are mapped back to the
 characters of the original text.
 """
@@ -60,29 +60,17 @@ def _unescape(escape: str) -> str:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "�"
 
 
-def _escaped_parts(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
-    """Runs without white space that hold escapes, decoded, with the place of each decoded character."""
-    done = 0
-    for match in ESCAPE.finditer(text):
-        if match.start() < done:
-            continue
-        start, end = match.span()
-        while start > done and not text[start - 1].isspace():
-            start -= 1
-        while end < len(text) and not text[end].isspace():
-            end += 1
-        decoded, places, at = [], [], start
-        for escape in ESCAPE.finditer(text, start, end):
-            decoded.append(text[at : escape.start()])
-            places += [(i, i + 1) for i in range(at, escape.start())]
-            plain = _unescape(escape.group())
-            decoded.append(plain)
-            places += [escape.span()] * len(plain)
-            at = escape.end()
-        decoded.append(text[at:end])
-        places += [(i, i + 1) for i in range(at, end)]
-        yield "".join(decoded), places
-        done = end
+def _unescaped(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
+    """The whole of ``text`` with its escapes decoded, and the place of each decoded character; nothing without escapes."""
+    decoded, places, at = [], [], 0
+    for escape in ESCAPE.finditer(text):
+        plain = _unescape(escape.group())
+        decoded += [text[at : escape.start()], plain]
+        places += [(i, i + 1) for i in range(at, escape.start())]
+        places += [escape.span()] * len(plain)
+        at = escape.end()
+    if at:
+        yield "".join([*decoded, text[at:]]), [*places, *((i, i + 1) for i in range(at, len(text)))]
 
 
 def _inflate(data: bytes) -> bytes:
@@ -118,7 +106,7 @@ def hidden_spans(text: str) -> set[Span]:
     work = [(text, None, frozenset([text]))]
     while work:
         layer, origin, around = work.pop()
-        for part in (_escaped_parts, _base64_parts):
+        for part in (_unescaped, _base64_parts):
             for decoded, places in part(layer):
                 if decoded in around or not decoded:
                     continue

@@ -202,6 +202,12 @@ def test_repeated_encoded_secrets_are_all_found():
     assert secret_scan.redact(f"{encoded} and {encoded} or {escaped}, {escaped}") == "[assign] and [assign] or [assign], [assign]"
 
 
+@pytest.mark.parametrize("text", ['"password": "\\u0068unter2hunter2"', "token = %68unter2hunter2", "pass%77ord : hunter2hunter2"])
+def test_partly_escaped_secrets(text):
+    # The credentials are made up for the test.
+    assert secret_scan.redact(f"so {text}").strip('"') in ("so [assign]", 'so "[assign]')
+
+
 def test_secret_columns(docs, texts):
     assert secret_scan.find_secrets(docs).count() == len(texts)
     assert {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()} == dict(enumerate(texts))
