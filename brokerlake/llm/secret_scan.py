@@ -1,23 +1,27 @@
 """Finding secrets in texts, also inside nested encodings.
 
 Plain secrets are assignments (``password = ...``), access keys and long hex
-strings. Further ones are found by a worklist: the escapes of a whole text are
-decoded at once, so a secret may be escaped in part; every base64 part is
-decoded and compressed bytes are inflated; and each decoded layer is scanned
-and unwrapped in turn until nothing new appears. A layer is not opened again inside itself, so cycles end; equal parts
-in different places are all reported. Positions are mapped back to the
-characters of the original text.
+strings. Further ones are hidden: the escapes of a whole text are decoded at
+once, again and again until none is left, and every base64 part, on one line or
+wrapped over several, is decoded. All layers under a base64 part (compressed,
+escaped or encoded again, in UTF-8 or UTF-16) are unwrapped in turn; a layer
+met before under the same part is not opened again, so cycles end.
+
+Secrets are placed at the characters of the original text. One under a base64
+part takes the whole part, so of its layers only the kinds of secrets count.
+They are read in pieces, and memory stays bounded however much a part inflates to.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
-import gzip
+import codecs
+import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,9 +37,19 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 ESCAPE = re.compile(
     r"(?:%[0-9A-Fa-f]{2})+|(?:\\x[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|\\U[0-9A-Fa-f]{8}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};"
 )
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
-LAYER_BYTES = 16 << 20  # a compressed part that inflates to more is not text worth scanning
-
+OPEN_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]?|\\(?:[xuU][0-9A-Fa-f]{0,7})?|&(?:#[xX]?[0-9A-Fa-f]{0,7})?)\Z")
+DIGIT = "[A-Za-z0-9+/_-]"
+BREAK = r"[\x20\t]{0,40}(?:\r?\n|\\n)[\x20\t]{0,40}"
+DIGITS = re.compile(f"{DIGIT}+")
+# Lines of base64 digits: one of 20 or more, or several.
+BASE64 = re.compile(f"(?<!{DIGIT})(?:{DIGIT}{{20,}}+|{DIGIT}{{4,}}+(?={BREAK}{DIGIT}))(?:{BREAK}{DIGIT}++)*+={{0,2}}")
+OPEN_BASE64 = re.compile(rf"(?<!{DIGIT}){DIGIT}++(?:{BREAK}{DIGIT}++)*+[\x20\t\r\n]*(?:\\n?)?[\x20\t]*\Z")
+LEAST_DIGITS = 20
+WIDE = re.compile(rb"(?:[\t-~]\0){6}")  # ASCII characters in UTF-16; the shortest secret has more than twice as many
+LAYER_BYTES = 16 << 20  # a compressed part is read up to here
+PIECE = 1 << 20  # bytes or characters of a layer that are held at a time
+
+Data = Callable[[], Iterable[bytes]]  # each call reads the layer from its start
 Span = tuple[int, int, int]  # start, kind, end
 
 
@@ -60,8 +74,8 @@ def _unescape(escape: str) -> str:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "�"
 
 
-def _unescaped(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
-    """The whole of ``text`` with its escapes decoded, and the place of each decoded character; nothing without escapes."""
+def _unescaped(text: str) -> tuple[str, list[tuple[int, int]]] | None:
+    """The whole of ``text`` with its escapes decoded, and the place of each decoded character; None without escapes."""
     decoded, places, at = [], [], 0
     for escape in ESCAPE.finditer(text):
         plain = _unescape(escape.group())
@@ -69,51 +83,217 @@ def _unescaped(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
         places += [(i, i + 1) for i in range(at, escape.start())]
         places += [escape.span()] * len(plain)
         at = escape.end()
-    if at:
-        yield "".join([*decoded, text[at:]]), [*places, *((i, i + 1) for i in range(at, len(text)))]
+    if not at:
+        return None
+    return "".join([*decoded, text[at:]]), [*places, *((i, i + 1) for i in range(at, len(text)))]
+
+
+def _inflater(head: bytes):
+    """A decompressor for data that starts with ``head``; None if it is not compressed."""
+    if head[:2] == b"\x1f\x8b" or head[:1] == b"\x78" and int.from_bytes(head[:2], "big") % 31 == 0:
+        return zlib.decompressobj(47)
+    return bz2.BZ2Decompressor() if head[:3] == b"BZh" else None
+
+
+def _inflated(data: Data) -> Iterator[bytes]:
+    """What ``data`` holds if it is compressed."""
+    packed = b"".join(data())
+    try:
+        if packed[:3] == b"BZh":
+            yield bz2.BZ2Decompressor().decompress(packed, LAYER_BYTES)
+        else:
+            yield zlib.decompressobj(47).decompress(packed, LAYER_BYTES)
+    except (zlib.error, OSError):
+        return
+
+
+def _is_packed(start: bytes) -> bool:
+    """Whether data is compressed, not text that happens to start like it."""
+    inflater = _inflater(start)
+    try:
+        return inflater is not None and (len(inflater.decompress(start, 1024)) == 1024 or inflater.eof)
+    except (zlib.error, OSError):
+        return False
+
+
+def _decoded(encoded: Callable[[], Iterable[str]]) -> Iterator[bytes]:
+    """The bytes of base64 digits that come in pieces, padded or not; a single digit left over is dropped."""
+    left = ""
+    for piece in encoded():
+        left += piece.replace("-", "+").replace("_", "/")
+        whole = len(left) // 4 * 4
+        yield base64.b64decode(left[:whole])
+        left = left[whole:]
+    if len(left) > 1:
+        yield base64.b64decode(left + "=" * (4 - len(left)))
+
+
+def _text(data: Data, encoding: str) -> Iterator[str]:
+    decoder = codecs.getincrementaldecoder(encoding)("replace")
+    for piece in data():
+        yield decoder.decode(piece)
+    yield decoder.decode(b"", True)
+
+
+def _plain_kinds(pieces: Iterable[str]) -> set[int]:
+    """Kinds of the plain secrets in a text that comes in pieces."""
+    found, text = set(), ""
+    for piece in filter(None, pieces):
+        if text:
+            # Any number of spaces may stand in an assignment; with one, 64 characters hold all that can be unfinished.
+            text = re.sub("\x20+", " ", text)
+            finished = [m.end() for m in ASSIGN.finditer(text) if m.end() < len(text)]
+            text = text[max(0, len(text) - 64, *finished[-1:]) :]
+        text += piece
+        found.update(kind for _, kind, _ in plain_spans(text))
+    return found
+
+
+def _unescaped_pieces(pieces: Iterable[str]) -> Iterator[bytes]:
+    left = ""
+    for piece in pieces:
+        left += piece
+        unfinished = OPEN_ESCAPE.search(left, max(0, len(left) - 12))
+        end = unfinished.start() if unfinished else len(left)
+        yield ESCAPE.sub(lambda m: _unescape(m.group()), left[:end]).encode("utf-8", "replace")
+        left = left[end:]
+    yield ESCAPE.sub(lambda m: _unescape(m.group()), left).encode("utf-8", "replace")
+
+
+def _wrapped(text: str, match: re.Match) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """The lines of a match of ``BASE64``, and the runs of lines (first, end) that may be one part wrapped at one width."""
+    lines = [m.span() for m in DIGITS.finditer(text, *match.span())]
+    # The "n" of a break written as "\\n" is no digit.
+    lines = [(a + (text[a - 1 : a + 1] == "\\n"), b) for a, b in lines]
+    lines = [(a, b) for a, b in lines if a < b]
+    widths, runs = [b - a for a, b in lines], []
+    for first in range(len(lines) - 1):
+        if first and widths[first - 1] == widths[first]:
+            continue
+        # Other text may stand before the first digits, so the first line can have another width.
+        for width in {widths[first], widths[1]} if first == 0 else {widths[first]}:
+            end = first + 1
+            while end < len(lines) and widths[end] == width:
+                end += 1
+            end += end < len(lines) and widths[end] < width
+            if end > first + 1 and sum(widths[first:end]) >= LEAST_DIGITS:
+                runs.append((first, end))
+    return lines, runs
+
+
+def _digits(text: str, lines: list[tuple[int, int]]) -> str:
+    return "".join(text[a:b] for a, b in lines)
+
+
+def _run_from(pieces: Callable[[], Iterable[str]], start: int) -> Iterator[str]:
+    """The base64 digits from character ``start`` on, over line breaks."""
+    for piece in pieces():
+        part, start = piece[start:], max(0, start - len(piece))
+        end = re.match(r"[A-Za-z0-9+/_\r\n-]*", part).end()
+        yield part[:end].replace("\r", "").replace("\n", "")
+        if end < len(part):
+            return
+
+
+def _parts_of(pieces: Callable[[], Iterable[str]]) -> Iterator[Data]:
+    """Every base64 part of a text that comes in pieces, decoded."""
+
+    def parts(text: str) -> Iterator[Data]:
+        for match in BASE64.finditer(text):
+            lines, runs = _wrapped(text, match)
+            for some in [*(lines[a:b] for a, b in runs), *([x] for x in lines if x[1] - x[0] >= LEAST_DIGITS)]:
+                yield partial(_decoded, partial(list, (_digits(text, some),)))
+
+    text, start, long = "", 0, False
+    for piece in pieces():
+        text += piece
+        unfinished = OPEN_BASE64.search(text, max(0, len(text) - 2 * PIECE))
+        end = unfinished.start() if unfinished else len(text)
+        if len(text) - end > PIECE:  # a part too long to hold is read from the layer again
+            if not long:
+                yield partial(_decoded, partial(_run_from, pieces, start + end))
+            long, end = True, len(text)
+        else:
+            long = long and end == 0
+        yield from parts(text[:end])
+        text, start = text[end:], start + end
+    yield from parts(text)
+
+
+def _has_escapes(pieces: Iterable[str]) -> bool:
+    return any(any(c in p for c in "%\\&") and (ESCAPE.search(p) or OPEN_ESCAPE.search(p, max(0, len(p) - 12))) for p in pieces)
+
+
+def _layers_in(data: Data, start: bytes, texts: list[Callable[[], Iterator[str]]]) -> Iterator[tuple[Data, bool]]:
+    """The layers right under one, and whether each is known to be UTF-8 text."""
+    if _inflater(start):
+        yield partial(_inflated, data), False
+    for text in texts:
+        if _has_escapes(text()):
+            yield lambda text=text: _unescaped_pieces(text()), True
+        yield from ((part, False) for part in _parts_of(text))
+
+
+def kinds_under(encoded: str) -> set[int]:
+    """Kinds of the secrets in all layers under some base64 digits."""
+    found, seen = set(), set()
+    work = [iter([(lambda: _decoded(lambda: [encoded]), False)])]
+    while work and len(found) < len(KINDS):
+        data, is_text = next(work[-1], (None, False))
+        if data is None:
+            work.pop()
+            continue
+        digest, held, size, wide = hashlib.blake2b(digest_size=16), b"", 0, False
+        for piece in data():
+            digest.update(piece)
+            size += len(piece)
+            held += piece[: PIECE - len(held)]
+            wide = wide or b"\0" in piece and WIDE.search(piece) is not None
+        if digest.digest() in seen:
+            continue
+        seen.add(digest.digest())
+        if size == len(held):
+            data = lambda held=held: [held]
+        encodings = () if not is_text and _is_packed(held) else ("utf-8", "utf-16-le", "utf-16-be") if wide else ("utf-8",)
+        texts = [partial(_text, data, e) for e in encodings]
+        for text in texts:
+            found |= _plain_kinds(text())
+        work.append(_layers_in(data, b"" if is_text else held[:3], texts))
+    return found
 
 
-def _inflate(data: bytes) -> bytes:
-    """``data`` itself, or what it holds if it is compressed."""
-    if data[:2] == b"\x1f\x8b":
-        return zlib.decompressobj(31).decompress(data, LAYER_BYTES)
-    if data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
-        return zlib.decompressobj().decompress(data, LAYER_BYTES)
-    if data[:3] == b"BZh":
-        return bz2.BZ2Decompressor().decompress(data, LAYER_BYTES)
-    return data
+def _encoded_spans(text: str, known: dict[str, set[int]]) -> Iterator[Span]:
+    """Secrets under the base64 parts of ``text``; ``known`` keeps what was found under each."""
 
+    def kinds(lines: list[tuple[int, int]]) -> set[int]:
+        digits = _digits(text, lines)
+        if digits not in known:
+            known[digits] = kinds_under(digits)
+        return known[digits]
 
-def _base64_parts(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
     for match in BASE64.finditer(text):
-        encoded = match.group().rstrip("=").replace("-", "+").replace("_", "/")
-        if len(encoded) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(encoded + "=" * (-len(encoded) % 4))
-            while (inflated := _inflate(data)) is not data:
-                data = inflated
-            decoded = data.decode("utf-8")
-        except (binascii.Error, zlib.error, gzip.BadGzipFile, OSError, EOFError, UnicodeDecodeError):
-            continue
-        if all(c.isprintable() or c.isspace() for c in decoded[:64]):
-            yield decoded, [match.span()] * len(decoded)
+        lines, runs = _wrapped(text, match)
+        alone = [kinds([x]) if x[1] - x[0] >= LEAST_DIGITS else set() for x in lines]
+        ends = [*(b for _, b in lines[:-1]), match.end()]  # the last line has the padding
+        covered = [set() for _ in lines]
+        for first, end in runs:
+            # Where each line shows a secret by itself, the lines are parts of their own.
+            for kind in kinds(lines[first:end]).difference(set.intersection(*alone[first:end]), set.intersection(*covered[first:end])):
+                yield lines[first][0], kind, ends[end - 1]
+                for i in range(first, end):
+                    covered[i].add(kind)
+        for i, (start, _) in enumerate(lines):
+            yield from ((start, kind, ends[i]) for kind in alone[i] - covered[i])
 
 
 def hidden_spans(text: str) -> set[Span]:
     """Secrets inside encoded parts, placed at the characters of ``text`` that encode them."""
-    found: set[Span] = set()
-    work = [(text, None, frozenset([text]))]
-    while work:
-        layer, origin, around = work.pop()
-        for part in (_unescaped, _base64_parts):
-            for decoded, places in part(layer):
-                if decoded in around or not decoded:
-                    continue
-                if origin:
-                    places = [(origin[a][0], origin[b - 1][1]) for a, b in places]
-                found.update((places[a][0], kind, places[b - 1][1]) for a, kind, b in plain_spans(decoded))
-                work.append((decoded, places, around | {decoded}))
+    known: dict[str, set[int]] = {}
+    found, places = set(_encoded_spans(text, known)), None
+    while layer := _unescaped(text):
+        text, inner = layer
+        places = inner if places is None else [(places[a][0], places[b - 1][1]) for a, b in inner]
+        found.update((places[a][0], kind, places[b - 1][1]) for a, kind, b in [*plain_spans(text), *_encoded_spans(text, known)])
     return found
 
 

@@ -208,6 +208,23 @@ def test_partly_escaped_secrets(text):
     assert secret_scan.redact(f"so {text}").strip('"') in ("so [assign]", 'so "[assign]')
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\\n"])
+def test_secrets_in_wrapped_base64(line_break):
+    # The credential is made up for the test.
+    rnd = random.Random(8)
+    content = " ".join("".join(rnd.choices("abcdefghij", k=6)) for _ in range(500)) + " password=hunter2hunter2"
+    for data in (zlib.compress(content.encode()), content.encode()):
+        wrapped = base64.encodebytes(data).decode().strip().replace("\n", line_break)
+        assert secret_scan.redact(f"see{line_break}{wrapped}, end") == f"see{line_break}[assign], end"
+
+
+def test_secrets_in_unprintable_layers():
+    # The credentials are made up for the test.
+    secret = "password=hunter2hunter2"
+    for data in (b"\xef\xbb\xbf" + secret.encode(), secret.encode("utf-16"), b"\x1b[0m" + secret.encode(), secret.encode() + b" \xff"):
+        assert secret_scan.redact(f"so {base64.b64encode(data).decode()} end") == "so [assign] end"
+
+
 def test_secret_columns(docs, texts):
     assert secret_scan.find_secrets(docs).count() == len(texts)
     assert {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()} == dict(enumerate(texts))
