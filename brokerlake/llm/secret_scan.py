@@ -46,7 +46,6 @@ BASE64 = re.compile(f"(?<!{DIGIT})(?:{DIGIT}{{20,}}+|{DIGIT}{{4,}}+(?={BREAK}{DI
 OPEN_BASE64 = re.compile(rf"(?<!{DIGIT}){DIGIT}++(?:{BREAK}{DIGIT}++)*+[\x20\t\r\n]*(?:\\n?)?[\x20\t]*\Z")
 LEAST_DIGITS = 20
 WIDE = re.compile(rb"(?:[\t-~]\0){6}")  # ASCII characters in UTF-16; the shortest secret has more than twice as many
-LAYER_BYTES = 16 << 20  # a compressed part is read up to here
 PIECE = 1 << 20  # bytes or characters of a layer that are held at a time
 
 Data = Callable[[], Iterable[bytes]]  # each call reads the layer from its start
@@ -96,15 +95,36 @@ def _inflater(head: bytes):
 
 
 def _inflated(data: Data) -> Iterator[bytes]:
-    """What ``data`` holds if it is compressed."""
-    packed = b"".join(data())
-    try:
-        if packed[:3] == b"BZh":
-            yield bz2.BZ2Decompressor().decompress(packed, LAYER_BYTES)
-        else:
-            yield zlib.decompressobj(47).decompress(packed, LAYER_BYTES)
-    except (zlib.error, OSError):
-        return
+    """What all compressed members of ``data`` hold, and as it is what follows them or cannot be inflated."""
+    inflater, plain, rest = None, False, b""
+    for piece in data():
+        rest += piece
+        while rest and not plain:
+            if inflater is None:
+                if len(rest) < 3:
+                    break
+                inflater = _inflater(rest)
+                plain = inflater is None
+                continue
+            try:
+                out = inflater.decompress(rest, PIECE)
+            except (zlib.error, OSError):
+                plain = True
+                continue
+            yield out
+            if inflater.eof:
+                rest, inflater = inflater.unused_data.lstrip(b"\0"), None
+                continue
+            rest = getattr(inflater, "unconsumed_tail", b"")
+            while not rest and len(out) == PIECE and not inflater.eof:
+                out = inflater.decompress(b"", PIECE)
+                yield out
+            if inflater.eof:
+                rest, inflater = inflater.unused_data.lstrip(b"\0"), None
+        if plain:
+            yield rest
+            rest = b""
+    yield rest
 
 
 def _is_packed(start: bytes) -> bool:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import bz2
+import gzip
 import os
 import random
 import re
@@ -225,6 +227,20 @@ def test_secrets_in_unprintable_layers():
         assert secret_scan.redact(f"so {base64.b64encode(data).decode()} end") == "so [assign] end"
 
 
+@pytest.mark.parametrize("module", [gzip, bz2])
+def test_secrets_far_into_compressed_layers(module):
+    # The credential is made up for the test.
+    secret = b" password=hunter2hunter2"
+    for data in (module.compress(b"one") + module.compress(secret), module.compress("né ".encode() * (5 << 20) + secret)):
+        assert secret_scan.redact(f"so {base64.b64encode(data).decode()} end") == "so [assign] end"
+
+
+def test_secrets_across_pieces():
+    # The credentials are made up for the test.
+    for text, kinds in (("so password  =  'hunter2hunter2 ", {0}), ("password: secret: abcdefghijk", set())):
+        assert all(secret_scan._plain_kinds([text[:i], text[i:]]) == kinds for i in range(len(text)))
+
+
 def test_secret_columns(docs, texts):
     assert secret_scan.find_secrets(docs).count() == len(texts)
     assert {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()} == dict(enumerate(texts))
