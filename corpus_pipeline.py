@@ -27,15 +27,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key``, written so that it stays: ids may be null or repeated."""
+    return materialize(docs.select(F.monotonically_increasing_id().alias("row_key"), "*"), "keyed")
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """One row of each group of near-duplicates: the one with the smallest id, or any if none has an id.
+
+    Rows are told apart by themselves, so repeated rows are near-duplicates too, and rows without an id stay in.
+    """
+    keyed = _with_row_keys(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), "row_key")
+    groups = simhash.near_duplicates(keyed.select(order.alias("row"), "text"), shingle_words=3, max_distance=3, key="row")
+    first = groups.where("row = component_id").select("row.row_key")
+    return keyed.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of 35 words or more that occur elsewhere; those with nothing left go."""
-    cut = substring_dedup.remove_repeats(docs, window_words=35).where("n_removed = 0 OR n_removed < n_words")
+    cut = substring_dedup.remove_repeats(_with_row_keys(docs), window_words=35, key="row_key").where("n_removed = 0 OR n_removed < n_words")
     changed = cut.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
     return _with_length(changed).select(docs.columns)
 
