@@ -26,6 +26,8 @@ from brokerlake.llm.common import map_batches, materialize
 from brokerlake.llm.components import connected_components
 
 LEAST_SAMPLE = 32  # vectors of the sample that a node needs to be split
+MOST_SPILLED = 1.3  # vectors in both halves of a split, for each vector of the node
+DIRECTIONS = 4  # tried before a node stays whole
 
 
 @dataclass
@@ -60,7 +62,10 @@ class Forest:
 def fit_forest(
     sample: np.ndarray, total: int, min_cosine: float, trees: int = 6, leaf_size: int = 1_000, seed: int = 11
 ) -> Forest:
-    """Split the unit vectors of ``sample``, which stand for ``total``, until a leaf holds about ``leaf_size``."""
+    """Split the unit vectors of ``sample``, which stand for ``total``, until a leaf holds about ``leaf_size``.
+
+    Vectors so close to each other that most would go to both halves stay in one leaf, however many they are.
+    """
     random, size = np.random.default_rng(seed), sample.shape[1]
     # Half a standard deviation of the projected difference of two vectors that are just close enough.
     spill = 0.5 * np.sqrt(max(0.0, 2 - 2 * min_cosine) / max(size, 1))
@@ -69,13 +74,14 @@ def fit_forest(
     def split(members: np.ndarray) -> Node:
         nonlocal leaves
         if len(members) * share > leaf_size and len(members) >= LEAST_SAMPLE:
-            direction = random.normal(size=size)
-            direction /= np.linalg.norm(direction)
-            along = sample[members] @ direction
-            middle = float(np.median(along))
-            low, high = members[along <= middle + spill], members[along >= middle - spill]
-            if max(len(low), len(high)) < 0.9 * len(members):
-                return Node(direction, middle, split(low), split(high))
+            for _ in range(DIRECTIONS):
+                direction = random.normal(size=size)
+                direction /= np.linalg.norm(direction)
+                along = sample[members] @ direction
+                middle = float(np.median(along))
+                low, high = members[along <= middle + spill], members[along >= middle - spill]
+                if len(low) + len(high) <= MOST_SPILLED * len(members):
+                    return Node(direction, middle, split(low), split(high))
         leaves += 1
         return Node(leaf=leaves - 1)
 
@@ -169,15 +175,15 @@ def near_duplicate_vectors(
         counts, root = np.zeros(len(cell), np.int64), np.arange(len(cell))
         same = cell["low"][0] == cell["high"][0]
         left, right = (np.arange(len(cell)),) * 2 if same else (np.flatnonzero(low), np.flatnonzero(~low))
-        found = [_linked(matrix[left[i : i + 1000]], matrix[right], min_cosine) for i in range(0, len(left), 1000)]
-        a = np.concatenate([left[p[0] + 1000 * i] for i, p in enumerate(found)] or [left[:0]])
-        b = np.concatenate([right[p[1]] for p in found] or [right[:0]])
-        a, b = (a[a < b], b[a < b]) if same else (a, b)
-        if len(a):
-            root = _spanning(a, b, len(cell))
-            new = _first_shared(cell["leaves"].tolist(), a, b, int(cell["leaf"][0]))
-            np.add.at(counts, a[new], copies[b[new]])
-            np.add.at(counts, b[new], copies[a[new]])
+        for i in range(0, len(left), 1000):  # in close groups nearly all pairs are links, too many to hold at once
+            a, b = _linked(matrix[left[i : i + 1000]], matrix[right], min_cosine)
+            a, b = left[a + i], right[b]
+            a, b = (a[a < b], b[a < b]) if same else (a, b)
+            if len(a):
+                root = _spanning(np.append(a, np.arange(len(cell))), np.append(b, root), len(cell))
+                new = _first_shared(cell["leaves"].tolist(), a, b, int(cell["leaf"][0]))
+                np.add.at(counts, a[new], copies[b[new]])
+                np.add.at(counts, b[new], copies[a[new]])
         out = pd.DataFrame({"class": ids, "links": counts, "root": ids[root]})
         return out[(out["links"] > 0) | (out["root"] != out["class"])]
 

@@ -27,6 +27,16 @@ def test_links_and_components(spark, limits):
     assert found == expected | {len(units) + i: (0, len(units) + i) for i in range(len(odd))}
 
 
+def test_a_large_close_group_is_not_copied_to_many_leaves():
+    random = np.random.default_rng(2)
+    near = random.normal(size=64) + random.normal(scale=0.27, size=(5_000, 64))
+    vectors = np.concatenate([near, random.normal(size=(10_000, 64))])
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    forest = embedding_dedup.fit_forest(vectors, 50_000, 0.9)
+    places = np.bincount(forest.leaves(vectors)[0])
+    assert places[:5_000].mean() <= 5 * len(forest.trees)
+
+
 def test_no_vectors(spark):
     rows = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert embedding_dedup.near_duplicate_vectors(rows).count() == 0
