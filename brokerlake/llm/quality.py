@@ -74,15 +74,15 @@ def _ngram_buckets(docs: DataFrame, text: str, buckets: int, *columns: str) -> D
 
 
 def importance(
-    docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", buckets: int = 1 << 16, trusted_rows: int = 20_000
+    docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", buckets: int = 1 << 16
 ) -> DataFrame:
     """``key`` and ``importance``, the mean log-likelihood ratio of each text's n-grams; no row without words.
 
-    ``trusted`` holds keys of trusted texts, of which at most ``trusted_rows``
-    are used, picked by hash. The corpus counts cover all of ``docs``.
+    ``trusted`` holds keys of trusted texts. The counts cover all of them, and
+    all of ``docs``.
     """
-    sample = trusted.select(key).distinct().orderBy(F.xxhash64(key), key).limit(trusted_rows).withColumn("trusted", F.lit(1))
-    flagged = docs.select(key, text).join(F.broadcast(sample), key, "left")
+    keys = trusted.select(key).distinct().withColumn("trusted", F.lit(1))
+    flagged = docs.select(key, text).join(keys, key, "left")
     counts = _ngram_buckets(flagged, text, buckets, "trusted").groupBy("bucket").agg(
         F.count("*").alias("all"), F.count("trusted").alias("target")
     )

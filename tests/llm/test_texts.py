@@ -119,6 +119,13 @@ def test_quality_keeps_texts_like_the_trusted_ones(spark):
     assert {r.doc_id for r in verdicts.where("kept").collect()} == set(range(40))
 
 
+def test_every_trusted_text_counts(spark):
+    # Each trusted text has a word of its own, which is likelier in trusted texts than in all.
+    docs = spark.range(42_000).selectExpr("id AS doc_id", "concat('w', id) AS text")
+    scored = quality.importance(docs, docs.where("doc_id < 21000").select("doc_id"), buckets=1 << 30)
+    assert scored.where("doc_id < 21000 AND importance > 0").count() == 21_000
+
+
 def test_bpe_equals_the_library_and_decodes(docs, texts):
     path = vocabulary("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
