@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerlake.llm.common import map_batches
@@ -111,14 +111,22 @@ def train(texts: list[str], languages: list[str], epochs: int = 5, seed: int = 7
 
 
 def train_on(
-    labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", sample_rows: int = 2_000,
+    labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", language_rows: int = 500,
     sample_characters: int = 2_000,
 ) -> LanguageModel:
-    """Train on at most ``sample_rows`` rows of ``labelled`` picked by the hash of their key, ``sample_characters`` of each."""
+    """Train on ``sample_characters`` of at most ``language_rows`` rows of each language, all rows of a rarer one.
+
+    They are picked by the hash of key and text, so a language is learned however small its share is.
+    """
     usable = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    chosen = usable.select(key).orderBy(F.xxhash64(key), key).limit(sample_rows)
-    part = F.substring(text, 1, sample_characters).alias("text")
-    rows = usable.join(F.broadcast(chosen), key, "left_semi").orderBy(key).select(part, F.col(language).alias("lang")).collect()
+    usable = usable.select(F.col(language).alias("lang"), F.substring(text, 1, sample_characters).alias("text"), F.col(key).alias("key"))
+    usable = usable.where(F.col("text").rlike(r"\p{L}")).withColumn("place", F.xxhash64("key", "text"))
+    counts = usable.groupBy("lang").agg(F.count("*").alias("rows"))  # one row for each language
+    # Twice the rows needed are expected below the limit, so only few are ranked.
+    share = (F.col("place") / F.lit(2.0**64) + 0.5) * F.col("rows")
+    few = usable.join(F.broadcast(counts), "lang").where((share < 2 * language_rows) | (F.col("rows") <= 2 * language_rows))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))
+    rows = few.withColumn("rank", rank).where(F.col("rank") <= language_rows).orderBy("key", "text").select("text", "lang").collect()
     rows = [r for r in rows if LETTER.search(r.text)]
     return train([r.text for r in rows], [r.lang for r in rows])
 

@@ -264,6 +264,12 @@ def test_language_on_held_out_texts(spark):
     assert model.predict([None, "", "12 !?", "über größe " * 20_000]) [:3] == [("und", 0.0)] * 3
 
 
+def test_a_rare_language_is_learned(spark):
+    rows = [(i, f"{'kxq' if i in (2584, 3925) else 'lorem' if i % 3 else 'größe'} {i}", "cc" if i in (2584, 3925) else "aa" if i % 3 else "bb") for i in range(9_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.train_on(docs).languages == ["aa", "bb", "cc"]
+
+
 def test_toxicity_on_held_out_texts():
     rnd = random.Random(6)
     # "grumbax" stands in for an insult.
