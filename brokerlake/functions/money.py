@@ -31,6 +31,12 @@ def exact_sum(c: Column | str) -> Column:
     return F.coalesce(total + rest, total, rest)
 
 
+def joined_total(exact: Column | str, other: Column | str) -> Column:
+    """One double from the sums of both ``exact_parts``; a missing sum counts as 0."""
+    exact, other = (F.col(c) if isinstance(c, str) else c for c in (exact, other))
+    return F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(other, F.lit(0.0))
+
+
 def negate(c: Column) -> Column:
     """0 minus the value, so a zero never comes out as -0.0."""
     return F.lit(0.0) - c

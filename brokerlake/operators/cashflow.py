@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brokerlake.functions.calendar import (
@@ -25,7 +25,7 @@ from brokerlake.functions.calendar import (
     utc_month,
     window_start,
 )
-from brokerlake.functions.money import exact_sum
+from brokerlake.functions.money import exact_parts, exact_sum, joined_total
 
 DEFAULT_START = "2025-03-26 00:00:00"
 DEFAULT_END = "2025-05-26 00:00:00"
@@ -293,3 +293,65 @@ def cohort_deposit_retention(users: DataFrame, deposits: DataFrame) -> DataFrame
         F.col("cohort_size").cast("bigint"),
         F.coalesce("depositors", F.lit(0)).cast("bigint").alias("depositors"),
     )
+
+
+def account_statement(deposits: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per account and UTC day: money in and out, the result of positions closed that day, and the balance after it.
+
+    ``deposits`` holds typed cash rows; rows equal in every column count once.
+    ``positions`` has one row per position. Facts are first added up per account
+    and day, so the running balance orders at most one row per day.
+    """
+    amount, day = F.col("transaction_amount"), F.to_date("transaction_created")
+    cash = deposits.where(F.lower("transaction_type").isin("deposit", "withdrawal") & day.isNotNull()).distinct()
+    entries = cash.select(
+        "user_id", day.alias("day"),
+        F.when(is_type("deposit"), amount).alias("deposits"), F.when(is_type("withdrawal"), amount).alias("withdrawals"),
+    ).unionByName(
+        positions.where(F.col("position_closed").isNotNull()).select(
+            "user_id", F.to_date("position_closed").alias("day"), F.col("net_pnl_real").alias("trading_result")
+        ),
+        allowMissingColumns=True,
+    )
+    signs = {"deposits": 1, "withdrawals": -1, "trading_result": 1}
+    sums = []
+    for name in signs:
+        exact, other = exact_parts(name)
+        sums += [F.coalesce(F.sum(exact), F.lit(0)).alias(f"{name}_exact"), F.coalesce(F.sum(other), F.lit(0.0)).alias(f"{name}_other")]
+    daily = entries.groupBy("user_id", "day").agg(*sums)
+    so_far = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def balance(part: str) -> Column:
+        return F.sum(sum((F.col(f"{name}_{part}") * sign for name, sign in signs.items()), F.lit(0))).over(so_far)
+
+    return daily.select(
+        "user_id",
+        "day",
+        *[joined_total(f"{name}_exact", f"{name}_other").alias(name) for name in signs],
+        joined_total(balance("exact"), balance("other")).alias("running_balance"),
+    )
+
+
+def deposit_method_first_use(deposits: DataFrame) -> DataFrame:
+    """Per depositing account: its first deposit and payment method, and when it first used another.
+
+    The first deposit is the earliest, then the one with the smallest id, then
+    the first method in text order. Deposits are reduced to the first of each
+    account and method; of those the first row is the first deposit, and the
+    next one the first use of another method. No method is a method too.
+    """
+    order = ("transaction_created", F.col("transaction_id").isNull().alias("no_id"), "transaction_id")
+    paid = deposits.where(is_type("deposit") & F.col("transaction_created").isNotNull())
+    firsts = paid.groupBy("user_id", "payment_method").agg(F.min(F.struct(*order)).alias("first"))
+    by_first = Window.partitionBy("user_id").orderBy("first", F.col("payment_method").asc_nulls_last())
+    return (
+        firsts.select(
+            "user_id",
+            F.col("first.transaction_created").alias("first_deposit"),
+            F.col("payment_method").alias("first_method"),
+            F.lead("first.transaction_created").over(by_first).alias("changed_at"),
+            F.row_number().over(by_first).alias("place"),
+        )
+        .where("place = 1")
+        .select("user_id", "first_deposit", "first_method", F.col("changed_at").isNotNull().alias("changed_later"), "changed_at")
+    )

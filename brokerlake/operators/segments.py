@@ -43,13 +43,25 @@ def user_features(
     Both fact aggregates have one row per account, so the two left joins carry
     no skew whatever the activity of a single account.
     """
-    cutoff = ts_literal(as_datetime(as_of))
-    candidates = users.where(F.col("registered").isNull() | (F.col("registered") <= cutoff)).select(
-        "user_id", "registered", "training_balance"
-    )
-    joined = candidates.join(deposit_count_by_user(deposits, as_of), "user_id", "left").join(
-        trade_activity_by_user(trades, as_of), "user_id", "left"
+    return _features(
+        _registered_by(users, as_of)
+        .join(deposit_count_by_user(deposits, as_of), "user_id", "left")
+        .join(trade_activity_by_user(trades, as_of), "user_id", "left")
     )
+
+
+def with_activity(users: DataFrame, activity: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The same features where each account's deposits and trades are already counted in ``activity``."""
+    return _features(_registered_by(users, as_of).join(activity, "user_id", "left"))
+
+
+def _registered_by(users: DataFrame, as_of) -> DataFrame:
+    cutoff = ts_literal(as_datetime(as_of))
+    known = users.where(F.col("registered").isNull() | (F.col("registered") <= cutoff))
+    return known.select("user_id", "registered", "training_balance")
+
+
+def _features(joined: DataFrame) -> DataFrame:
     return joined.select(
         "user_id",
         "registered",

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from brokerlake.functions.calendar import utc_month
 from brokerlake.operators import cleaning, landing, loading
 from brokerlake.schemas import DEPOSIT_COLUMNS, TRADE_COLUMNS, USER_COLUMNS, conform, struct_type
-from brokerlake.sinks.storage import TableStore, new_run_id
-from brokerlake.sources.exports import EXPORT_ROW_KEYS, read_table
+from brokerlake.sinks.storage import Entries, TableStore, new_run_id
+from brokerlake.sources.exports import EXPORT_ROW_KEYS, read_export
 from brokerlake.sources.landed_csv import landed_records
 
 STORED = {"users": USER_COLUMNS, "deposits": DEPOSIT_COLUMNS, "trades": TRADE_COLUMNS}
@@ -25,9 +25,13 @@ MONTH_COLUMN = "created_month"
 CREATED = {"deposits": "transaction_created", "trades": "position_created"}
 
 
-def read_stored(store: TableStore, name: str) -> DataFrame | None:
-    """A stored table with exactly its declared columns (the month partition column dropped)."""
-    df = store.read(name, struct_type(STORED[name]) if name in STORED else None)
+# A checksum of each landed fact record, by which later loads tell that they hold it already.
+ROW_KEY = "_row_key"
+
+
+def read_stored(store: TableStore, name: str, staged: Entries = ()) -> DataFrame | None:
+    """A stored table with exactly its declared columns (month and checksum dropped); see ``TableStore.read``."""
+    df = store.read(name, struct_type(STORED[name]) if name in STORED else None, staged)
     if df is None:
         return None
     return conform(df, STORED[name]) if name in STORED else df
@@ -63,10 +67,16 @@ def core_tables_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     store = TableStore.of_job(spark, output_dir, "core_tables", data_dir)
     run_id = new_run_id()
+    store.commit(run_id, stage_refresh(spark, data_dir, store, run_id))
+    return _counts(store, {"users": "users", "deposits": "deposits", "trades": "trades"})
+
+
+def stage_refresh(spark: SparkSession, data_dir: str, store: TableStore, run_id: str) -> list[tuple[str, str, str]]:
+    """Write what a full refresh replaces, not yet visible; returns what to commit."""
     raw = {
-        "raw_users": read_table(spark, data_dir, "user_export"),
-        "raw_deposits": cleaning.dedup_rows(read_table(spark, data_dir, "cash_export"), EXPORT_ROW_KEYS["cash_export"]),
-        "raw_trades": cleaning.dedup_rows(read_table(spark, data_dir, "trade_export"), EXPORT_ROW_KEYS["trade_export"]),
+        "raw_users": read_export(spark, data_dir, "user_export"),
+        "raw_deposits": cleaning.dedup_rows(read_export(spark, data_dir, "cash_export"), EXPORT_ROW_KEYS["cash_export"]),
+        "raw_trades": cleaning.dedup_rows(read_export(spark, data_dir, "trade_export"), EXPORT_ROW_KEYS["trade_export"]),
     }
     entries = [(name, "replace", store.stage(name, df, run_id)) for name, df in raw.items()]
     # The clean tables are built from the raw snapshots just written, which cuts the lineage.
@@ -86,11 +96,9 @@ def core_tables_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
     }
     entries += [(name, "replace", store.stage(name, df, run_id)) for name, df in quarantine.items()]
     # The new tables hold no landed rows, so the next incremental load has to read every landed file again.
-    landed = read_table(spark, data_dir, "landed_files").select("file_id", "landed_at")
+    landed = read_export(spark, data_dir, "landed_files").select("file_id", "landed_at")
     none_loaded = spark.createDataFrame([], landed.schema)
-    entries.append(("loaded_files", "replace", store.stage("loaded_files", none_loaded, run_id)))
-    store.commit(run_id, entries)
-    return _counts(store, {"users": "users", "deposits": "deposits", "trades": "trades"})
+    return entries + [("loaded_files", "replace", store.stage("loaded_files", none_loaded, run_id))]
 
 
 def _incoming_users(files: DataFrame) -> DataFrame:
@@ -106,8 +114,8 @@ def upsert_users(spark: SparkSession, data_dir: str, output_dir: str | None = No
     The merged table is written as a new snapshot and then made current.
     """
     store = TableStore.of_job(spark, output_dir, "users_merge", data_dir)
-    stored = cleaning.latest_users(cleaning.clean_users(read_table(spark, data_dir, "user_export")))
-    merged = loading.upsert_users(stored, _incoming_users(read_table(spark, data_dir, "landed_files")))
+    stored = cleaning.latest_users(cleaning.clean_users(read_export(spark, data_dir, "user_export")))
+    merged = loading.upsert_users(stored, _incoming_users(read_export(spark, data_dir, "landed_files")))
     store.replace("users", merged)
     return read_stored(store, "users")
 
@@ -119,25 +127,37 @@ def incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None
     empty). Files whose id is not yet recorded are parsed and typed; users
     are merged, trades of known users and all deposits appended, and the
     loaded file ids recorded, all in one commit. A rerun finds the files
-    recorded and appends nothing.
+    recorded and appends nothing; a window that lands again under a new file
+    id brings only the records that are not stored yet.
     """
     store = TableStore.of_job(spark, output_dir, "incremental", data_dir)
     if not store.exists("users"):
         core_tables_refresh(spark, data_dir, store.root)
-    files = read_table(spark, data_dir, "landed_files")
-    loaded = store.read("loaded_files")
-    new_files = files if loaded is None else files.join(loaded.select("file_id"), "file_id", "left_anti")
     run_id = new_run_id()
-    users = cleaning.latest_users(read_stored(store, "users"))
-    merged = loading.upsert_users(users, _incoming_users(new_files))
-    users_folder = store.stage("users", merged, run_id)
+    store.commit(run_id, stage_landed_files(spark, data_dir, store, run_id))
+    return _counts(store, {"users": "users", "deposits": "deposits", "trades": "trades"})
+
+
+def stage_landed_files(
+    spark: SparkSession, data_dir: str, store: TableStore, run_id: str, staged: Entries = ()
+) -> list[tuple[str, str, str]]:
+    """Write what the files not yet loaded add to the stored tables, not yet visible; returns what to commit.
+
+    ``staged`` holds what the same run is about to commit before it.
+    """
+    files = read_export(spark, data_dir, "landed_files")
+    loaded = store.read("loaded_files", files.select("file_id", "landed_at").schema, staged)
+    new_files = files.join(loaded.select("file_id"), "file_id", "left_anti")
+    users = cleaning.latest_users(read_stored(store, "users", staged))
+    users_folder = store.stage("users", loading.upsert_users(users, _incoming_users(new_files)), run_id)
     merged_users = spark.read.parquet(users_folder)
     entries = [("users", "replace", users_folder)]
     for report, table in (("deposits", "deposits"), ("trading", "trades")):
-        facts = landing.typed_landed_facts(landing.landed_rows(new_files, report), report)
+        facts = landing.typed_landed_facts(landing.landed_rows(new_files, report), report, ROW_KEY)
+        stored = store.read(table, staged=staged)
+        if stored is not None and ROW_KEY in stored.columns:
+            facts = facts.join(stored.where(F.col(ROW_KEY).isNotNull()).select(ROW_KEY), ROW_KEY, "left_anti")
         if table == "trades":
             facts = loading.facts_of_known_users(facts, merged_users)
         entries.append((table, "append", store.stage(table, _with_month(facts, table), run_id, [MONTH_COLUMN])))
-    entries.append(("loaded_files", "append", store.stage("loaded_files", new_files.select("file_id", "landed_at"), run_id)))
-    store.commit(run_id, entries)
-    return _counts(store, {"users": "users", "deposits": "deposits", "trades": "trades"})
+    return entries + [("loaded_files", "append", store.stage("loaded_files", new_files.select("file_id", "landed_at"), run_id))]

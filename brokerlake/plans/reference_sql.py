@@ -430,3 +430,85 @@ SELECT strftime(g.cs, '%Y-%m') AS cohort, CAST(g.month_offset AS INTEGER) AS mon
        coalesce(a.depositors, 0) AS depositors
 FROM grid g LEFT JOIN active a ON g.cs = a.cs AND g.month_offset = a.month_offset"""
 ).replace("\n, cohorts AS", ",\ncohorts AS")
+
+# Positions, statements and people ---------------------------------------------------
+
+LATEST_POSITIONS_CTE = (
+    f"latest_positions AS (SELECT * EXCLUDE (unique_id) FROM (SELECT _t.unique_id, {_fact_select(TRADE_COLUMNS, _TRADE_RULES)} FROM "
+    f"(SELECT unique_id, {_token_select(TRADE_COLUMNS)} FROM trade_export) AS _t) WHERE position_id IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY position_id ORDER BY coalesce(lower(state) = 'closed', false) DESC, "
+    "position_closed DESC NULLS LAST, unique_id DESC) = 1)"
+)
+
+LATEST_POSITIONS_SQL = f"WITH {LATEST_POSITIONS_CTE} SELECT * FROM latest_positions"
+
+# Counts the open positions at every moment at which an exposure can peak: each opening and each midnight.
+EXPOSURE_PEAKS_SQL = f"""
+WITH {LATEST_POSITIONS_CTE},
+held AS (
+    SELECT coalesce(asset, '<none>') AS asset, position_created AS opened, position_closed AS closed,
+           CAST(coalesce(total_investment, 0) AS DECIMAL(24,6)) AS invested
+    FROM latest_positions WHERE position_created IS NOT NULL AND (position_closed IS NULL OR position_closed > position_created)
+),
+moments AS (
+    SELECT asset, opened AS moment FROM held
+    UNION SELECT asset, CAST(day AS TIMESTAMP) FROM (SELECT DISTINCT asset FROM held),
+          generate_series(TIMESTAMP '2024-08-01', TIMESTAMP '2025-05-31', INTERVAL 1 DAY) AS days(day)
+),
+sums AS (
+    SELECT m.asset, m.moment, sum(h.invested) AS exposure, count(*) AS positions
+    FROM moments m JOIN held h ON h.asset = m.asset AND h.opened <= m.moment AND (h.closed IS NULL OR h.closed > m.moment)
+    WHERE m.moment >= TIMESTAMP '2024-08-01' AND m.moment < TIMESTAMP '2025-06-01'
+    GROUP BY ALL
+)
+SELECT CAST(moment AS DATE) AS day, nullif(asset, '<none>') AS asset, CAST(exposure AS DOUBLE) AS peak_exposure, moment AS peak_at, positions
+FROM sums QUALIFY row_number() OVER (PARTITION BY CAST(moment AS DATE), sums.asset ORDER BY exposure DESC, moment) = 1
+"""
+
+ACCOUNT_STATEMENT_SQL = f"""
+WITH {CLEAN_DEPOSITS_CTE}, {LATEST_POSITIONS_CTE},
+entries AS (
+    SELECT user_id, CAST(transaction_created AS DATE) AS day, lower(transaction_type) AS kind, transaction_amount AS amount
+    FROM (SELECT DISTINCT * FROM clean_deposits) WHERE lower(transaction_type) IN ('deposit', 'withdrawal')
+    UNION ALL SELECT user_id, CAST(position_closed AS DATE), 'result', net_pnl_real FROM latest_positions
+),
+daily AS (
+    SELECT user_id, day,
+           coalesce(sum(CAST(amount AS DECIMAL(24,6))) FILTER (kind = 'deposit'), 0) AS deposits,
+           coalesce(sum(CAST(amount AS DECIMAL(24,6))) FILTER (kind = 'withdrawal'), 0) AS withdrawals,
+           coalesce(sum(CAST(amount AS DECIMAL(24,6))) FILTER (kind = 'result'), 0) AS trading_result
+    FROM entries WHERE day IS NOT NULL GROUP BY user_id, day
+)
+SELECT user_id, day, CAST(deposits AS DOUBLE) AS deposits, CAST(withdrawals AS DOUBLE) AS withdrawals,
+       CAST(trading_result AS DOUBLE) AS trading_result,
+       CAST(sum(deposits - withdrawals + trading_result) OVER (PARTITION BY user_id ORDER BY day) AS DOUBLE) AS running_balance
+FROM daily
+"""
+
+DEPOSIT_METHOD_FIRST_USE_SQL = f"""
+WITH {CLEAN_DEPOSITS_CTE},
+paid AS (SELECT * FROM clean_deposits WHERE lower(transaction_type) = 'deposit' AND transaction_created IS NOT NULL),
+firsts AS (
+    SELECT user_id, transaction_created AS first_deposit, payment_method AS first_method FROM paid
+    QUALIFY row_number() OVER (PARTITION BY user_id
+                               ORDER BY transaction_created, transaction_id NULLS LAST, payment_method NULLS LAST) = 1
+)
+SELECT f.user_id, f.first_deposit, f.first_method, min(p.transaction_created) IS NOT NULL AS changed_later,
+       min(p.transaction_created) AS changed_at
+FROM firsts f LEFT JOIN paid p ON p.user_id IS NOT DISTINCT FROM f.user_id AND p.payment_method IS DISTINCT FROM f.first_method
+GROUP BY ALL
+"""
+
+LINKED_ACCOUNTS_SQL = """
+WITH RECURSIVE identifiers AS (
+    SELECT id, 'email' AS kind, lower(trim(email)) AS value FROM user_export
+    UNION SELECT id, 'phone', regexp_replace(phone, '[^0-9]', '', 'g') FROM user_export
+    UNION SELECT id, 'android', lower(android_advertising_id) FROM user_export WHERE regexp_matches(lower(android_advertising_id), '[1-9a-z]')
+    UNION SELECT id, 'ios', lower(idfa) FROM user_export WHERE regexp_matches(lower(idfa), '[1-9a-z]')
+),
+links AS (
+    SELECT DISTINCT a.id AS a, b.id AS b FROM identifiers a JOIN identifiers b ON a.kind = b.kind AND a.value = b.value AND a.value <> ''
+),
+reach AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a)
+SELECT a AS user_id, min(b) AS group_id, count(*) AS accounts FROM reach GROUP BY a HAVING count(*) > 1
+"""

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from brokerlake.operators import cleaning
-from brokerlake.sources.exports import EXPORT_ROW_KEYS, read_table
+from brokerlake.sources.exports import EXPORT_ROW_KEYS, read_export
 
 
 class CoreTables:
@@ -22,7 +22,7 @@ class CoreTables:
         self.data_dir = data_dir
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return read_export(self.spark, self.data_dir, name)
 
     @cached_property
     def users(self) -> DataFrame:

@@ -18,6 +18,7 @@ import datetime as dt
 import hashlib
 import os
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,8 @@ def write_single_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+# What a run makes visible, in order: (table, 'replace' or 'append', folder).
+Entries = Sequence[tuple[str, str, str]]
 COMMIT_SCHEMA = "run_id string, seq int, table string, kind string, path string, committed_at timestamp_ntz"
 
 
@@ -106,7 +109,7 @@ class TableStore:
         writer.parquet(folder)
         return folder
 
-    def commit(self, run_id: str, entries: list[tuple[str, str, str]]) -> None:
+    def commit(self, run_id: str, entries: Entries) -> None:
         """Make staged folders visible: entries are (table, 'replace' or 'append', folder)."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(run_id, i, table, kind, path, now) for i, (table, kind, path) in enumerate(entries)]
@@ -128,37 +131,38 @@ class TableStore:
                 raise
             return None
 
-    def folders(self, name: str) -> list[str]:
-        """Committed folders that make up the table now (one small row per commit entry)."""
+    def run_ids(self) -> set[str]:
+        """The runs that have committed."""
         commits = self._commits()
-        if commits is None:
-            return []
-        entries = (
-            commits.where(F.col("table") == name)
-            .select("run_id", "seq", "kind", "path")
-            .orderBy("run_id", "seq")
-            .collect()
+        return set() if commits is None else {row["run_id"] for row in commits.select("run_id").distinct().collect()}
+
+    def folders(self, name: str, staged: Entries = ()) -> list[str]:
+        """Committed folders that make up the table now (one small row per commit entry).
+
+        With ``staged``, what a run is about to commit, the folders of the table after that commit.
+        """
+        commits = self._commits()
+        entries = [] if commits is None else (
+            commits.where(F.col("table") == name).orderBy("run_id", "seq").select("table", "kind", "path").collect()
         )
         current: list[str] = []
-        for entry in entries:
-            if entry["kind"] == "replace":
-                current = [entry["path"]]
-            else:
-                current.append(entry["path"])
+        for table, kind, path in [*entries, *staged]:
+            if table == name:
+                current = [path] if kind == "replace" else [*current, path]
         return current
 
     def exists(self, name: str) -> bool:
         return bool(self.folders(name))
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        """The table as committed now; each folder is read on its own (partition columns included).
+    def read(self, name: str, schema: StructType | None = None, staged: Entries = ()) -> DataFrame | None:
+        """The table as committed now, or after ``staged`` is committed too; each folder is read on its own (partition columns included).
 
         A committed folder without rows (an append of nothing) holds no data
         file and is skipped; a table with no rows at all comes back empty with
         ``schema``, or as None when no schema is given.
         """
         parts = []
-        for folder in self.folders(name):
+        for folder in self.folders(name, staged):
             try:
                 parts.append(self.spark.read.parquet(folder))
             except AnalysisException as error:
@@ -170,19 +174,11 @@ class TableStore:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` before it is read many times (as by an iterative fit).
+    """Write ``df`` once to the shared folder and return the written table.
 
-    With a checkpoint folder configured for the session (the cluster's shared
-    ``spark.checkpoint.dir``), the rows are checkpointed there, which survives
-    the loss of executors and cuts the lineage. Without one the frame is
-    returned as it is and recomputed on each read: nothing is cached that a
-    long-lived session would have to release.
+    For frames that are read many times, as by an iterative fit: later steps read
+    files instead of repeating the work, and losing an executor costs none of it.
     """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            context.setCheckpointDir(configured)
-    if context.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
-    return df
+    path = os.path.join(storage_root(df.sparkSession), "intermediate", new_run_id())
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -47,24 +47,22 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     )
 
 
-def _batch_key(batch_id: int) -> str:
+def batch_key(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
-def _committed_batches(store: TableStore) -> set[str]:
-    commits = store._commits()
-    if commits is None:
-        return set()
-    return {r["run_id"] for r in commits.select("run_id").distinct().collect()}
+def batch_is_committed(store: TableStore, batch_id: int) -> bool:
+    """Whether the store holds the results of a batch already, as after a stop between its commit and the stream's own."""
+    return batch_key(batch_id) in store.run_ids()
 
 
 def upsert_batches(store: TableStore, table: str):
     """A ``foreachBatch`` function that appends each batch's changed rows once, tagged by batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        key = _batch_key(batch_id)
-        if key in _committed_batches(store):
+        if batch_is_committed(store, batch_id):
             return
+        key = batch_key(batch_id)
         tagged = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         folder = store.stage(table, tagged, f"{key}-{uuid.uuid4().hex[:8]}")
         store.commit(key, [(table, "append", folder)])
@@ -157,9 +155,9 @@ def stream_landed_files(spark: SparkSession, data_dir: str, output_dir: str | No
     names = {"deposits": "deposits", "trading": "trades"}
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        key = _batch_key(batch_id)
-        if key in _committed_batches(store):
+        if batch_is_committed(store, batch_id):
             return
+        key = batch_key(batch_id)
         tag = f"{key}-{uuid.uuid4().hex[:8]}"
         typed = landing.ingest_counts(batch, row_key="_row_key")
         entries = []

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from brokerlake.sources.exports import read_table
-from brokerlake.operators import loading
-from brokerlake.plans import load_jobs
+from brokerlake.operators import loading, reports
+from brokerlake.plans import load_jobs, nightly_jobs
 from brokerlake.schemas import USER_COLUMNS, struct_type
 from brokerlake.sinks.storage import TableStore
+from tests.helpers import sorted_rows
 
 
 def _counts(df):
@@ -72,3 +75,40 @@ def test_upsert_takes_supplied_columns_only(spark):
     assert rows[3]["phone"] == "+3" and rows[3]["city"] is None
     twice = {r["user_id"]: tuple(r) for r in loading.upsert_users(merged, incoming).collect()}
     assert twice == {k: tuple(v) for k, v in rows.items()}
+
+
+def test_a_window_that_lands_again_adds_nothing(spark, sf001, tmp_path):
+    """The same files under new ids, found by a later run, and one of them with a record that is new."""
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    for name in ("user_export", "cash_export", "trade_export", "landed_files"):
+        read_table(spark, sf001, name).write.parquet(f"{data}/{name}.parquet")
+    first = _counts(load_jobs.incremental_load(spark, data, out))
+    files = read_table(spark, sf001, "landed_files").where("report <> 'users'")
+    again = files.withColumn("file_id", F.col("file_id") + 1000)
+    again.write.mode("append").parquet(f"{data}/landed_files.parquet")
+    assert _counts(load_jobs.incremental_load(spark, data, out)) == first
+    # Made up: one deposits file lands once more with a further record.
+    longer = F.concat("body", F.lit("\nnew0001,999000999,$1.00,80000007"))
+    one = files.where("report = 'deposits' AND body LIKE 'Unique ID,Transaction ID,%'").limit(1).withColumn("file_id", F.lit(9).cast("long"))
+    one.withColumn("body", longer).write.mode("append").parquet(f"{data}/landed_files.parquet")
+    assert _counts(load_jobs.incremental_load(spark, data, out)) == first | {"deposits": first["deposits"] + 1}
+
+
+def test_nightly_run_publishes_all_tables_from_the_stored_ones(spark, sf001, tmp_path):
+    out = str(tmp_path / "out")
+    first = _counts(nightly_jobs.nightly_reporting_run(spark, sf001, output_dir=out))
+    loaded = _counts(load_jobs.incremental_load(spark, sf001, str(tmp_path / "loaded")))
+    assert list(first) == ["users", "deposits", "trades", "winners", "losers", "new", "top_depositors"]
+    assert {name: first[name] for name in loaded} == loaded
+    store = TableStore(spark, out)
+    stored = [load_jobs.read_stored(store, name) for name in ("users", "deposits", "trades")]
+    expected = reports.top_depositors(*stored)
+    written = store.read("top_depositors")
+    assert written.columns[0] == "ID Usuário" and written.columns[-1] == "PNL"
+    assert sorted_rows(written.collect()) == sorted_rows(expected.collect())
+    assert _counts(nightly_jobs.nightly_reporting_run(spark, sf001, output_dir=out)) == first
+
+
+def test_nightly_run_without_any_export(spark, tmp_path):
+    counts = _counts(nightly_jobs.nightly_reporting_run(spark, str(tmp_path / "nothing"), output_dir=str(tmp_path / "out")))
+    assert len(counts) == 7 and set(counts.values()) == {0}

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from brokerlake.functions.money import exact_sum, negate
 from brokerlake.operators import cashflow
-from brokerlake.plans import jobs, landing_jobs
+from brokerlake.plans import analytics_jobs, jobs, landing_jobs
 from brokerlake.streaming import jobs as streams
+from brokerlake.streaming import memberships
 from tests.helpers import sorted_rows
 
 
@@ -39,3 +40,26 @@ def test_stream_landed_files_equals_ingest(spark, sf001, scratch_dir, tmp_path):
     assert got == {r["report"]: r["row_count"] for r in batch.collect()}
     again = {r["report"]: r["row_count"] for r in streams.stream_landed_files(spark, sf001, scratch_dir).collect()}
     assert again == got
+
+
+def _split(spark, source, target, name, parts, seed):
+    """Write one export as several files whose lines are mixed."""
+    rows = spark.read.parquet(f"{source}/{name}.parquet")
+    rows.orderBy(F.xxhash64("unique_id", F.lit(seed))).repartition(parts).write.mode("append").parquet(f"{target}/{name}.parquet")
+
+
+def test_stream_memberships_equal_batch_in_any_order_and_after_a_restart(spark, sf001, tmp_path):
+    expected = sorted_rows(analytics_jobs.publish_segment_tables(spark, sf001, output_dir=str(tmp_path / "batch")).collect())
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    spark.read.parquet(f"{sf001}/user_export.parquet").write.parquet(f"{data}/user_export.parquet")
+    _split(spark, sf001, data, "trade_export", 2, 1)
+    spark.read.parquet(f"{sf001}/cash_export.parquet").limit(0).write.parquet(f"{data}/cash_export.parquet")
+    early = memberships.stream_segment_memberships(spark, data, output_dir=out, files_per_batch=2).collect()
+    assert not [r for r in early if r.segment_table != "new"]  # nobody has deposited yet
+    _split(spark, sf001, data, "cash_export", 2, 2)
+    _split(spark, sf001, data, "trade_export", 1, 3)  # all trades again: repeated lines change nothing
+    late = memberships.stream_segment_memberships(spark, data, output_dir=out, files_per_batch=2)
+    assert sorted_rows(late.collect()) == expected
+    ended = {(r.segment, r.user_id) for r in early} - {(r.segment, r.user_id) for r in late.collect()}
+    assert ended  # deposits ended some practice-account memberships
+    assert sorted_rows(memberships.stream_segment_memberships(spark, data, output_dir=out, files_per_batch=2).collect()) == expected
