@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlake.llm import bpe, embedding_dedup, language, packing, quality, secret_scan, simhash, substring_dedup, token_files, toxicity
+from brokerlake.llm import bpe, embedding_dedup, infilling, language, packing, quality, secret_scan, simhash, substring_dedup, token_files, toxicity
 from brokerlake.llm.common import materialize, new_folder
 from brokerlake.sources.exports import read_table
 
@@ -113,3 +113,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half of the documents rewritten to prefix, suffix and middle: where they were cut, and checksums of both texts."""
+    rewritten = infilling.rearrange(read_table(spark, data_dir, "documents"))
+    return rewritten.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(infilling.restore(), 256).alias("restored_sha256"),
+    )
