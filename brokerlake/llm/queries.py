@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlake.llm import bpe, embedding_dedup, infilling, language, packing, quality, secret_scan, simhash, substring_dedup, token_files, toxicity
+from brokerlake.llm import bpe, embedding_dedup, infilling, language, packing, quality, secret_scan, simhash, substring_dedup, token_files, toxicity, whitening
 from brokerlake.llm.common import materialize, new_folder
 from brokerlake.sources.exports import read_table
 
@@ -122,3 +122,9 @@ def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2(infilling.restore(), 256).alias("restored_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings on their eight leading components, scaled to unit variance; null where a deviation exceeds a long."""
+    found = whitening.whiten(read_table(spark, data_dir, "embeddings"), components=8)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
