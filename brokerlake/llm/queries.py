@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlake.llm import bpe, embedding_dedup, infilling, language, packing, quality, secret_scan, simhash, substring_dedup, token_files, toxicity, whitening
+from brokerlake.llm import bpe, embedding_dedup, infilling, language, packing, personal_data, quality, secret_scan, simhash, substring_dedup, token_files, toxicity, whitening
 from brokerlake.llm.common import materialize, new_folder
 from brokerlake.sources.exports import read_table
 
@@ -77,23 +77,29 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def _places(spans):
+    """Spans as text: kind, start and end of each, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def _count(spans, kind: str):
+    return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts of the plain ones by kind, and the places of all."""
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
     plain = F.filter("secrets", lambda s: ~s.hidden)
+    counts = [_count(plain, kind) for kind in secret_scan.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_places(plain), 256).alias("base_sha256"), _places("secrets").alias("spans"))
 
-    def places(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
-    def count(kind):
-        return F.size(F.filter(plain, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
-
-    return found.select(
-        "doc_id",
-        *map(count, secret_scan.KINDS),
-        F.sha2(places(plain), 256).alias("base_sha256"),
-        places("secrets").alias("spans"),
-    )
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of what exact patterns find by kind, and the places of all."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    certain = F.filter("spans", lambda s: s.certain)
+    counts = [_count(certain, kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_places(certain), 256).alias("base_sha256"), _places("spans").alias("spans"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
