@@ -8,7 +8,9 @@ directory, one row per affiliate, is the small side of any join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerlake.functions.calendar import offset_month
@@ -76,6 +78,66 @@ def directory(directory_pages: DataFrame, with_position: bool = False) -> DataFr
     return records.select(*fields, *position)
 
 
+def directory_changes(*pages: DataFrame) -> DataFrame:
+    """Per affiliate, the directory fields whose value is not the same in all of its records.
+
+    ``pages`` are tables of fetched directory pages. An affiliate's records are
+    ordered by fetch time, page and position; it has about one for each fetch, so
+    ordering them is cheap. A missing field is null, which is a value like any
+    other, and numbers are given as text. ``changed_at`` is when the last record
+    was fetched that differs from the one before it.
+    """
+    records = reduce(DataFrame.unionByName, [page_records(p, "directory", carry=("fetched_at",)) for p in pages])
+    values = {name: F.try_variant_get("record", f"$.{name}", kind).cast("string") for name, kind in DIRECTORY_COLUMNS if name != "id"}
+    order = ("fetched_at", "page_id", "record_no")
+    versions = records.select(
+        F.try_variant_get("record", "$.id", "bigint").alias("affiliate"),
+        F.struct(*order).alias("version"),
+        F.struct(*[value.alias(name) for name, value in values.items()]).alias("now"),
+    ).where(F.col("affiliate").isNotNull())
+    compared = versions.withColumn("before", F.lag("now").over(Window.partitionBy("affiliate").orderBy("version")))
+    fields = [
+        F.struct(
+            F.lit(name).alias("field"),
+            F.col(f"now.{name}").alias("value"),
+            (F.col("before").isNotNull() & ~F.col(f"now.{name}").eqNullSafe(F.col(f"before.{name}"))).alias("changed"),
+        )
+        for name in values
+    ]
+    return (
+        compared.select("affiliate", "version", F.explode(F.array(*fields)).alias("f"))
+        .select("affiliate", "version", "f.*")
+        .groupBy("affiliate", "field")
+        .agg(
+            (F.count_distinct("value") + F.max(F.col("value").isNull().cast("int"))).cast("bigint").alias("distinct_values"),
+            F.min_by("value", "version").alias("first_value"),
+            F.max_by("value", "version").alias("last_value"),
+            F.max(F.when(F.col("changed"), F.col("version.fetched_at"))).alias("changed_at"),
+        )
+        .where("distinct_values > 1")
+    )
+
+
+def dollar_text(amount: Column | str) -> Column:
+    """An amount as text with two decimals and the sign after the '$': '$1234.50', '$-12.30', '$0.00'."""
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return F.concat(F.lit("$"), F.coalesce(amount, F.lit(0.0)).cast("decimal(38,2)").cast("string"))
+
+
+def closing_summary(roi: DataFrame) -> DataFrame:
+    """The ROI report's grand totals and number of rows as labelled text lines."""
+    totals = roi.agg(*_grand_totals(), F.count(F.lit(1)).alias("rows"))
+    lines = {
+        "Total affiliates": F.col("total_affiliates").cast("string"),
+        "Total deposits": F.col("total_deposits").cast("string"),
+        "Total deposit amount": dollar_text("total_deposit_amount"),
+        "Total PNL": dollar_text("total_pnl"),
+        "Saved records": F.col("rows").cast("string"),
+    }
+    pairs = [F.struct(F.lit(label).alias("label"), value.alias("value")) for label, value in lines.items()]
+    return totals.select(F.inline(F.array(*pairs)))
+
+
 def monthly_affiliate_summary(roi: DataFrame) -> DataFrame:
     """Per month: distinct affiliates and deposit count, deposit sum and PnL, to 2 decimals."""
     per_month = roi.where(F.col("month").isNotNull()).groupBy("month").agg(
@@ -95,12 +157,16 @@ def monthly_affiliate_summary(roi: DataFrame) -> DataFrame:
 
 def overall_affiliate_summary(roi: DataFrame) -> DataFrame:
     """Grand totals of the ROI report; an affiliate seen in two months counts once."""
-    return roi.agg(
+    return roi.agg(*_grand_totals())
+
+
+def _grand_totals() -> list[Column]:
+    return [
         F.count_distinct("affiliate").cast("bigint").alias("total_affiliates"),
         F.coalesce(F.sum("deposit_count"), F.lit(0)).cast("bigint").alias("total_deposits"),
         F.bround(F.coalesce(exact_sum("deposit_sum"), F.lit(0.0)), 2).alias("total_deposit_amount"),
         F.bround(F.coalesce(exact_sum("pnl"), F.lit(0.0)), 2).alias("total_pnl"),
-    )
+    ]
 
 
 def roi_for_month(roi: DataFrame, month: str = "2024-12") -> DataFrame:

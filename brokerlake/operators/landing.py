@@ -18,6 +18,7 @@ from brokerlake.functions.parsing import (
     integer_id_sql,
     naive_timestamp_sql,
     parse_long,
+    parse_plain_decimal,
     parse_utc_timestamp,
     plain_decimal_sql,
     sql_name,
@@ -149,9 +150,9 @@ def coerce_by_name(rows: DataFrame, keep: tuple[str, ...] = ("file_id", "record_
     """Type text columns by name only, as a generic table loader does before inserting.
 
     First matching rule: a name containing 'date', 'created' or 'updated', or
-    equal to 'registered', becomes a timestamp (unreadable text null); 'user_id',
-    'aff' or 'balance' becomes bigint for digit text, else null; every other
-    column stays text with null turned into ''.
+    equal to 'registered', becomes a timestamp (unreadable text null); 'user_id'
+    and 'aff' become bigint for digit text, else null; 'balance' becomes double,
+    as it can hold cents; every other column stays text with null turned into ''.
     """
     out = []
     for name in rows.columns:
@@ -159,8 +160,10 @@ def coerce_by_name(rows: DataFrame, keep: tuple[str, ...] = ("file_id", "record_
             out.append(F.col(name))
         elif any(part in name for part in ("date", "created", "updated")) or name == "registered":
             out.append(parse_utc_timestamp(name).alias(name))
-        elif name in ("user_id", "aff", "balance"):
+        elif name in ("user_id", "aff"):
             out.append(parse_long(name).alias(name))
+        elif name == "balance":
+            out.append(parse_plain_decimal(name).alias(name))
         else:
             out.append(F.coalesce(F.col(sql_name(name)), F.lit("")).alias(name))
     return rows.select(*out)

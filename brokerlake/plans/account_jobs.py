@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brokerlake.operators import cashflow, cleaning, people, positions
+from brokerlake.operators import cashflow, cleaning, people, positions, propensity
 from brokerlake.plans.tables import CoreTables
 
 
@@ -37,3 +37,10 @@ def deposit_method_first_use(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts that share an email, phone or device, directly or through others."""
     return people.linked_accounts(CoreTables(spark, data_dir).users)
+
+
+def deposit_propensity(spark: SparkSession, data_dir: str, as_of="2025-05-02 00:00:00") -> DataFrame:
+    """How likely each account is to deposit in the 30 days after ``as_of``."""
+    t = CoreTables(spark, data_dir)
+    final = positions.latest_positions(t.raw("trade_export"), ["user_id", "position_created", "position_closed", "net_pnl_real"])
+    return propensity.deposit_propensity(t.users, t.deposits, final, as_of)

@@ -5,18 +5,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brokerlake.operators import affiliates
 from brokerlake.plans.tables import CoreTables
-from brokerlake.sinks.storage import new_run_id, storage_root, write_single_csv
-from brokerlake.sources.exports import read_table
+from brokerlake.sinks.storage import cut_lineage, new_run_id, storage_root, write_single_csv
+from brokerlake.sources.exports import read_export
 from brokerlake.sources.json_pages import page_records as unwrap_pages
 from brokerlake.sources.json_pages import record_ids
 
 
 def affiliate_roi_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly ROI report as a table: 16 columns, ``month`` first."""
-    return affiliates.roi_report(read_table(spark, data_dir, "roi_pages"))
+    return affiliates.roi_report(read_export(spark, data_dir, "roi_pages"))
 
 
 def export_roi_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -32,8 +33,8 @@ def export_roi_report(spark: SparkSession, data_dir: str, output_dir: str) -> Da
 
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept record of the ROI and directory pages, with its kind and affiliate id."""
-    roi = unwrap_pages(read_table(spark, data_dir, "roi_pages"), "roi")
-    directory = unwrap_pages(read_table(spark, data_dir, "directory_pages"), "directory")
+    roi = unwrap_pages(read_export(spark, data_dir, "roi_pages"), "roi")
+    directory = unwrap_pages(read_export(spark, data_dir, "directory_pages"), "directory")
     return record_ids(roi.unionByName(directory))
 
 
@@ -44,12 +45,39 @@ def affiliate_directory_job(spark: SparkSession, data_dir: str, output_dir: str
     storage root. The directory has one row per affiliate record, a table
     bounded by the number of affiliates, so one writer task is enough.
     """
-    rows = affiliates.directory(read_table(spark, data_dir, "directory_pages"))
+    rows = affiliates.directory(read_export(spark, data_dir, "directory_pages"))
     target = output_dir or os.path.join(storage_root(spark), "affiliate_directory", new_run_id())
     write_single_csv(rows, target)
     return rows
 
 
+def affiliate_directory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which directory fields of each affiliate changed between the fetches of the directory."""
+    return affiliates.directory_changes(*[read_export(spark, data_dir, name) for name in ("directory_history", "directory_pages")])
+
+
+def affiliate_reporting_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole affiliate run: save directory, ROI report and monthly breakdown, and return the closing summary as text.
+
+    Under ``output_dir``, or a new folder of the session's storage root, the run writes
+
+    * ``directory_csv``: the directory as one CSV file, highest id first;
+    * ``roi_csv``: the ROI report by month, in it the highest affiliate first, as
+      CSV files whose names follow that order;
+    * ``monthly_csv``: totals for each month.
+
+    The summary is computed from the same rows as the files.
+    """
+    target = output_dir or os.path.join(storage_root(spark), "affiliate_run", new_run_id())
+    directory = affiliates.directory(read_export(spark, data_dir, "directory_pages"))
+    write_single_csv(directory.orderBy(F.col("id").desc_nulls_last()), os.path.join(target, "directory_csv"))
+    roi = cut_lineage(affiliate_roi_job(spark, data_dir))  # the pages are unwrapped once
+    ordered = roi.orderBy(F.col("month").asc_nulls_last(), F.col("affiliate").desc_nulls_last())
+    ordered.write.option("header", True).option("escape", '"').csv(os.path.join(target, "roi_csv"))
+    write_single_csv(affiliates.monthly_affiliate_summary(roi), os.path.join(target, "monthly_csv"))
+    return affiliates.closing_summary(roi)
+
+
 def monthly_affiliate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return affiliates.monthly_affiliate_summary(affiliate_roi_job(spark, data_dir))
 
@@ -78,5 +106,5 @@ def affiliate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def affiliate_manager_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    directory = affiliates.directory(read_table(spark, data_dir, "directory_pages"), with_position=True)
+    directory = affiliates.directory(read_export(spark, data_dir, "directory_pages"), with_position=True)
     return affiliates.affiliate_manager_summary(affiliate_roi_job(spark, data_dir), directory)

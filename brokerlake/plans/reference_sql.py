@@ -512,3 +512,30 @@ links AS (
 reach AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a)
 SELECT a AS user_id, min(b) AS group_id, count(*) AS accounts FROM reach GROUP BY a HAVING count(*) > 1
 """
+
+AFFILIATE_MONTH_ROLLUP_SQL = f"""
+WITH {_ALL},
+people AS (SELECT user_id, aff AS affiliate, registered FROM latest_users WHERE aff IS NOT NULL),
+paid AS (
+    SELECT affiliate, strftime(transaction_created + INTERVAL 3 HOUR, '%Y-%m') AS month, lower(transaction_type) AS kind,
+           CAST(transaction_amount AS DECIMAL(24,6)) AS amount
+    FROM clean_deposits JOIN people USING (user_id) WHERE transaction_created IS NOT NULL
+),
+firsts AS (
+    SELECT affiliate, strftime(min(transaction_created) + INTERVAL 3 HOUR, '%Y-%m') AS month
+    FROM clean_deposits JOIN people USING (user_id) WHERE lower(transaction_type) = 'deposit' GROUP BY user_id, affiliate
+),
+events AS (
+    SELECT affiliate, strftime(registered + INTERVAL 3 HOUR, '%Y-%m') AS month, 'registration' AS kind, NULL AS amount FROM people
+    UNION ALL SELECT affiliate, month, 'first', NULL FROM firsts
+    UNION ALL SELECT affiliate, month, kind, amount FROM paid
+    UNION ALL SELECT affiliate, strftime(position_created + INTERVAL 3 HOUR, '%Y-%m'), 'trade', CAST(gross_pnl AS DECIMAL(24,6))
+    FROM clean_trades JOIN people USING (user_id)
+)
+SELECT month, affiliate, count(*) FILTER (kind = 'registration') AS registrations, count(*) FILTER (kind = 'first') AS ftd,
+       count(*) FILTER (kind = 'deposit') AS deposit_count,
+       CAST(coalesce(sum(amount) FILTER (kind = 'deposit'), 0) AS DOUBLE) AS deposit_sum,
+       CAST(coalesce(sum(CASE kind WHEN 'deposit' THEN amount WHEN 'withdrawal' THEN -amount END), 0) AS DOUBLE) AS in_out,
+       CAST(0 - coalesce(sum(amount) FILTER (kind = 'trade'), 0) AS DOUBLE) AS pnl
+FROM events WHERE month IS NOT NULL GROUP BY month, affiliate
+"""

@@ -54,8 +54,7 @@ TRADE_COLUMNS: list[tuple[str, str]] = [
     ("instrument_type", "string"),
     ("asset", "string"),
     ("instrument_direction", "string"),
-    *[(c, "double") for c in TRADE_DOLLAR_COLUMNS[:12]],
-    *[(c, "double") for c in TRADE_DOLLAR_COLUMNS[12:]],
+    *[(c, "double") for c in TRADE_DOLLAR_COLUMNS],
     ("leverage", "double"),
     ("state", "string"),
     ("close_reason", "string"),

@@ -62,12 +62,12 @@ def _has_member(v: Column, name: str) -> Column:
     return F.coalesce(F.array_contains(keys, F.lit(name)), F.lit(False))
 
 
-def page_records(pages: DataFrame, source: str) -> DataFrame:
+def page_records(pages: DataFrame, source: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per kept record: page_id, record_no (0-based), month_year, kind and the record.
 
     ``pages`` holds ``page_id``, ``body`` and, for the ROI report, the
     requested ``month_year``; the page's month wins over any month inside a
-    record.
+    record. ``carry`` names further columns of the page to keep.
     """
     month = F.col("month_year") if "month_year" in pages.columns else F.lit(None).cast("string")
     exploded = pages.select(
@@ -75,13 +75,14 @@ def page_records(pages: DataFrame, source: str) -> DataFrame:
         F.col("page_id").cast("bigint").alias("page_id"),
         (F.col("page_no").cast("int") if "page_no" in pages.columns else F.lit(None).cast("int")).alias("page_no"),
         month.alias("month_year"),
+        *carry,
         F.posexplode(page_record_list(F.col("body"))).alias("record_no", "raw"),
     )
     record, kind = unwrap_record(F.col("raw"))
     return (
         exploded.select(
             "source", "page_id", "page_no", F.col("record_no").cast("bigint").alias("record_no"), "month_year",
-            record.alias("record"), kind.alias("kind"),
+            record.alias("record"), kind.alias("kind"), *carry,
         )
         .where(F.col("record").isNotNull())
     )
