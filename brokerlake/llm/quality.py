@@ -18,16 +18,15 @@ from brokerlake.llm.common import WORD_PATTERN, materialize
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]+"
 
-# Windows of three words: their hash in the high bits, their place in the low ones. After sorting, repeated
-# windows are neighbours, and each covers up to the start of the next one.
+# Windows of three words with their place. After sorting, repeated windows are neighbours, and each covers up to the
+# start of the next one.
 PLACED = """CASE WHEN n_words < 3 THEN array() ELSE transform(sequence(0, n_words - 3),
-    i -> shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), place_bits) | i) END"""
-REPEATED = """filter(placed, (x, i) ->
-    (i > 0 AND shiftright(x, place_bits) = shiftright(placed[greatest(i - 1, 0)], place_bits))
-    OR (i < n_words - 3 AND shiftright(x, place_bits) = shiftright(placed[least(i + 1, n_words - 3)], place_bits)))"""
-STARTS = "sort_array(transform(repeated, x -> x & (shiftleft(1L, place_bits) - 1)))"
+    i -> struct(xxhash64(words[i], words[i + 1], words[i + 2]) AS hash, i AS place)) END"""
+REPEATED = """filter(placed, (x, i) -> (i > 0 AND x.hash = placed[greatest(i - 1, 0)].hash)
+    OR (i < n_words - 3 AND x.hash = placed[least(i + 1, n_words - 3)].hash))"""
+STARTS = "sort_array(repeated.place)"
 COVERED = """aggregate(transform(starts, (x, i) ->
-    CASE WHEN i + 1 < size(starts) THEN least(3L, starts[least(i + 1, size(starts) - 1)] - x) ELSE 3L END),
+    CASE WHEN i + 1 < size(starts) THEN least(3L, CAST(starts[least(i + 1, size(starts) - 1)] - x AS BIGINT)) ELSE 3L END),
     0L, (total, x) -> total + x)"""
 
 
@@ -42,27 +41,26 @@ def text_measures(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     ``n_words``; ``word_chars``, characters in words; ``n_symbols``, characters
     such as ``#`` and ``|``; ``n_dup_lines``, lines with a word that equal an
     earlier line; ``n_repeat_words``, words inside three-word windows that the
-    text holds more than once.
+    text holds more than once. ``text_hash`` tells texts under one key apart.
     """
     lines = F.filter(F.split("content", "\n"), lambda line: line.rlike(WORD_PATTERN))
     measured = (
         docs.select(F.col(key), F.coalesce(text, F.lit("")).alias("content"))
         .select(key, "content", split_words(F.col("content")).alias("words"), lines.alias("lines"))
         .select(
-            key, "words", F.size("words").alias("n_words"),
+            key, F.xxhash64("content").alias("text_hash"), "words", F.size("words").alias("n_words"),
             F.length(F.array_join("words", "")).alias("word_chars"),
             (F.length("content") - F.length(F.regexp_replace("content", SYMBOLS, ""))).alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         )
-        .withColumn("place_bits", F.length(F.bin("n_words")))
-        .withColumn("placed", F.sort_array(F.expr(PLACED).cast("array<bigint>")))
+        .withColumn("placed", F.sort_array(F.expr(PLACED)))
         .withColumn("repeated", F.expr(REPEATED))
         .withColumn("starts", F.expr(STARTS))
         .withColumn("n_repeat_words", F.expr(COVERED))
     )
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     # Written, because a filter on the counts would otherwise repeat their nested expressions many times over.
-    return materialize(measured.select(key, *(F.col(n).cast("long").alias(n) for n in names)), "text-measures")
+    return materialize(measured.select(key, "text_hash", *(F.col(n).cast("long").alias(n) for n in names)), "text-measures")
 
 
 def _ngram_buckets(docs: DataFrame, text: str, buckets: int, *columns: str) -> DataFrame:
@@ -73,27 +71,41 @@ def _ngram_buckets(docs: DataFrame, text: str, buckets: int, *columns: str) -> D
     return ngrams.where("ngram is not null").select(*columns, F.pmod("ngram", F.lit(buckets)).cast("int").alias("bucket"))
 
 
+def _rows_of_keys(docs: DataFrame, keys: DataFrame, key: str, bits: int = 1 << 27) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is in ``keys``; most others are told apart before any shuffle.
+
+    Each key sets one of ``bits`` bits, a table of 16 MB whatever the number of
+    keys. Only rows whose bit is set are shuffled for the exact join.
+    """
+    number = F.pmod(F.xxhash64(key), F.lit(bits)) + 1
+    part, place = F.bitmap_bucket_number(number), F.bitmap_bit_position(number)
+    bitmaps = keys.select(part.alias("_part"), place.alias("_place")).groupBy("_part").agg(F.bitmap_construct_agg("_place").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    possible = docs.join(F.broadcast(bitmaps), part == F.col("_part")).where(F.getbit(byte, (place % 8).cast("int")) == 1)
+    return possible.select(docs.columns).join(keys.hint("merge"), key, "left_semi")
+
+
 def importance(
     docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", buckets: int = 1 << 16
 ) -> DataFrame:
-    """``key`` and ``importance``, the mean log-likelihood ratio of each text's n-grams; no row without words.
+    """``key``, ``text_hash`` and ``importance``, the mean log-likelihood ratio of each text's n-grams; no row without words.
 
     ``trusted`` holds keys of trusted texts. The counts cover all of them, and
     all of ``docs``.
     """
-    keys = trusted.select(key).distinct().withColumn("trusted", F.lit(1))
-    flagged = docs.select(key, text).join(keys, key, "left")
-    counts = _ngram_buckets(flagged, text, buckets, "trusted").groupBy("bucket").agg(
-        F.count("*").alias("all"), F.count("trusted").alias("target")
-    )
-    counts = materialize(counts, "ngram-counts")
-    totals = counts.agg(F.sum("all"), F.sum("target")).first()
-    everything, target = (float(t or 1) for t in totals)
+    texts = docs.select(key, text)
+    everything = _ngram_buckets(texts, text, buckets).groupBy("bucket").agg(F.count("*").alias("all"))
+    trusted_texts = _rows_of_keys(texts, trusted.select(key).where(F.col(key).isNotNull()).distinct(), key)
+    target = _ngram_buckets(trusted_texts, text, buckets).groupBy("bucket").agg(F.count("*").alias("target"))
+    counts = materialize(everything.join(target, "bucket", "left").fillna(0, "target"), "ngram-counts")
+    all_ngrams, trusted_ngrams = (float(total or 1) for total in counts.agg(F.sum("all"), F.sum("target")).first())
     # A tenth of the target's mass follows the corpus, so n-grams that no trusted text has keep a small share.
-    expected = F.col("all") * (target / everything)
+    expected = F.col("all") * (trusted_ngrams / all_ngrams)
     ratio = F.log((F.col("target") + 0.1 * expected) / (1.1 * expected))
     weights = F.broadcast(counts.select("bucket", ratio.alias("weight")))  # one row for each bucket
-    return _ngram_buckets(docs, text, buckets, key).join(weights, "bucket").groupBy(key).agg(F.avg("weight").alias("importance"))
+    hashed = docs.select(key, F.xxhash64(text).alias("text_hash"), text)
+    scored = _ngram_buckets(hashed, text, buckets, key, "text_hash").join(weights, "bucket")
+    return scored.groupBy(key, "text_hash").agg(F.avg("weight").alias("importance"))
 
 
 def quality_verdicts(
@@ -104,11 +116,14 @@ def quality_verdicts(
 
     A text fails the base rules if it has fewer than ``least_words`` words or
     repeats more than ``most_repeated`` of them; others are kept if their
-    importance reaches ``least_importance``.
+    importance reaches ``least_importance``. Rows whose key is null or repeated
+    are judged by their own text.
     """
     measured = text_measures(docs, key, text)
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    scored = measured.join(importance(docs, trusted, key, text), key, "left")
+    found = importance(docs, trusted, key, text).withColumnRenamed(key, "_key")
+    same = F.col(key).eqNullSafe(F.col("_key")) & (measured["text_hash"] == found["text_hash"])
+    scored = measured.join(found, same, "left").drop("_key", "text_hash")
     return scored.withColumn("base_failed", failed).withColumn(
         "kept", ~failed & (F.coalesce("importance", F.lit(0.0)) >= least_importance)
     )

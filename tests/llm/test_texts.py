@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import bz2
 import gzip
+import math
 import os
 import random
 import re
@@ -101,7 +102,7 @@ def test_close_pairs_at_the_largest_distance(spark):
 
 
 def test_quality_measures(docs, texts):
-    found = {r.doc_id: tuple(r)[1:] for r in quality.text_measures(docs).collect()}
+    found = {r.doc_id: tuple(r)[1:] for r in quality.text_measures(docs).drop("text_hash").collect()}
     for i, text in enumerate(texts):
         words, lines = WORD.findall(text or ""), [x for x in (text or "").split("\n") if WORD.search(x)]
         windows = Counter(zip(words, words[1:], words[2:]))
@@ -119,6 +120,32 @@ def test_quality_keeps_texts_like_the_trusted_ones(spark):
     assert {r.doc_id for r in verdicts.where("kept").collect()} == set(range(40))
 
 
+def test_likelihood_ratio_equals_plain_python(spark):
+    """Texts under null and repeated keys too; with so many buckets, no two n-grams share one."""
+    rnd = random.Random(6)
+    rows = [(i if i % 9 else None, " ".join(rnd.choices("abcdefgh", [1 + i % 5, 2, 3, 4, 5, 6, 7, 8], k=rnd.randint(1, 60)))) for i in range(80)]
+    rows += [(5, "a b"), (5, "a b"), (None, "a b"), (7, None), (8, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    trusted = {i for i in range(40)}
+
+    def ngrams(text):
+        words = (text or "").split()
+        return words + list(zip(words, words[1:]))
+
+    every, good = Counter(g for _, t in rows for g in ngrams(t)), Counter(g for i, t in rows if i in trusted for g in ngrams(t))
+    share = good.total() / every.total()
+
+    def expected(text):
+        return round(sum(math.log((good[g] + 0.1 * every[g] * share) / (1.1 * every[g] * share)) for g in ngrams(text)) / len(ngrams(text)), 9)
+
+    found = quality.importance(docs, spark.range(40).toDF("doc_id"), buckets=1 << 30).collect()
+    assert {(r.doc_id, round(r.importance, 9)) for r in found} == {(i, expected(t)) for i, t in rows if ngrams(t)}
+    verdicts = quality.quality_verdicts(docs, spark.range(40).toDF("doc_id"), least_words=1, most_repeated=1.0).collect()
+    assert sorted((r.doc_id or -1, r.n_words, r.kept) for r in verdicts) == sorted(
+        (i or -1, len((t or "").split()), bool(ngrams(t)) and expected(t) >= -0.1) for i, t in rows
+    )
+
+
 def test_every_trusted_text_counts(spark):
     # Each trusted text has a word of its own, which is likelier in trusted texts than in all.
     docs = spark.range(42_000).selectExpr("id AS doc_id", "concat('w', id) AS text")
