@@ -80,7 +80,8 @@ def pack_sequences(
 ) -> DataFrame:
     """``pieces`` with ``sequence_id`` (long) and ``offset`` (long, gapless from 0 in each sequence).
 
-    Other columns stay as they are. ``pieces`` is read twice, once to count it.
+    Other columns stay as they are. ``pieces`` is read twice, once to count it; it
+    should be a written table, so that a repeated task deals its rows alike.
     """
     groups = max(1, -(-pieces.count() // group_size))
     limit = capacity.tokens
@@ -97,7 +98,7 @@ def pack_sequences(
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset", "packing_group")]
     rows = pieces.select(*columns)
     schema = rows.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
-    dealt = rows.withColumn("packing_group", F.pmod(F.xxhash64(*columns), F.lit(groups)).cast("long"))
+    dealt = rows.withColumn("packing_group", F.pmod(F.xxhash64(*columns, F.monotonically_increasing_id()), F.lit(groups)).cast("long"))
     return dealt.groupBy("packing_group").applyInPandas(pack_group, schema)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 
 import numpy as np
 import tiktoken
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 from brokerlake.llm.bpe import load_vocabulary
 
 CACHED_WORDS = 500_000
+SPACES, LONG_SPACE = re.compile(r"\s+"), 50_000
 # Python splits at these control characters, tokenizers do not.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 WORD_CUT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -66,5 +68,11 @@ def load_byte_encoder(path: str) -> tiktoken.Encoding:
 
 
 def byte_level_ids(text: str, path: str) -> np.ndarray:
-    """Token ids of ``text`` by the byte-level BPE file at ``path``; special tokens written in it count as such."""
+    """Token ids of ``text`` by the byte-level BPE file at ``path``; special tokens written in it count as such.
+
+    The encoder's word pattern gives up on very long white space; texts that
+    hold such a run take the slower encoder, which gives the same ids.
+    """
+    if len(text) > LONG_SPACE and any(len(run.group()) > LONG_SPACE for run in SPACES.finditer(text)):
+        return np.frombuffer(load_vocabulary(path).encode(text), "<u4")
     return load_byte_encoder(path).encode_to_numpy(text, allowed_special="all")
