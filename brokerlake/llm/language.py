@@ -25,7 +25,6 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8
 EMBEDDING = 4
 WINDOW = 256
-LETTER = re.compile(r"[^\W\d_]")
 WINDOWS_AT_ONCE = 256
 
 
@@ -58,7 +57,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and probability of each text; texts without a letter are undetermined, with score 0."""
-        known = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
         out = [(UNDETERMINED, 0.0)] * len(texts)
         windows = [cut_windows(texts[i]) for i in known]
         if known and self.languages:
@@ -127,7 +126,7 @@ def train_on(
     few = usable.join(F.broadcast(counts), "lang").where((share < 2 * language_rows) | (F.col("rows") <= 2 * language_rows))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))
     rows = few.withColumn("rank", rank).where(F.col("rank") <= language_rows).orderBy("key", "text").select("text", "lang").collect()
-    rows = [r for r in rows if LETTER.search(r.text)]
+    rows = [r for r in rows if any(map(str.isalpha, r.text))]
     return train([r.text for r in rows], [r.lang for r in rows])
 
 

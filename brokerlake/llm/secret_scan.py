@@ -23,6 +23,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -35,16 +36,19 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 ESCAPE = re.compile(
-    r"(?:%[0-9A-Fa-f]{2})+|(?:\\x[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|\\U[0-9A-Fa-f]{8}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};"
+    r"(?:%(?:25)*[0-9A-Fa-f]{2})+|(?:\\(?:x5[cC])*x[0-9A-Fa-f]{2})+"
+    r"|(?:\\(?:u005[cC])*u[0-9A-Fa-f]{4})+|\\U[0-9A-Fa-f]{8}|&(?:#38;)*#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};"
 )
+# An escape character that was escaped itself, any number of times: "%2525" before the last two digits, for example.
+ESCAPED_AGAIN = re.compile(r"(?<=%)(?:25)+(?=[0-9A-Fa-f]{2})|(?<=\\)(?:x5[cC])+(?=x)|(?<=\\)(?:u005[cC])+(?=u)|(?<=&)(?:#38;)+(?=#)")
 OPEN_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]?|\\(?:[xuU][0-9A-Fa-f]{0,7})?|&(?:#[xX]?[0-9A-Fa-f]{0,7})?)\Z")
 DIGIT = "[A-Za-z0-9+/_-]"
 BREAK = r"[\x20\t]{0,40}(?:\r?\n|\\n)[\x20\t]{0,40}"
 DIGITS = re.compile(f"{DIGIT}+")
-# Lines of base64 digits: one of 20 or more, or several.
-BASE64 = re.compile(f"(?<!{DIGIT})(?:{DIGIT}{{20,}}+|{DIGIT}{{4,}}+(?={BREAK}{DIGIT}))(?:{BREAK}{DIGIT}++)*+={{0,2}}")
+# Lines of base64 digits: one of 19 or more, or several.
+BASE64 = re.compile(f"(?<!{DIGIT})(?:{DIGIT}{{19,}}+|{DIGIT}{{4,}}+(?={BREAK}{DIGIT}))(?:{BREAK}{DIGIT}++)*+={{0,2}}")
 OPEN_BASE64 = re.compile(rf"(?<!{DIGIT}){DIGIT}++(?:{BREAK}{DIGIT}++)*+[\x20\t\r\n]*(?:\\n?)?[\x20\t]*\Z")
-LEAST_DIGITS = 20
+LEAST_DIGITS = 19  # of the shortest secret, such as token=abcdefgh
 WIDE = re.compile(rb"(?:[\t-~]\0){6}")  # ASCII characters in UTF-16; the shortest secret has more than twice as many
 PIECE = 1 << 20  # bytes or characters of a layer that are held at a time
 
@@ -61,6 +65,7 @@ def plain_spans(text: str) -> list[Span]:
 
 
 def _unescape(escape: str) -> str:
+    escape = ESCAPED_AGAIN.sub("", escape)
     if escape[0] == "%":
         return bytes.fromhex(escape.replace("%", "")).decode("utf-8", "replace")
     if escape[:2] == "\\x":
@@ -73,18 +78,21 @@ def _unescape(escape: str) -> str:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "�"
 
 
-def _unescaped(text: str) -> tuple[str, list[tuple[int, int]]] | None:
-    """The whole of ``text`` with its escapes decoded, and the place of each decoded character; None without escapes."""
-    decoded, places, at = [], [], 0
+def _unescaped(text: str) -> tuple[str, np.ndarray, np.ndarray] | None:
+    """The whole of ``text`` with its escapes decoded, and start and end of each decoded character; None without escapes."""
+    decoded, runs, at = [], [], 0  # a run: its start and end, and how many decoded characters it gives
     for escape in ESCAPE.finditer(text):
         plain = _unescape(escape.group())
         decoded += [text[at : escape.start()], plain]
-        places += [(i, i + 1) for i in range(at, escape.start())]
-        places += [escape.span()] * len(plain)
+        runs += [(at, escape.start(), escape.start() - at), (*escape.span(), len(plain))]
         at = escape.end()
     if not at:
         return None
-    return "".join([*decoded, text[at:]]), [*places, *((i, i + 1) for i in range(at, len(text)))]
+    starts, ends, counts = np.array([*runs, (at, len(text), len(text) - at)], np.int64).T
+    is_escape = np.repeat(np.arange(len(counts)) % 2 == 1, counts)
+    place = np.arange(len(is_escape)) - np.repeat(np.cumsum(counts) - counts, counts)
+    first = np.repeat(starts, counts) + np.where(is_escape, 0, place)
+    return "".join([*decoded, text[at:]]), first, np.where(is_escape, np.repeat(ends, counts), first + 1)
 
 
 def _inflater(head: bytes):
@@ -309,11 +317,11 @@ def _encoded_spans(text: str, known: dict[str, set[int]]) -> Iterator[Span]:
 def hidden_spans(text: str) -> set[Span]:
     """Secrets inside encoded parts, placed at the characters of ``text`` that encode them."""
     known: dict[str, set[int]] = {}
-    found, places = set(_encoded_spans(text, known)), None
+    found, starts, ends = set(_encoded_spans(text, known)), None, None
     while layer := _unescaped(text):
-        text, inner = layer
-        places = inner if places is None else [(places[a][0], places[b - 1][1]) for a, b in inner]
-        found.update((places[a][0], kind, places[b - 1][1]) for a, kind, b in [*plain_spans(text), *_encoded_spans(text, known)])
+        text, first, last = layer
+        starts, ends = (first, last) if starts is None else (starts[first], ends[last - 1])
+        found.update((int(starts[a]), kind, int(ends[b - 1])) for a, kind, b in [*plain_spans(text), *_encoded_spans(text, known)])
     return found
 
 

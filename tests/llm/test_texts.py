@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -231,6 +232,21 @@ def test_secrets_in_nested_encodings():
     assert secret_scan.scan("password: secret: abcdefghijk") == []
 
 
+def test_secrets_escaped_many_times_take_time_in_proportion():
+    """Made-up secrets: escapes of escapes, a short one in base64, and a long text with few escapes."""
+    for escape, again, last in (("%", "25", "74"), ("\\", "x5c", "x74"), ("\\", "u005C", "u0074"), ("&", "#38;", "#116;")):
+        for depth in (0, 1, 2, 7, 50_000):
+            text = f"é {escape}{again * depth}{last}oken=abcdefgh12"
+            started = time.monotonic()
+            assert ("assign", 2, len(text), True) in secret_scan.scan(text), text[:50]
+            assert time.monotonic() - started < 5
+    assert [s[:2] for s in secret_scan.scan("%25C3%25A9 %2574oken=abcdefgh12")] == [("assign", 11)]
+    short = base64.b64encode(b"token=abcdefgh").decode()
+    assert [s[:2] for s in secret_scan.scan(f"a {short} b")] == [("assign", 2)]
+    long = "word%20word " * 200_000 + "%70assword=hunter2hunter2"
+    assert [s[1:3] for s in secret_scan.scan(long)] == [(2_400_000, len(long))]
+
+
 def test_repeated_encoded_secrets_are_all_found():
     # The credential is made up for the test.
     secret = b"password=hunter2hunter2"
