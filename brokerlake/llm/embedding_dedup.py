@@ -1,7 +1,8 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
-Each tree splits the vectors again and again at the median of a random
-direction. Vectors close to a split go to both sides (spill), so a close pair
+Each tree splits the vectors again and again at the median along a direction
+between two random ones of them, so what all vectors have in common plays no
+part. Of several such splits the one with the least overlap is taken. Vectors close to a split go to both sides (spill), so a close pair
 is rarely separated, and several trees make it all but sure to share a leaf.
 Vectors are compared only within leaves, every pair found is verified in double
 precision, and linked vectors are united into components.
@@ -23,11 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerlake.llm.common import map_batches, materialize
-from brokerlake.llm.components import connected_components
+from brokerlake.operators.graph import connected_components
 
 LEAST_SAMPLE = 32  # vectors of the sample that a node needs to be split
-MOST_SPILLED = 1.3  # vectors in both halves of a split, for each vector of the node
-DIRECTIONS = 4  # tried before a node stays whole
+MOST_SPILLED = 1.45  # vectors in both halves of a split, for each vector of the node; beyond it the node stays whole
+DIRECTIONS = 8  # tried for each split
 
 
 @dataclass
@@ -74,14 +75,22 @@ def fit_forest(
     def split(members: np.ndarray) -> Node:
         nonlocal leaves
         if len(members) * share > leaf_size and len(members) >= LEAST_SAMPLE:
+            best = None
             for _ in range(DIRECTIONS):
-                direction = random.normal(size=size)
-                direction /= np.linalg.norm(direction)
+                one, other = sample[random.choice(members, 2, replace=False)]
+                length = np.linalg.norm(one - other)
+                if length == 0:
+                    continue
+                direction = (one - other) / length
                 along = sample[members] @ direction
                 middle = float(np.median(along))
-                low, high = members[along <= middle + spill], members[along >= middle - spill]
-                if len(low) + len(high) <= MOST_SPILLED * len(members):
-                    return Node(direction, middle, split(low), split(high))
+                low, high = along <= middle + spill, along >= middle - spill
+                spilled = low.sum() + high.sum()
+                if best is None or spilled < best[0]:
+                    best = spilled, direction, middle, low, high
+            if best and best[0] <= MOST_SPILLED * len(members):
+                _, direction, middle, low, high = best
+                return Node(direction, middle, split(members[low]), split(members[high]))
         leaves += 1
         return Node(leaf=leaves - 1)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from brokerlake.llm import components, embedding_dedup
+from brokerlake.llm import embedding_dedup
 
 
 @pytest.mark.parametrize("limits", [{}, {"leaf_size": 60, "block_size": 25, "trees": 8}])
@@ -42,7 +42,24 @@ def test_no_vectors(spark):
     assert embedding_dedup.near_duplicate_vectors(rows).count() == 0
 
 
-def test_components_of_a_long_path_and_a_star(spark):
-    edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(3, 3)]
-    found = dict(components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
-    assert found == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(200, 260)]}
+@pytest.mark.parametrize("common", [0.0, 0.5, 0.7])
+def test_forest_splits_vectors_with_a_common_direction_and_keeps_close_pairs(common):
+    """Made-up unit vectors with this mean cosine: leaves stay small, and pairs just close enough share one."""
+    random = np.random.default_rng(8)
+    own = random.normal(size=(20_000, 64))
+    own /= np.linalg.norm(own, axis=1)[:, None]
+    vectors = np.sqrt(common) * np.eye(64)[0] + np.sqrt(1 - common) * own
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    aside = random.normal(size=(2_000, 64))
+    aside -= np.einsum("ij,ij->i", aside, vectors[:2_000])[:, None] * vectors[:2_000]
+    partners = 0.905 * vectors[:2_000] + np.sqrt(1 - 0.905**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    forest = embedding_dedup.fit_forest(vectors, len(vectors), 0.9)
+    rows, leaves = forest.leaves(vectors)
+    assert np.bincount(leaves).max() <= 1_500
+    assert len(rows) <= 60 * len(vectors)
+    places = [set() for _ in range(2_000)]
+    for row, leaf in zip(rows, leaves):
+        if row < 2_000:
+            places[row].add(leaf)
+    met = {row for row, leaf in zip(*forest.leaves(partners)) if leaf in places[row]}
+    assert len(met) >= 0.99 * 2_000
