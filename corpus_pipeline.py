@@ -9,6 +9,7 @@ and returns the columns of the documents table.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,25 @@ from brokerlake.llm.common import materialize
 from brokerlake.sources.exports import read_table
 
 LEAST_LANGUAGE_SCORE = 0.3
+# Columns that the stages read; the others only pass through, whatever their names.
+USED = ("doc_id", "text", "lang", "n_chars")
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def keeps_columns(stage: Stage) -> Stage:
+    """A stage during which all unused columns have names that no operator gives to its own."""
+
+    @functools.wraps(stage)
+    def run_apart(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        apart = {name: f"_passed_{i}" for i, name in enumerate(docs.columns) if name not in USED}
+        done = stage(spark, docs.withColumnsRenamed(apart), data_dir)
+        return done.withColumnsRenamed({given: name for name, given in apart.items()})
+
+    return run_apart
+
+
+@keeps_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text is in one of the labelled languages; others, empty and letterless ones go."""
     found = language.identify(docs, language.train_on(docs))
@@ -32,6 +50,7 @@ def _with_row_keys(docs: DataFrame) -> DataFrame:
     return materialize(docs.select(F.monotonically_increasing_id().alias("row_key"), "*"), "keyed")
 
 
+@keeps_columns
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each group of near-duplicates: the one with the smallest id, or any if none has an id.
 
@@ -44,6 +63,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     return keyed.join(first, "row_key", "left_semi").select(docs.columns)
 
 
+@keeps_columns
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of 35 words or more that occur elsewhere; those with nothing left go."""
     cut = substring_dedup.remove_repeats(_with_row_keys(docs), window_words=35, key="row_key").where("n_removed = 0 OR n_removed < n_words")
@@ -51,6 +71,7 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return _with_length(changed).select(docs.columns)
 
 
+@keeps_columns
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with passwords, keys and tokens replaced by what they are."""
     return _with_length(secret_scan.redact_secrets(docs)).select(docs.columns)
@@ -65,7 +86,7 @@ def _with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[tuple[str, Stage]] = [
     ("language", keep_known_languages),
     ("near duplicates", keep_one_of_near_duplicates),
     ("shared passages", cut_shared_passages),
