@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from brokerlake.llm.common import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
 
@@ -29,3 +30,28 @@ def test_shared_passages_with_null_and_repeated_ids(spark):
     docs = spark.createDataFrame([(i, f"{t} {shared}", "aa", "web", 0) for i, t in zip((None, 3, 3), own)], SCHEMA)
     cut = corpus_pipeline.cut_shared_passages(spark, docs, "").collect()
     assert sorted(r.text for r in cut) == sorted(own)
+
+
+def test_all_stages_with_clashing_columns_and_without_rows(spark, tmp_path):
+    """Made-up German-like and English-like texts; columns named like those of the operators come back unchanged."""
+    rnd = random.Random(4)
+    words = {"de": ["der", "und", "nicht", "schön", "zeit"], "en": ["the", "and", "which", "this", "time"]}
+    rows = []
+    for i in range(80):
+        lang = "de" if i % 2 else "en"
+        body = " ".join(rnd.choice(words[lang]) + rnd.choice(["", "a", "e", "er"]) for _ in range(60))
+        rows.append((i, body + (" password = hunter2hunter2" if i == 5 else ""), lang, "web", len(body), f"k{i}", i / 7, "x", i, "y"))
+    rows.append((99, "12345", None, "web", 5, "k", 0.5, "x", 1, "y"))
+    schema = f"{SCHEMA}, row_key string, score double, places string, n_words int, lang_pred string"
+    docs = spark.createDataFrame(rows, schema)
+    given = {r.doc_id: r for r in docs.collect()}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, ""), name.replace(" ", "-"))
+        assert docs.columns == list(given[0].asDict())
+    kept = docs.collect()
+    assert {r.doc_id for r in kept} == set(range(80))
+    for r in kept:
+        assert tuple(r)[5:] == tuple(given[r.doc_id])[5:]
+    assert "hunter2" not in next(r.text for r in kept if r.doc_id == 5)
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
