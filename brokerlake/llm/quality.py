@@ -71,10 +71,10 @@ def _ngram_buckets(docs: DataFrame, text: str, buckets: int, *columns: str) -> D
     return ngrams.where("ngram is not null").select(*columns, F.pmod("ngram", F.lit(buckets)).cast("int").alias("bucket"))
 
 
-def _rows_of_keys(docs: DataFrame, keys: DataFrame, key: str, bits: int = 1 << 27) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is in ``keys``; most others are told apart before any shuffle.
+def _rows_of_keys(docs: DataFrame, keys: DataFrame, key: str, bits: int = 1 << 25) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is in ``keys``, which holds each once; most others are told apart before any shuffle.
 
-    Each key sets one of ``bits`` bits, a table of 16 MB whatever the number of
+    Each key sets one of ``bits`` bits, a table of 4 MB whatever the number of
     keys. Only rows whose bit is set are shuffled for the exact join.
     """
     number = F.pmod(F.xxhash64(key), F.lit(bits)) + 1
@@ -82,7 +82,8 @@ def _rows_of_keys(docs: DataFrame, keys: DataFrame, key: str, bits: int = 1 << 2
     bitmaps = keys.select(part.alias("_part"), place.alias("_place")).groupBy("_part").agg(F.bitmap_construct_agg("_place").alias("_bits"))
     byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
     possible = docs.join(F.broadcast(bitmaps), part == F.col("_part")).where(F.getbit(byte, (place % 8).cast("int")) == 1)
-    return possible.select(docs.columns).join(keys.hint("merge"), key, "left_semi")
+    # Not a semi-join, which Spark would move before the other join.
+    return possible.select(docs.columns).join(keys.hint("merge"), key)
 
 
 def importance(
