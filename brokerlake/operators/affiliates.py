@@ -297,3 +297,31 @@ def affiliate_reconciliation(roi: DataFrame, rollup: DataFrame) -> DataFrame:
         (F.col("reported_deposit_sum") - F.col("computed_deposit_sum")).alias("deposit_sum_gap"),
     )
 
+
+
+def payout_review(users: DataFrame, deposits: DataFrame, trades: DataFrame, linked: DataFrame) -> DataFrame:
+    """Which newly depositing accounts their affiliate is to be paid for: ``payable``, ``no_trade`` or ``repeat_person``.
+
+    ``users`` has one row per account; ``linked`` holds the accounts that belong
+    to one person, with their ``group_id``. Only the account of a group that
+    deposited first (then the smallest id) can count, also where that one has no
+    affiliate. It must have traded at or after its first deposit. Repeated facts
+    change nothing. Every join has at most one row per account on both sides.
+    """
+    first_deposits = deposits.where(is_type("deposit")).groupBy("user_id").agg(F.min("transaction_created").alias("first_deposit")).where(
+        "first_deposit IS NOT NULL"
+    )
+    last_trades = trades.groupBy("user_id").agg(F.max("position_created").alias("last_trade"))
+    earliest = F.min(F.struct("first_deposit", "user_id"))["user_id"]
+    first_of_group = linked.join(first_deposits, "user_id").groupBy("group_id").agg(earliest.alias("user_id"))
+    repeats = linked.select("user_id").join(first_of_group, "user_id", "left_anti").withColumn("repeats", F.lit(True))
+    verdict = (
+        F.when(F.col("repeats"), "repeat_person").when(F.col("last_trade") >= F.col("first_deposit"), "payable").otherwise("no_trade")
+    )
+    return (
+        users.where(F.col("aff").isNotNull())
+        .join(first_deposits, "user_id")
+        .join(last_trades, "user_id", "left")
+        .join(repeats, "user_id", "left")
+        .select("user_id", F.col("aff").alias("affiliate"), "first_deposit", verdict.alias("verdict"))
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brokerlake.operators import cashflow, cleaning, people, positions, propensity
+from brokerlake.operators import cashflow, cleaning, people, positions, propensity, withdrawals
 from brokerlake.plans.tables import CoreTables
 
 
@@ -44,3 +44,9 @@ def deposit_propensity(spark: SparkSession, data_dir: str, as_of="2025-05-02 00:
     t = CoreTables(spark, data_dir)
     final = positions.latest_positions(t.raw("trade_export"), ["user_id", "position_created", "position_closed", "net_pnl_real"])
     return propensity.deposit_propensity(t.users, t.deposits, final, as_of)
+
+
+def withdrawal_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per withdrawal, the payment methods by which its money had come in, and the part that is profit."""
+    lines = CoreTables(spark, data_dir).raw("cash_export")
+    return withdrawals.withdrawal_sources(cleaning.type_fact_rows(lines, cleaning.DEPOSIT_RULES))

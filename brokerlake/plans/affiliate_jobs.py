@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlake.operators import affiliates
+from brokerlake.operators import affiliates, cleaning, people
 from brokerlake.plans.tables import CoreTables
 from brokerlake.sinks.storage import cut_lineage, new_run_id, storage_root, write_single_csv
 from brokerlake.sources.exports import read_export
@@ -108,3 +108,20 @@ def affiliate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def affiliate_manager_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     directory = affiliates.directory(read_export(spark, data_dir, "directory_pages"), with_position=True)
     return affiliates.affiliate_manager_summary(affiliate_roi_job(spark, data_dir), directory)
+
+
+def affiliate_payout_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Which new depositors each affiliate is to be paid for, and why the others do not count.
+
+    The number of accounts per affiliate and verdict is written as one CSV file
+    to ``output_dir``, or to a new folder under the session's storage root.
+    """
+    t = CoreTables(spark, data_dir)
+    # Repeated lines change no verdict, so the facts need no deduplication.
+    deposits = cleaning.type_fact_rows(t.raw("cash_export"), cleaning.DEPOSIT_RULES)
+    trades = cleaning.type_fact_rows(t.raw("trade_export"), cleaning.TRADE_RULES)
+    linked = people.linked_accounts(t.users)
+    review = cut_lineage(affiliates.payout_review(t.latest("aff"), deposits, trades, linked))
+    totals = review.groupBy("affiliate", "verdict").agg(F.count("*").alias("accounts")).orderBy("affiliate", "verdict")
+    write_single_csv(totals, output_dir or os.path.join(storage_root(spark), "affiliate_payouts", new_run_id()))
+    return review

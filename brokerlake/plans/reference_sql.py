@@ -539,3 +539,21 @@ SELECT month, affiliate, count(*) FILTER (kind = 'registration') AS registration
        CAST(0 - coalesce(sum(amount) FILTER (kind = 'trade'), 0) AS DOUBLE) AS pnl
 FROM events WHERE month IS NOT NULL GROUP BY month, affiliate
 """
+
+# Compares every account with all others of its group, one by one.
+AFFILIATE_PAYOUT_REVIEW_SQL = f"""
+WITH {_ALL},
+linked AS ({LINKED_ACCOUNTS_SQL}),
+firsts AS (
+    SELECT user_id, min(transaction_created) AS first_deposit FROM clean_deposits
+    WHERE {_DEP} AND transaction_created IS NOT NULL GROUP BY user_id
+)
+SELECT u.user_id, u.aff AS affiliate, f.first_deposit,
+       CASE WHEN EXISTS (SELECT 1 FROM linked mine JOIN linked other USING (group_id) JOIN firsts o ON o.user_id = other.user_id
+                         WHERE mine.user_id = u.user_id AND other.user_id <> u.user_id
+                           AND (o.first_deposit < f.first_deposit OR (o.first_deposit = f.first_deposit AND o.user_id < u.user_id)))
+            THEN 'repeat_person'
+            WHEN NOT EXISTS (SELECT 1 FROM clean_trades t WHERE t.user_id = u.user_id AND t.position_created >= f.first_deposit)
+            THEN 'no_trade' ELSE 'payable' END AS verdict
+FROM latest_users u JOIN firsts f ON f.user_id = u.user_id WHERE u.aff IS NOT NULL
+"""
