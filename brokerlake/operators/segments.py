@@ -73,8 +73,12 @@ def _features(joined: DataFrame) -> DataFrame:
     )
 
 
-def _since(as_of: dt.datetime, **delta) -> Column:
-    return ts_literal(as_of - dt.timedelta(**delta))
+def _moment(as_of: dt.datetime | Column) -> Column:
+    return as_of if isinstance(as_of, Column) else ts_literal(as_of)
+
+
+def _since(as_of: dt.datetime | Column, **delta) -> Column:
+    return _moment(as_of) - F.lit(dt.timedelta(**delta))
 
 
 @dataclass(frozen=True)
@@ -95,7 +99,7 @@ def _trading_rule(days: int, winners: bool) -> Callable[[dt.datetime], Column]:
 
 def _new_rule(hours: int) -> Callable[[dt.datetime], Column]:
     def rule(as_of: dt.datetime) -> Column:
-        return F.col("registered").between(_since(as_of, hours=hours), ts_literal(as_of))
+        return F.col("registered").between(_since(as_of, hours=hours), _moment(as_of))
 
     return rule
 
@@ -104,7 +108,7 @@ def _demo_rule(winners: bool) -> Callable[[dt.datetime], Column]:
     def rule(as_of: dt.datetime) -> Column:
         balance = F.col("training_balance")
         side = balance > PRACTICE_START_BALANCE if winners else balance < PRACTICE_START_BALANCE
-        recent = F.col("registered").between(_since(as_of, days=NEW_DEMO_DAYS), ts_literal(as_of))
+        recent = F.col("registered").between(_since(as_of, days=NEW_DEMO_DAYS), _moment(as_of))
         return recent & (F.col("deposit_count") == 0) & side
 
     return rule
@@ -136,18 +140,16 @@ def as_of_datetime(as_of) -> dt.datetime:
     return as_datetime(as_of)
 
 
+def segments_of(as_of: dt.datetime | Column) -> Column:
+    """The segments (``t``, table; ``s``, name) that a feature row is in at ``as_of``, a moment or a column of moments."""
+    tags = [F.when(s.rule(as_of), F.struct(F.lit(s.table).alias("t"), F.lit(s.name).alias("s"))) for s in SEGMENTS]
+    return F.filter(F.array(*tags), lambda x: x.isNotNull())
+
+
 def segment_memberships(features: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """(segment_table, segment, user_id) for every member of every segment, in one pass."""
-    moment = as_of_datetime(as_of)
-    tags = F.array(
-        *[
-            F.when(s.rule(moment), F.struct(F.lit(s.table).alias("t"), F.lit(s.name).alias("s")))
-            for s in SEGMENTS
-        ]
-    )
-    return (
-        features.select("user_id", F.explode(F.filter(tags, lambda x: x.isNotNull())).alias("m"))
-        .select(F.col("m.t").alias("segment_table"), F.col("m.s").alias("segment"), "user_id")
+    return features.select("user_id", F.explode(segments_of(as_of_datetime(as_of))).alias("m")).select(
+        F.col("m.t").alias("segment_table"), F.col("m.s").alias("segment"), "user_id"
     )
 
 

@@ -557,3 +557,39 @@ SELECT u.user_id, u.aff AS affiliate, f.first_deposit,
             THEN 'no_trade' ELSE 'payable' END AS verdict
 FROM latest_users u JOIN firsts f ON f.user_id = u.user_id WHERE u.aff IS NOT NULL
 """
+
+_MEMBERS_BY_MONTH = "\nUNION ALL\n".join(
+    f"SELECT as_of, '{segment}' AS segment, user_id FROM features WHERE {rule.replace(AS_OF, 'as_of')}"
+    for _, segment, rule in [*_SEGMENT_RULES, ("", "all", "true")]
+)
+SEGMENT_OUTCOMES_SQL = f"""
+WITH {_ALL},
+months AS (SELECT m AS as_of FROM range(TIMESTAMP '2024-09-01', TIMESTAMP '2025-06-01', INTERVAL 1 MONTH) AS r(m)),
+paid AS (SELECT * FROM clean_deposits WHERE {_DEP}),
+features AS (
+    SELECT m.as_of, u.user_id, u.registered, u.training_balance, coalesce(d.n, 0) AS deposit_count, t.last_trade, t.net_pnl
+    FROM months m CROSS JOIN latest_users u
+    LEFT JOIN (SELECT as_of, user_id, count(*) AS n FROM paid JOIN months ON transaction_created <= as_of GROUP BY ALL) d
+           ON d.as_of = m.as_of AND d.user_id = u.user_id
+    LEFT JOIN (SELECT as_of, user_id, max(position_created) AS last_trade, {_money('net_pnl_real')} AS net_pnl
+               FROM clean_trades JOIN months ON position_created <= as_of GROUP BY ALL) t
+           ON t.as_of = m.as_of AND t.user_id = u.user_id
+    WHERE u.registered IS NULL OR u.registered <= m.as_of
+),
+members AS ({_MEMBERS_BY_MONTH}),
+later_paid AS (
+    SELECT as_of, user_id, sum(CAST(transaction_amount AS DECIMAL(24,6))) AS amount
+    FROM paid JOIN months ON transaction_created > as_of AND transaction_created <= as_of + INTERVAL 30 DAY GROUP BY ALL
+),
+later_traded AS (
+    SELECT DISTINCT as_of, user_id FROM clean_trades JOIN months ON position_created > as_of AND position_created <= as_of + INTERVAL 30 DAY
+),
+segments AS (SELECT unnest([{', '.join(f"'{name}'" for _, name, _ in _SEGMENT_RULES)}, 'all']) AS segment)
+SELECT g.as_of, s.segment, count(m.user_id) AS members, count(p.user_id) AS depositors,
+       CAST(coalesce(sum(p.amount), 0) AS DOUBLE) AS deposit_total, count(t.user_id) AS traders
+FROM months g CROSS JOIN segments s
+LEFT JOIN members m ON m.as_of = g.as_of AND m.segment = s.segment
+LEFT JOIN later_paid p ON p.as_of = m.as_of AND p.user_id = m.user_id
+LEFT JOIN later_traded t ON t.as_of = m.as_of AND t.user_id = m.user_id
+GROUP BY g.as_of, s.segment
+"""
