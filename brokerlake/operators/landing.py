@@ -184,8 +184,25 @@ def typed_landed_facts(rows: DataFrame, report: str, row_key: str | None = None)
     deduped = rows.select(*data).dropDuplicates(data)
     if row_key is None:
         return type_fact_rows(deduped, rules)
-    line = F.to_json(F.struct(*data), {"ignoreNullFields": "false"})
-    return type_fact_rows(deduped.withColumn(row_key, F.sha2(line, 256)), rules, carry=(row_key,))
+    return type_fact_rows(deduped.withColumn(row_key, _row_hash(data)), rules, carry=(row_key,))
+
+
+def _row_hash(data: list[str]) -> Column:
+    """A hash of a row's data columns as text; nulls differ from empty text."""
+    return F.sha2(F.to_json(F.struct(*data), {"ignoreNullFields": "false"}), 256)
+
+
+def first_landings(files: DataFrame, report: str, columns: list[str]) -> DataFrame:
+    """The typed ``columns`` of each distinct fact record, and in ``landed_at`` when it first landed.
+
+    Records are told apart by all their data columns, but only a hash of these
+    is shuffled. The wanted values follow from the record, so grouping by them
+    too splits nothing.
+    """
+    data, rules = REPORT_COLUMNS[report], DEPOSIT_RULES if report == "deposits" else TRADE_RULES
+    rows = landed_records(report_files(files, report).select("file_id", "landed_at", "body"), data)
+    typed = type_fact_rows(rows.withColumn("record", _row_hash(data)), rules, carry=("record", "landed_at"))
+    return typed.groupBy("record", *columns).agg(F.min("landed_at").alias("landed_at")).drop("record")
 
 
 def typed_landed_users(rows: DataFrame) -> DataFrame:

@@ -593,3 +593,18 @@ LEFT JOIN later_paid p ON p.as_of = m.as_of AND p.user_id = m.user_id
 LEFT JOIN later_traded t ON t.as_of = m.as_of AND t.user_id = m.user_id
 GROUP BY g.as_of, s.segment
 """
+
+_PERSONAL = ("email", "phone", "first_name", "last_name", "age", "gender", "city", "android_advertising_id", "idfa")
+PRIVACY_RETENTION_RUN_SQL = f"""
+WITH {_ALL},
+times AS (
+    SELECT user_id, registered AS moment FROM latest_users UNION ALL SELECT user_id, transaction_created FROM clean_deposits
+    UNION ALL SELECT user_id, position_created FROM clean_trades
+),
+activity AS (SELECT user_id, max(moment) AS last_activity FROM times WHERE moment <= {AS_OF} GROUP BY user_id),
+judged AS (
+    SELECT u.*, a.last_activity, coalesce(a.last_activity < {AS_OF} - INTERVAL 180 DAY, false) AS blanked
+    FROM latest_users u LEFT JOIN activity a ON a.user_id = u.user_id
+)
+SELECT user_id, last_activity, blanked, {', '.join(f'CASE WHEN NOT blanked THEN {c} END AS {c}' for c in _PERSONAL)} FROM judged
+"""

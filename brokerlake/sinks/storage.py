@@ -151,6 +151,12 @@ class TableStore:
                 current = [path] if kind == "replace" else [*current, path]
         return current
 
+    def superseded(self, name: str) -> list[str]:
+        """Committed folders that the table no longer reads: what retention may delete."""
+        commits, current = self._commits(), set(self.folders(name))
+        paths = [] if commits is None else commits.where(F.col("table") == name).orderBy("run_id", "seq").select("path").collect()
+        return [row["path"] for row in paths if row["path"] not in current]
+
     def exists(self, name: str) -> bool:
         return bool(self.folders(name))
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from brokerlake.plans import account_jobs, affiliate_jobs, analytics_jobs, jobs, quality_jobs
+from brokerlake.plans import account_jobs, affiliate_jobs, analytics_jobs, jobs, privacy_jobs, quality_jobs
 from brokerlake.plans import reference_sql as ref
 from tests.helpers import duckdb_over, sorted_rows
 
-JOB_MODULES = (jobs, quality_jobs, affiliate_jobs, account_jobs, analytics_jobs)
+JOB_MODULES = (jobs, quality_jobs, affiliate_jobs, account_jobs, analytics_jobs, privacy_jobs)
 
 
 def _job(name):
