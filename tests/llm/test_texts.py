@@ -216,6 +216,19 @@ def test_token_files_round_trip(spark, docs, texts):
         before += len(ids)
 
 
+def test_token_files_with_missing_and_repeated_keys(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_DOCUMENTS", 3)
+    path, folder = vocabulary("word_bpe_49k.json"), new_folder(spark, "token-files-test")
+    rows = [(None, "no key"), (5, "five"), (5, "five again"), (None, None), *[(i, "word " * i) for i in range(10, 40)]]
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), folder, path, end_id=1)
+    found = token_files.read_token_files(spark, folder).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None, None, 5, 5, *range(10, 40)]
+    assert [r.start for r in found] == [sum(r.n_tokens for r in found[:i]) for i in range(len(found))]
+    chosen = token_files.read_token_files(spark, folder, only=[5, 17, 99]).collect()
+    assert sorted(chosen, key=lambda r: r.start) == [r for r in found if r.doc_id in (5, 17)]
+    assert token_files.read_token_files(spark, folder, only=[]).count() == 0
+
+
 def test_secrets_in_nested_encodings():
     # All credentials here are made up for the test.
     secret = "password=hunter2hunter2"
