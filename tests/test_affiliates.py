@@ -132,3 +132,29 @@ def test_python_escapes_in_payloads(spark):
 def test_columns_typed_by_name_keep_cents(spark):
     rows = spark.createDataFrame([("12.5", "7", "x")], "balance string, aff string, note string")
     assert tuple(landing.coerce_by_name(rows).first()) == (12.5, 7, "x")
+
+
+def test_payout_verdicts_in_a_large_group(spark):
+    """Made-up accounts: 100-199 are one person; 100 has no affiliate and paid at the same time as 101."""
+    day = "2025-01-0{} 00:00:00".format
+    users = [(i, None if i == 100 else i % 3) for i in range(100, 200)] + [(1, 7), (2, 7), (3, 7), (4, None), (5, 7)]
+    paid = [(i, day(2 if i < 110 else 3), "Deposit") for i in range(100, 200)]
+    paid += [(1, day(5), "deposit"), (1, day(4), "deposit"), (2, day(5), "deposit"), (3, day(1), "withdrawal"), (4, day(1), "deposit"), (5, None, "deposit")]
+    traded = [(1, day(4)), (2, day(4)), (2, None), (101, day(9))]
+    frames = [
+        spark.createDataFrame(users, "user_id long, aff long"),
+        spark.createDataFrame(paid * 2, "user_id long, at string, transaction_type string").withColumn("transaction_created", F.col("at").cast("timestamp_ntz")),
+        spark.createDataFrame(traded * 2, "user_id long, at string").withColumn("position_created", F.col("at").cast("timestamp_ntz")),
+        spark.createDataFrame([(i, 100, 100) for i in range(100, 200)], "user_id long, group_id long, accounts long"),
+    ]
+    rows = affiliates.payout_review(*frames).collect()
+    expected = {i: "repeat_person" for i in range(101, 200)} | {1: "payable", 2: "no_trade"}
+    assert {r.user_id: r.verdict for r in rows} == expected and len(rows) == len(expected)
+    assert {r.user_id: str(r.first_deposit) for r in rows}[1] == day(4)
+
+
+def test_payout_totals_are_written(spark, sf001, tmp_path):
+    review = affiliate_jobs.affiliate_payout_review(spark, sf001, str(tmp_path / "totals"))
+    written = spark.read.option("header", True).csv(str(tmp_path / "totals")).collect()
+    counted = review.groupBy("affiliate", "verdict").count().collect()
+    assert {tuple(r) for r in written} == {tuple(map(str, r)) for r in counted} and len(written) == len(counted)
