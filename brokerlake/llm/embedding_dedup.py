@@ -7,14 +7,17 @@ is rarely separated, and several trees make it all but sure to share a leaf.
 Vectors are compared only within leaves, every pair found is verified in double
 precision, and linked vectors are united into components.
 
-Splits are fitted on a bounded sample; every vector is indexed. A leaf with
-more vectors than a task should compare is cut into blocks, and each pair of
-blocks is compared by its own task, so no leaf is too large. Tasks return
-counts and a spanning forest of the links they find, never all pairs.
+Splits are fitted on a bounded sample; every vector is indexed. Leaves that are
+still large are split again, each by a task of its own on a sample of that leaf,
+so leaves stay small however many vectors there are. What cannot be split, a
+group of vectors close to each other, is cut into blocks, and each pair of
+blocks is compared by its own task. Tasks return counts and a spanning forest of
+the links they find, never all pairs.
 """
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,7 +40,7 @@ class Node:
     threshold: float = 0.0
     low: Node | None = None
     high: Node | None = None
-    leaf: int = -1
+    leaf: int = -1  # odd: no split would help
 
 
 @dataclass
@@ -91,8 +94,10 @@ def fit_forest(
             if best and best[0] <= MOST_SPILLED * len(members):
                 _, direction, middle, low, high = best
                 return Node(direction, middle, split(members[low]), split(members[high]))
+            leaves += 1
+            return Node(leaf=2 * leaves + 1)
         leaves += 1
-        return Node(leaf=leaves - 1)
+        return Node(leaf=2 * leaves)
 
     return Forest([split(np.arange(len(sample))) for _ in range(trees)], spill)
 
@@ -126,6 +131,76 @@ def _spanning(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
             return root
 
 
+def _large_leaves(routed: DataFrame, block_size: int) -> DataFrame:
+    """``leaf`` and ``n``, the number of its vectors, where a leaf has more than ``block_size``."""
+    sizes = routed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.count("*").alias("n"))
+    return materialize(sizes.where(F.col("n") > block_size), "large-leaves")
+
+
+def _split_again(
+    routed: DataFrame, large: DataFrame, min_cosine: float, leaf_size: int, block_size: int, sample_rows: int
+) -> DataFrame:
+    """``routed`` with each leaf of ``large`` replaced by the leaves of a tree fitted on that leaf's own vectors."""
+    placed = routed.select("class", "unit", F.explode("leaves").alias("leaf")).join(large, "leaf")
+    draw = F.pmod(F.xxhash64("class", "leaf"), F.lit(1 << 30)) / (1 << 30)
+
+    def fit(leaf: pd.DataFrame) -> pd.DataFrame:
+        leaf = leaf.sort_values("class")  # the same splits if the task runs again
+        sample = np.frombuffer(b"".join(leaf["unit"])).reshape(len(leaf), -1)
+        forest = fit_forest(sample, int(leaf["n"].iloc[0]), min_cosine, 1, leaf_size)
+        if forest.trees[0].direction is None:
+            forest.trees[0].leaf = 1
+        return pd.DataFrame({"leaf": leaf["leaf"].iloc[:1], "n": leaf["n"].iloc[:1], "forest": [pickle.dumps(forest)]})
+
+    sampled = placed.where(draw * F.col("n") < sample_rows).select("leaf", "n", "class", "unit")
+    forests = materialize(sampled.groupBy("leaf").applyInPandas(fit, "leaf long, n long, forest binary"), "leaf-forests")
+
+    def route(part: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
+        splits = pickle.loads(forest["forest"][0]) if len(forest) else Forest([Node(leaf=1)], 0.0)
+        row, leaf = splits.leaves(np.frombuffer(b"".join(part["unit"])).reshape(len(part), -1)) if len(part) else (np.empty(0, np.int64),) * 2
+        old = part["leaf"].to_numpy(np.int64)[row]
+        # Numbers of different leaves may coincide; these are then compared as one, which changes no result.
+        number = pd.util.hash_array(pd.util.hash_array(old) + leaf.astype(np.uint64)) >> np.uint64(2)
+        return pd.DataFrame({"class": part["class"].to_numpy(np.int64)[row], "old": old, "new": 2 * number.astype(np.int64) + leaf % 2})
+
+    parts = F.ceil(F.col("n") / block_size)
+    rows = placed.select("leaf", F.pmod(F.xxhash64("class"), parts).alias("part"), "class", "unit")
+    copies = forests.select("leaf", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), "forest")
+    moved = rows.groupBy("leaf", "part").cogroup(copies.groupBy("leaf", "part")).applyInPandas(route, "class long, old long, new long")
+    moved = moved.groupBy("class").agg(F.collect_set("old").alias("old"), F.collect_set("new").alias("new"))
+    leaves = F.when(F.col("new").isNull(), F.col("leaves")).otherwise(F.array_union(F.array_except("leaves", "old"), "new"))
+    return routed.join(moved, "class", "left").select("unit", "class", "copies", leaves.alias("leaves"))
+
+
+def assign_leaves(
+    classes: DataFrame, min_cosine: float, trees: int = 6, leaf_size: int = 1_000, block_size: int = 4_000, sample_rows: int = 20_000
+) -> tuple[DataFrame, DataFrame]:
+    """``classes`` (``unit``, ``class``, ``copies``) with the ``leaves`` of each vector, and the leaves above ``block_size``.
+
+    Only leaves that no split would make smaller, whose numbers are odd, stay above ``block_size``.
+    """
+    total = classes.count()
+    sample = classes.orderBy(F.xxhash64("class")).limit(sample_rows).select("unit").toPandas()["unit"]
+    fitted_on = np.stack([np.frombuffer(u) for u in sample]) if len(sample) else np.empty((0, 1))
+    shared = classes.sparkSession.sparkContext.broadcast(fit_forest(fitted_on, total, min_cosine, trees, leaf_size))
+
+    def route(batch: pa.RecordBatch) -> pa.RecordBatch:
+        matrix = np.frombuffer(b"".join(batch.column("unit").to_pylist())).reshape(batch.num_rows, -1)
+        row, leaf = shared.value.leaves(matrix)
+        order = np.lexsort((leaf, row))
+        offsets = np.searchsorted(row[order], np.arange(batch.num_rows + 1)).astype(np.int32)
+        return pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.ListArray.from_arrays(offsets, leaf[order])], names=[*batch.schema.names, "leaves"]
+        )
+
+    routed = materialize(map_batches(classes, route, "unit binary, class long, copies long, leaves array<long>"), "routed")
+    large = _large_leaves(routed, block_size)
+    while not (splittable := large.where("leaf % 2 = 0")).isEmpty():
+        routed = materialize(_split_again(routed, splittable, min_cosine, leaf_size, block_size, sample_rows), "routed")
+        large = _large_leaves(routed, block_size)
+    return routed, large
+
+
 def near_duplicate_vectors(
     vectors: DataFrame, min_cosine: float = 0.9, key: str = "vec_id", vector: str = "embedding",
     trees: int = 6, leaf_size: int = 1_000, block_size: int = 4_000, sample_rows: int = 20_000,
@@ -151,28 +226,13 @@ def near_duplicate_vectors(
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector))
     units = materialize(map_batches(rows, normalise, "id long, unit binary"), "units")
     classes = materialize(units.groupBy("unit").agg(F.min("id").alias("class"), F.count("*").alias("copies")), "vector-classes")
-    total = classes.count()
-    sample = classes.orderBy(F.xxhash64("class")).limit(sample_rows).select("unit").toPandas()["unit"]
-    fitted_on = np.stack([np.frombuffer(u) for u in sample]) if len(sample) else np.empty((0, 1))
-    forest = fit_forest(fitted_on, total, min_cosine, trees, leaf_size)
-    shared = vectors.sparkSession.sparkContext.broadcast(forest)
-
-    def route(batch: pa.RecordBatch) -> pa.RecordBatch:
-        matrix = np.frombuffer(b"".join(batch.column("unit").to_pylist())).reshape(batch.num_rows, -1)
-        row, leaf = shared.value.leaves(matrix)
-        order = np.lexsort((leaf, row))
-        offsets = np.searchsorted(row[order], np.arange(batch.num_rows + 1)).astype(np.int32)
-        return pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.ListArray.from_arrays(offsets, leaf[order])], names=[*batch.schema.names, "leaves"]
-        )
-
-    routed = materialize(map_batches(classes, route, "unit binary, class long, copies long, leaves array<long>"), "routed")
-    sizes = routed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    routed, large = assign_leaves(classes, min_cosine, trees, leaf_size, block_size, sample_rows)
+    sizes = large.select("leaf", F.ceil(F.col("n") / block_size).alias("blocks"))
     # In a leaf of n blocks, a vector of block i meets all others in the cells (i, j) and (j, i).
     block = F.pmod(F.xxhash64("class"), "blocks")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     placed = (
-        routed.withColumn("leaf", F.explode("leaves")).join(F.broadcast(sizes), "leaf")  # leaves are bounded by the sample
+        routed.withColumn("leaf", F.explode("leaves")).join(sizes, "leaf", "left").fillna(1, "blocks")
         .withColumn("block", block).withColumn("other", other)
         .withColumn("cell", F.struct(F.least("block", "other"), F.greatest("block", "other")).cast("struct<low: long, high: long>"))
     )

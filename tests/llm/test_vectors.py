@@ -37,6 +37,30 @@ def test_a_large_close_group_is_not_copied_to_many_leaves():
     assert places[:5_000].mean() <= 5 * len(forest.trees)
 
 
+def test_large_leaves_are_split_again_on_their_own_samples(spark):
+    """With a sample far too small for all vectors, leaves still end up small and nearly all close pairs meet in one."""
+    random = np.random.default_rng(3)
+    own = random.normal(size=(6_000, 32))
+    near = own[:1_000] + random.normal(scale=0.3, size=(1_000, 32))
+    units = np.concatenate([own, near])
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    classes = spark.createDataFrame([(u.tobytes(), i, 1) for i, u in enumerate(units)], "unit binary, class long, copies long")
+    limits = {"leaf_size": 150, "block_size": 400, "sample_rows": 200}
+    routed, large = embedding_dedup.assign_leaves(classes, 0.9, **limits)
+    assert large.count() == 0
+    leaves = {r["class"]: set(r.leaves) for r in routed.collect()}
+    assert len(leaves) == len(units)
+    close = [i for i in range(1_000) if units[i] @ units[6_000 + i] >= 0.9]
+    assert len(close) > 500
+    assert np.mean([bool(leaves[i] & leaves[6_000 + i]) for i in close]) >= 0.99
+
+    rows = spark.createDataFrame([(i, u.tolist()) for i, u in enumerate(units)], "vec_id long, embedding array<double>")
+    found = embedding_dedup.near_duplicate_vectors(rows, 0.9, **limits).toPandas().sort_values("vec_id")["n_links"].to_numpy()
+    links = (units @ units.T >= 0.9).sum(axis=1) - 1
+    assert (found <= links).all()
+    assert found.sum() >= 0.99 * links.sum()
+
+
 def test_no_vectors(spark):
     rows = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert embedding_dedup.near_duplicate_vectors(rows).count() == 0
