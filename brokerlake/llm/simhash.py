@@ -49,8 +49,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, key: str = "doc_id", t
     return map_batches(columns, compute, f"`{key}` {columns.schema[0].dataType.simpleString()}, fingerprint long")
 
 
-def close_pairs(prints: DataFrame, max_distance: int = 3) -> DataFrame:
-    """Pairs ``a``, ``b`` of different values of ``fingerprint`` that differ in at most ``max_distance`` bits."""
+def _segment_keys(max_distance: int) -> F.Column:
+    """The keys under which a fingerprint is indexed: number, bits that count, and the bit left out (0: none)."""
     segments = max_distance // 2 + 1
     edges = [BITS * i // segments for i in range(segments + 1)]
     variants = []
@@ -58,22 +58,52 @@ def close_pairs(prints: DataFrame, max_distance: int = 3) -> DataFrame:
         segment = (1 << high) - (1 << low)
         variants += [(segment, 0), *((segment & ~(1 << bit), 1 << bit) for bit in range(low, high))]
     signed = [[x - (1 << BITS) if x >> (BITS - 1) else x for x in v] for v in variants]
-    table = F.array(*(F.struct(F.lit(i).alias("variant"), F.lit(m).alias("mask"), F.lit(b).alias("bit")) for i, (m, b) in enumerate(signed)))
+    return F.array(*(F.struct(F.lit(i).alias("variant"), F.lit(m).alias("mask"), F.lit(b).alias("bit")) for i, (m, b) in enumerate(signed)))
+
+
+def close_pairs(prints: DataFrame, max_distance: int = 3, group: str = "fingerprint") -> DataFrame:
+    """Pairs ``a``, ``b`` of values of ``fingerprint`` that differ in at most ``max_distance`` bits and in ``group``."""
     value = F.col("fingerprint")
     # Of two values that differ in the bit left out, one has it set and the other does not; so each pair meets once.
     sides = [
-        prints.select(value, F.inline(table)).where(value.bitwiseAND(F.col("bit")) == has)
-        .select(value.alias(name), "variant", value.bitwiseAND(F.col("mask")).alias("bits"))
+        prints.select(value, F.col(group).alias("group"), F.inline(_segment_keys(max_distance))).where(value.bitwiseAND(F.col("bit")) == has)
+        .select(value.alias(name), F.col("group").alias(f"group_{name}"), "variant", value.bitwiseAND(F.col("mask")).alias("bits"))
         for name, has in (("a", F.lit(0)), ("b", F.col("bit")))
     ]
     different = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     return (
         sides[0].join(sides[1], ["variant", "bits"])
-        .where((different <= max_distance) & (F.col("a") != F.col("b")))
+        .where((different <= max_distance) & (F.col("group_a") != F.col("group_b")))
         .select("a", "b")
     )
 
 
+def close_groups(prints: DataFrame, max_distance: int = 3) -> DataFrame:
+    """``node`` and ``component`` of each fingerprint that is close to another one, directly or through others.
+
+    In each pass a fingerprint keeps links to its smallest and its largest
+    partner outside its group only, so a large group of close fingerprints never
+    writes or shuffles all its pairs. Those with more partners go on to the next
+    pass with the groups found so far; at least half of the groups that can
+    still be joined disappear each time.
+    """
+    links, rest = None, prints.select("fingerprint", F.col("fingerprint").alias("group"))
+    while True:
+        pairs = close_pairs(rest, max_distance, "group")
+        ends = F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")), F.struct(F.col("b").alias("node"), F.col("a").alias("other")))
+        partners = pairs.select(F.inline(ends)).groupBy("node").agg(F.min("other").alias("least"), F.max("other").alias("most"))
+        found = materialize(partners, "close-fingerprints")
+        if links is not None and found.isEmpty():
+            return components
+        kept = found.select("node", F.explode(F.array("least", "most")).alias("other"))
+        links = kept if links is None else links.unionByName(kept)
+        components = connected_components(links)
+        more = found.where("least != most")
+        if more.isEmpty():
+            return components
+        rest = materialize(more.join(components, "node").select(F.col("node").alias("fingerprint"), F.col("component").alias("group")), "open-fingerprints")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -85,7 +115,7 @@ def near_duplicates(
     """
     prints = materialize(fingerprints(docs, shingle_words, key, text), "fingerprints")
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min(key).alias("first")), "fingerprint-nodes")
-    components = connected_components(close_pairs(nodes.select("fingerprint"), max_distance))
+    components = close_groups(nodes.select("fingerprint"), max_distance)
     grouped = nodes.join(components, nodes.fingerprint == components.node, "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )

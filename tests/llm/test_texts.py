@@ -102,6 +102,28 @@ def test_close_pairs_at_the_largest_distance(spark):
     assert found == {frozenset((a, b)) for a in values for b in values if 0 < (a ^ b).bit_count() <= 3}
 
 
+def test_groups_of_many_close_fingerprints(spark):
+    """A crowd around one value, a chain of values three bits apart and single values, against plain Python."""
+    rnd = random.Random(6)
+    start = rnd.getrandbits(64)
+    values = {start ^ sum(1 << b for b in rnd.sample(range(64), rnd.randint(0, 4))) for _ in range(600)}
+    values |= {((1 << 3 * i) - 1) ^ 0xF0F0F0F0F0F0F0F0 for i in range(22)} | {rnd.getrandbits(64) for _ in range(50)}
+    signed = sorted(v - (1 << 64) if v >> 63 else v for v in values)
+    expected, left = {}, set(signed)
+    while left:
+        first = min(left)
+        group, work = {first}, [first]
+        while work:
+            value = work.pop()
+            near = {v for v in left - group if ((v ^ value) % (1 << 64)).bit_count() <= 3}
+            group |= near
+            work += near
+        left -= group
+        expected |= {v: first for v in group if len(group) > 1}
+    found = simhash.close_groups(spark.createDataFrame([(v,) for v in signed], "fingerprint long"))
+    assert {r.node: r.component for r in found.collect()} == expected
+
+
 def test_quality_measures(docs, texts):
     found = {r.doc_id: tuple(r)[1:] for r in quality.text_measures(docs).drop("text_hash").collect()}
     for i, text in enumerate(texts):
