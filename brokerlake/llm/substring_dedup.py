@@ -29,6 +29,8 @@ from brokerlake.llm.hashing import find_words, hash_runs
 # Perfect difference sets: every shift below the period is the difference of two members.
 DIFFERENCE_COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 
+BUCKET_BYTES = 512 << 20  # text whose hashes one task compares
+
 Places = tuple[np.ndarray, np.ndarray, np.ndarray]  # hash, row in the batch, word position in the row
 
 
@@ -83,13 +85,12 @@ def _flat(table: pa.Table, name: str) -> pa.Array:
 
 
 def _repeated_places(
-    texts: DataFrame, find: Callable[[pa.RecordBatch, int], Places], window_words: int, key: str, hash_bytes: int = 8
+    texts: DataFrame, find: Callable[[pa.RecordBatch, int], Places], window_words: int, key: str, buckets: int, hash_bytes: int = 8
 ) -> DataFrame:
     """``key`` and ``places`` (packed word positions) where a hash that ``find`` gives occurs elsewhere too.
 
-    With fewer ``hash_bytes`` less is exchanged, but different words may rarely count as equal.
+    Hashes are compared in ``buckets`` groups. With fewer ``hash_bytes`` less is exchanged, but different words may rarely count as equal.
     """
-    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = texts.schema[key].dataType.simpleString()
 
     def send(batch: pa.RecordBatch) -> pa.RecordBatch | None:
@@ -148,7 +149,15 @@ def _repeated_places(
     return answers.groupBy("group").applyInArrow(collect, f"`{key}` {kind}, places binary")
 
 
-def remove_repeats(docs: DataFrame, window_words: int = 35, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _bucket_count(texts: DataFrame, bucket_bytes: int) -> int:
+    """Enough buckets for all shuffle partitions, and for none to hold the hashes of more than ``bucket_bytes`` of text."""
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // bucket_bytes))
+
+
+def remove_repeats(
+    docs: DataFrame, window_words: int = 35, key: str = "doc_id", text: str = "text", bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """Remove every word that lies in a window of ``window_words`` words found more than once.
 
     Windows are judged on the texts as given, so all copies of a passage go.
@@ -158,9 +167,10 @@ def remove_repeats(docs: DataFrame, window_words: int = 35, key: str = "doc_id",
     than a window keep all their words.
     """
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key), F.col(text).alias("text"))
-    anchors = materialize(_repeated_places(texts, _anchors, window_words, key, hash_bytes=4), "anchors")
+    buckets = _bucket_count(texts, bucket_bytes)
+    anchors = materialize(_repeated_places(texts, _anchors, window_words, key, buckets, hash_bytes=4), "anchors")
     near = texts.join(anchors, key)
-    windows = materialize(_repeated_places(near, _windows, window_words, key), "windows")
+    windows = materialize(_repeated_places(near, _windows, window_words, key, buckets), "windows")
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = find_words(batch.column(text))

@@ -60,10 +60,11 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def test_repeated_passages(docs, texts):
+@pytest.mark.parametrize("limits", [{}, {"bucket_bytes": 2_000}])
+def test_repeated_passages(docs, texts, limits):
     words = [WORD.findall(t or "") for t in texts]
     windows = Counter(tuple(w[i : i + 35]) for w in words for i in range(len(w) - 34))
-    found = {r.doc_id: r for r in substring_dedup.remove_repeats(docs).collect()}
+    found = {r.doc_id: r for r in substring_dedup.remove_repeats(docs, **limits).collect()}
     assert len(found) == len(texts)
     for i, own in enumerate(words):
         covered = {j for k in range(len(own) - 34) if windows[tuple(own[k : k + 35])] > 1 for j in range(k, k + 35)}
