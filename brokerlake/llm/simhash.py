@@ -71,8 +71,9 @@ def close_pairs(prints: DataFrame, max_distance: int = 3, group: str = "fingerpr
         for name, has in (("a", F.lit(0)), ("b", F.col("bit")))
     ]
     different = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
+    # Spark takes a side for as small as the fingerprints before they get their keys, and would broadcast it all.
     return (
-        sides[0].join(sides[1], ["variant", "bits"])
+        sides[0].join(sides[1].hint("merge"), ["variant", "bits"])
         .where((different <= max_distance) & (F.col("group_a") != F.col("group_b")))
         .select("a", "b")
     )

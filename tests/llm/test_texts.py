@@ -103,6 +103,13 @@ def test_close_pairs_at_the_largest_distance(spark):
     assert found == {frozenset((a, b)) for a in values for b in values if 0 < (a ^ b).bit_count() <= 3}
 
 
+def test_candidate_pairs_are_not_broadcast(spark, tmp_path):
+    # A written table, as Spark knows its size: small, though each fingerprint gets dozens of keys.
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(str(tmp_path / "prints"))
+    pairs = simhash.close_pairs(spark.read.parquet(str(tmp_path / "prints")))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_groups_of_many_close_fingerprints(spark):
     """A crowd around one value, a chain of values three bits apart and single values, against plain Python."""
     rnd = random.Random(6)
