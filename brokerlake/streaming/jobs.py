@@ -33,6 +33,9 @@ from brokerlake.operators.cashflow import cash_measures
 from brokerlake.sinks.storage import TableStore
 from brokerlake.sources.exports import table_path
 
+# Bytes of files that make up one batch.
+BATCH_BYTES = 2 << 30
+
 
 def stream_path(data_dir: str, name: str) -> str:
     """A glob that matches exactly one export table, whether a file or a folder of files."""
@@ -40,11 +43,15 @@ def stream_path(data_dir: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """One export as a stream whose batches hold up to ``BATCH_BYTES`` of new files, or ``files_per_batch`` files.
+
+    Every batch visits the state of all partitions and commits, however little
+    it brings, so many small files are best read together.
+    """
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(
-        stream_path(data_dir, name)
-    )
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(stream_path(data_dir, name))
 
 
 def batch_key(batch_id: int) -> str:

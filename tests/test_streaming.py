@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from brokerlake.functions.money import exact_sum, negate
 from brokerlake.operators import cashflow
 from brokerlake.plans import analytics_jobs, jobs, landing_jobs
+from brokerlake.sinks.storage import TableStore
 from brokerlake.streaming import jobs as streams
 from brokerlake.streaming import memberships
 from tests.helpers import sorted_rows
@@ -48,6 +49,14 @@ def _split(spark, source, target, name, parts, seed):
     rows.orderBy(F.xxhash64("unique_id", F.lit(seed))).repartition(parts).write.mode("append").parquet(f"{target}/{name}.parquet")
 
 
+def test_small_files_are_read_in_one_batch(spark, sf001, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    _split(spark, sf001, data, "cash_export", 5, 1)
+    got = streams.stream_cashflow_by_user(spark, data, out)
+    assert sorted_rows(got.collect()) == sorted_rows(cashflow.cashflow_all_time(jobs.clean_deposits(spark, sf001)).collect())
+    assert len(TableStore(spark, out).run_ids()) == 1
+
+
 def test_stream_memberships_equal_batch_in_any_order_and_after_a_restart(spark, sf001, tmp_path):
     expected = sorted_rows(analytics_jobs.publish_segment_tables(spark, sf001, output_dir=str(tmp_path / "batch")).collect())
     data, out = str(tmp_path / "data"), str(tmp_path / "out")
