@@ -17,8 +17,9 @@ read against its own header:
 4. records with more fields than the header are dropped, shorter ones padded
    with nulls, null tokens become null, and all-null records are dropped.
 
-All steps are built-in expressions evaluated inside the task that reads the
-file, so files are parsed in parallel and no shuffle is involved.
+All steps are built-in expressions. Hundreds of files can lie in one part of
+the table, which a single task reads, so files are first dealt out by their id
+and then parsed in parallel.
 """
 
 from __future__ import annotations
@@ -72,27 +73,20 @@ def landed_records(files: DataFrame, columns: list[str], keep_layout: bool = Fal
     that are not wanted are ignored. ``keep_layout`` adds the file's header
     names, which tell a missing column from an empty value.
     """
-    with_layout = file_layouts(files)
+    with_layout = file_layouts(files.repartition("file_id"))
     positions = F.array(*[F.array_position(F.col("layout"), F.lit(c)).cast("int") for c in columns])
     carried = [c for c in files.columns if c != "body"] + (["layout"] if keep_layout else [])
-    exploded = with_layout.select(
-        *carried,
-        F.size("layout").alias("_width"),
-        positions.alias("_pos"),
-        F.posexplode(F.slice(F.col("_records"), 2, F.greatest(F.size("_records") - 1, F.lit(1)))).alias(
-            "_i", "_record"
-        ),
-    ).where(F.size(F.col("_records")) > 1)
-    fields = exploded.select(
-        *carried,
-        (F.col("_i") + 1).cast("bigint").alias("record_no"),
-        "_width",
-        "_pos",
-        split_fields(F.col("_record")).alias("_f"),
+    with_positions = with_layout.select(*carried, F.size("layout").alias("_width"), positions.alias("_pos"), "_records")
+    # Records are split inside the generator: a column it makes is computed once, however often later steps and
+    # filters read it, while an expression on the record would be repeated in each of them.
+    split = F.transform(F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(1))), split_fields)
+    fields = with_positions.select(*carried, "_width", "_pos", F.posexplode(split).alias("_i", "_f")).select(
+        *carried, (F.col("_i") + 1).cast("bigint").alias("record_no"), "_width", "_pos", "_f"
     )
     tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])
     all_null = F.forall(F.col("_f"), lambda x: F.array_contains(tokens, x))
-    fields = fields.where((F.size("_f") <= F.col("_width")) & ~all_null)
+    # With a plain comparison Spark would also parse each header before dealing files out, to test its width for null.
+    fields = fields.where((F.size("_f") <= F.coalesce("_width", F.lit(0))) & ~all_null)
     values = []
     for i, name in enumerate(columns):
         pos = F.col("_pos")[i]

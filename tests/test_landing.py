@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 
+from brokerlake.functions.parsing import parse_utc_timestamp
 from brokerlake.operators import landing
 from brokerlake.schemas import RAW_DEPOSIT_COLUMNS, RAW_TRADE_COLUMNS
 from brokerlake.sources.exports import read_table
@@ -66,3 +67,9 @@ def test_load_audit_covers_every_window(spark, sf001):
     assert len(audit) == 61 + 61 + 11
     assert {r["status"] for r in audit} <= {"with_data", "empty", "failed"}
     assert all((r["data_rows"] > 0) == (r["status"] == "with_data") for r in audit)
+
+
+def test_filters_do_not_split_records_again(spark, sf001):
+    rows = landing.landed_rows(read_table(spark, sf001, "landed_files"), "trading")
+    plan = rows.where(parse_utc_timestamp("position_created").isNotNull())._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 3  # records of a file, fields of its header, fields of a record
