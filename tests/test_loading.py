@@ -112,3 +112,11 @@ def test_nightly_run_publishes_all_tables_from_the_stored_ones(spark, sf001, tmp
 def test_nightly_run_without_any_export(spark, tmp_path):
     counts = _counts(nightly_jobs.nightly_reporting_run(spark, str(tmp_path / "nothing"), output_dir=str(tmp_path / "out")))
     assert len(counts) == 7 and set(counts.values()) == {0}
+
+
+def test_each_partition_value_gets_one_small_file(spark, scratch_dir):
+    rows = spark.range(4000, numPartitions=8).select("id", (F.col("id") % 5).cast("string").alias("month"))
+    folder = TableStore(spark, scratch_dir).stage("facts", rows, "1", ["month"])
+    written = spark.read.parquet(folder)
+    assert written.count() == 4000
+    assert len(written.inputFiles()) == 5
