@@ -46,7 +46,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def _with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``row_key``, written so that it stays: ids may be null or repeated."""
+    """``docs`` with a unique ``row_key``: the id, or a number where ids are null or repeated.
+
+    Such numbers only stay the same once they are written, and the texts with
+    them; ids that are unique save that copy.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.select(F.col("doc_id").alias("row_key"), "*")
     return materialize(docs.select(F.monotonically_increasing_id().alias("row_key"), "*"), "keyed")
 
 

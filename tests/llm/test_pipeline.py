@@ -32,6 +32,16 @@ def test_shared_passages_with_null_and_repeated_ids(spark):
     assert sorted(r.text for r in cut) == sorted(own)
 
 
+def test_texts_with_unique_ids_are_not_copied(spark, monkeypatch):
+    rnd, written = random.Random(11), []
+    shared, own = text(rnd, 40), [text(rnd, 60) for _ in range(3)]
+    docs = spark.createDataFrame([(i, f"{t} {shared}", "aa", "web", 0) for i, t in enumerate(own)], SCHEMA)
+    monkeypatch.setattr(corpus_pipeline, "materialize", lambda df, label: written.append(label) or materialize(df, label))
+    assert corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").count() == 3
+    assert sorted(r.text for r in corpus_pipeline.cut_shared_passages(spark, docs, "").collect()) == sorted(own)
+    assert not written
+
+
 def test_all_stages_with_clashing_columns_and_without_rows(spark, tmp_path):
     """Made-up German-like and English-like texts; columns named like those of the operators come back unchanged."""
     rnd = random.Random(4)
