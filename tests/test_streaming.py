@@ -57,6 +57,16 @@ def test_small_files_are_read_in_one_batch(spark, sf001, tmp_path):
     assert len(TableStore(spark, out).run_ids()) == 1
 
 
+def test_small_files_of_trades_and_users_are_read_in_one_batch(spark, sf001, tmp_path):
+    data = str(tmp_path / "data")
+    _split(spark, sf001, data, "trade_export", 4, 1)
+    spark.read.parquet(f"{sf001}/user_export.parquet").repartition(4).write.parquet(f"{data}/user_export.parquet")
+    for i, stream in enumerate((streams.stream_hourly_house_pnl, streams.stream_latest_users)):
+        in_parts, whole = str(tmp_path / f"parts{i}"), str(tmp_path / f"whole{i}")
+        assert sorted_rows(stream(spark, data, in_parts).collect()) == sorted_rows(stream(spark, sf001, whole).collect())
+        assert len(TableStore(spark, in_parts).run_ids()) == 1
+
+
 def test_stream_memberships_equal_batch_in_any_order_and_after_a_restart(spark, sf001, tmp_path):
     expected = sorted_rows(analytics_jobs.publish_segment_tables(spark, sf001, output_dir=str(tmp_path / "batch")).collect())
     data, out = str(tmp_path / "data"), str(tmp_path / "out")
