@@ -10,6 +10,11 @@ Settings already given on the builder are kept only if applied after this.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
 RECOMMENDED_SETTINGS: dict[str, str] = {
     # Re-plan at runtime: coalesce small shuffle partitions, split skewed join partitions,
     # and turn joins into broadcasts only after measuring the smaller side.
@@ -30,3 +35,15 @@ def with_recommended_settings(builder):
     for key, value in RECOMMENDED_SETTINGS.items():
         builder = builder.config(key, value)
     return builder
+
+
+@contextmanager
+def small_methods(spark: SparkSession) -> Iterator[None]:
+    """Apply the recommended limit for generated methods to the actions inside, also in a session built without it."""
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    spark.conf.set(name, RECOMMENDED_SETTINGS[name])
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brokerlake.config import small_methods
 from brokerlake.functions.calendar import utc_month
 from brokerlake.operators import cleaning, landing, loading
 from brokerlake.schemas import DEPOSIT_COLUMNS, TRADE_COLUMNS, USER_COLUMNS, conform, struct_type
@@ -27,10 +28,12 @@ CREATED = {"deposits": "transaction_created", "trades": "position_created"}
 
 # A checksum of each landed fact record, by which later loads tell that they hold it already.
 ROW_KEY = "_row_key"
+# What the quarantine lists of a stored fact row whose line was not wholly readable; null for all others.
+UNREADABLE = "_unreadable"
 
 
 def read_stored(store: TableStore, name: str, staged: Entries = ()) -> DataFrame | None:
-    """A stored table with exactly its declared columns (month and checksum dropped); see ``TableStore.read``."""
+    """A stored table with exactly its declared columns (those for loading dropped); see ``TableStore.read``."""
     df = store.read(name, struct_type(STORED[name]) if name in STORED else None, staged)
     if df is None:
         return None
@@ -81,19 +84,16 @@ def stage_refresh(spark: SparkSession, data_dir: str, store: TableStore, run_id:
     entries = [(name, "replace", store.stage(name, df, run_id)) for name, df in raw.items()]
     # The clean tables are built from the raw snapshots just written, which cuts the lineage.
     staged = {name: spark.read.parquet(path) for name, _, path in entries}
-    clean = {
-        "users": cleaning.clean_users(staged["raw_users"]),
-        "deposits": _with_month(cleaning.type_fact_rows(staged["raw_deposits"], cleaning.DEPOSIT_RULES), "deposits"),
-        "trades": _with_month(cleaning.type_fact_rows(staged["raw_trades"], cleaning.TRADE_RULES), "trades"),
-    }
-    for name, df in clean.items():
-        partition = [MONTH_COLUMN] if name in CREATED else None
-        entries.append((name, "replace", store.stage(name, df, run_id, partition)))
-    quarantine = {
-        "quarantine_users": cleaning.user_quarantine(staged["raw_users"]),
-        "quarantine_deposits": cleaning.fact_quarantine(staged["raw_deposits"], cleaning.DEPOSIT_RULES),
-        "quarantine_trades": cleaning.fact_quarantine(staged["raw_trades"], cleaning.TRADE_RULES),
-    }
+    rules = {"deposits": cleaning.DEPOSIT_RULES, "trades": cleaning.TRADE_RULES}
+    entries.append(("users", "replace", store.stage("users", cleaning.clean_users(staged["raw_users"]), run_id)))
+    quarantine = {"quarantine_users": cleaning.user_quarantine(staged["raw_users"])}
+    for name in rules:
+        typed = _with_month(cleaning.type_with_unreadable(staged[f"raw_{name}"], rules[name], UNREADABLE), name)
+        with small_methods(spark):
+            folder = store.stage(name, typed, run_id, [MONTH_COLUMN])
+        entries.append((name, "replace", folder))
+        written = spark.read.schema(typed.schema).parquet(folder)
+        quarantine[f"quarantine_{name}"] = written.where(F.col(UNREADABLE).isNotNull()).select(f"{UNREADABLE}.*")
     entries += [(name, "replace", store.stage(name, df, run_id)) for name, df in quarantine.items()]
     # The new tables hold no landed rows, so the next incremental load has to read every landed file again.
     landed = read_export(spark, data_dir, "landed_files").select("file_id", "landed_at")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from brokerlake.sources.exports import read_table
-from brokerlake.operators import loading, reports
+from brokerlake.operators import cleaning, loading, reports
 from brokerlake.plans import load_jobs, nightly_jobs
 from brokerlake.schemas import USER_COLUMNS, struct_type
 from brokerlake.sinks.storage import TableStore
@@ -120,3 +120,27 @@ def test_each_partition_value_gets_one_small_file(spark, scratch_dir):
     written = spark.read.parquet(folder)
     assert written.count() == 4000
     assert len(written.inputFiles()) == 5
+
+
+def test_refresh_reads_each_fact_line_once_for_table_and_quarantine(spark, scratch_dir, monkeypatch):
+    # Made-up lines: amounts and times that cannot be read, missing values and a repeated line.
+    lines = [
+        ("a", "1", "7", "$5.10", "2025-01-02 03:04:05", "50"),
+        ("b", "2", "7", "$1,234.50", "2025-01-02 03:04:05", "NULL"),
+        ("c", "3", None, "-$2", "31/02/2025 10:00", "x2"),
+        ("c", "3", None, "-$2", "31/02/2025 10:00", "x2"),
+        (None, "4", "8", "", None, "oops"),
+    ]
+    columns = "unique_id string, position_id string, user_id string, gross_pnl string, position_created string, leverage string"
+    spark.createDataFrame(lines, columns).write.parquet(f"{scratch_dir}/data/trade_export.parquet")
+    raw = read_table(spark, f"{scratch_dir}/data", "trade_export").dropDuplicates(["unique_id"])
+    expected = cleaning.fact_quarantine(raw, cleaning.TRADE_RULES)
+    expected_columns, expected_rows = expected.columns, sorted_rows(expected.collect())
+    typed = sorted_rows(cleaning.type_fact_rows(raw, cleaning.TRADE_RULES).collect())
+    monkeypatch.setattr(cleaning, "fact_quarantine", None)  # it would type every line a second time
+    load_jobs.core_tables_refresh(spark, f"{scratch_dir}/data", f"{scratch_dir}/store")
+    store = TableStore(spark, f"{scratch_dir}/store")
+    quarantine = store.read("quarantine_trades")
+    assert quarantine.columns == expected_columns and len(expected_rows) == 3
+    assert sorted_rows(quarantine.collect()) == expected_rows
+    assert sorted_rows(load_jobs.read_stored(store, "trades").collect()) == typed
