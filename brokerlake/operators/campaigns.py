@@ -81,15 +81,10 @@ def _states(users: DataFrame, facts: DataFrame, starts: Column, days: int) -> Da
         F.transform(followed, lambda m: F.struct(m.alias("as_of"), F.lit(True).alias("later"))),
     )
     placed = facts.where(at.isNotNull()).select("*", F.inline(places))
-    accounts = users.select("user_id", "registered", "training_balance", F.lit(True).alias("known"), F.explode(starts).alias("as_of"))
     trade, later = F.col("is_trade"), F.col("later")
     changes = (
-        placed.unionByName(accounts, allowMissingColumns=True)
-        .groupBy("user_id", "as_of")
+        placed.groupBy("user_id", "as_of")
         .agg(
-            F.max("known").alias("known"),
-            F.max("registered").alias("registered"),
-            F.max("training_balance").alias("training_balance"),
             F.count_if(~trade & ~later).alias("deposits"),
             F.max(F.when(trade & ~later, at)).alias("last"),
             F.sum(F.when(trade & ~later, F.col("exact"))).alias("exact"),
@@ -100,13 +95,16 @@ def _states(users: DataFrame, facts: DataFrame, starts: Column, days: int) -> Da
             F.count_if(trade & later).alias("later_trades"),
         )
     )
+    # Accounts join the sums made of their facts instead of being summed with them: few bytes hold many accounts, so one
+    # task would otherwise keep a row in memory for each month of each of them.
+    accounts = users.select("user_id", "registered", "training_balance", F.explode(starts).alias("as_of"))
     so_far = Window.partitionBy("user_id").orderBy("as_of").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     exact, other = F.sum("exact").over(so_far).cast("double"), F.sum("other").over(so_far)
-    states = changes.select(
-        "user_id", "as_of", "known", "registered", "training_balance",
-        F.sum("deposits").over(so_far).alias("deposit_count"),
+    states = accounts.join(changes, ["user_id", "as_of"], "left").select(
+        "user_id", "as_of", "registered", "training_balance",
+        F.coalesce(F.sum("deposits").over(so_far), F.lit(0)).alias("deposit_count"),
         F.max("last").over(so_far).alias("last_trade"),
         F.coalesce(exact + other, exact, other).alias("net_pnl"),
         "later_deposits", "later_exact", "later_other", "later_trades",
     )
-    return states.where(F.col("known") & (F.col("registered").isNull() | (F.col("registered") <= F.col("as_of"))))
+    return states.where(F.col("registered").isNull() | (F.col("registered") <= F.col("as_of")))

@@ -45,3 +45,9 @@ def test_period_filters_run_before_the_first_shuffle(spark, sf001):
     for job, column in ((jobs.house_pnl_by_user, "position_created"), (jobs.cashflow_by_user, "transaction_created")):
         below = _plan(job(spark, sf001)).split("Exchange")[-1].splitlines()
         assert any("Filter" in line and column in line and "2025-03-26" in line for line in below)
+
+
+def test_accounts_are_not_summed_for_every_month(spark, sf001):
+    plan = _plan(analytics_jobs.segment_outcomes(spark, sf001))
+    monthly = [line for line in plan.splitlines() if "Aggregate(keys=[user_id" in line and "as_of" in line]
+    assert monthly and not any("registered" in line for line in monthly)
