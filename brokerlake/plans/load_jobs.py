@@ -17,7 +17,7 @@ from brokerlake.functions.calendar import utc_month
 from brokerlake.operators import cleaning, landing, loading
 from brokerlake.schemas import DEPOSIT_COLUMNS, TRADE_COLUMNS, USER_COLUMNS, conform, struct_type
 from brokerlake.sinks.storage import Entries, TableStore, new_run_id
-from brokerlake.sources.exports import EXPORT_ROW_KEYS, read_export
+from brokerlake.sources.exports import read_export
 from brokerlake.sources.landed_csv import landed_records
 
 STORED = {"users": USER_COLUMNS, "deposits": DEPOSIT_COLUMNS, "trades": TRADE_COLUMNS}
@@ -76,10 +76,12 @@ def core_tables_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def stage_refresh(spark: SparkSession, data_dir: str, store: TableStore, run_id: str) -> list[tuple[str, str, str]]:
     """Write what a full refresh replaces, not yet visible; returns what to commit."""
+    # Whole lines are stored, so they are compared whole, which Spark does by hashing. Keeping the first line of each
+    # key would sort all lines on both sides of the shuffle.
     raw = {
         "raw_users": read_export(spark, data_dir, "user_export"),
-        "raw_deposits": cleaning.dedup_rows(read_export(spark, data_dir, "cash_export"), EXPORT_ROW_KEYS["cash_export"]),
-        "raw_trades": cleaning.dedup_rows(read_export(spark, data_dir, "trade_export"), EXPORT_ROW_KEYS["trade_export"]),
+        "raw_deposits": cleaning.dedup_rows(read_export(spark, data_dir, "cash_export")),
+        "raw_trades": cleaning.dedup_rows(read_export(spark, data_dir, "trade_export")),
     }
     entries = [(name, "replace", store.stage(name, df, run_id)) for name, df in raw.items()]
     # The clean tables are built from the raw snapshots just written, which cuts the lineage.

@@ -144,3 +144,16 @@ def test_refresh_reads_each_fact_line_once_for_table_and_quarantine(spark, scrat
     assert quarantine.columns == expected_columns and len(expected_rows) == 3
     assert sorted_rows(quarantine.collect()) == expected_rows
     assert sorted_rows(load_jobs.read_stored(store, "trades").collect()) == typed
+
+
+def test_refresh_drops_repeated_lines_without_sorting_them(spark, sf001, scratch_dir, monkeypatch):
+    plans, stage = {}, TableStore.stage
+
+    def planned(store, name, df, *args):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stage(store, name, df, *args)
+
+    monkeypatch.setattr(TableStore, "stage", planned)
+    load_jobs.core_tables_refresh(spark, sf001, scratch_dir)
+    for name in ("raw_deposits", "raw_trades"):
+        assert "HashAggregate" in plans[name] and "Sort" not in plans[name]
