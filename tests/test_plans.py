@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from brokerlake.operators import cleaning
 from brokerlake.plans import affiliate_jobs, analytics_jobs, jobs, landing_jobs, quality_jobs
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -51,3 +52,8 @@ def test_accounts_are_not_summed_for_every_month(spark, sf001):
     plan = _plan(analytics_jobs.segment_outcomes(spark, sf001))
     monthly = [line for line in plan.splitlines() if "Aggregate(keys=[user_id" in line and "as_of" in line]
     assert monthly and not any("registered" in line for line in monthly)
+
+
+def test_typing_is_one_projection(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/trade_export.parquet")
+    assert _plan(cleaning.type_fact_rows(raw, cleaning.TRADE_RULES)).count("Project [") == 1
